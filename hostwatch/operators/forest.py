@@ -208,7 +208,9 @@ def with_raw_score(df: DataFrame, model: ForestModel, z_columns: Sequence[str],
         values = np.column_stack([c.to_numpy(dtype=float) for c in cols])
         return pd.Series(raw_scores(values, f, t, leaf, d, psi))
 
-    return df.withColumn(output, score(*[F.col(c) for c in z_columns]))
+    # Marked non-deterministic so the optimizer never copies the call into a pushed-down filter,
+    # which would score every row twice.
+    return df.withColumn(output, score.asNondeterministic()(*[F.col(c) for c in z_columns]))
 
 
 def with_anomaly_score(df: DataFrame, model: ForestModel, z_columns: Sequence[str]) -> DataFrame:

@@ -142,9 +142,8 @@ def score_with_model(rows: DataFrame, scaler: DataFrame, nodes: DataFrame, param
 def strangest_readings(cleaned: DataFrame, scaler: DataFrame, nodes: DataFrame, params: DataFrame,
                        n: int = 10) -> DataFrame:
     """The ``n`` highest-scoring flagged cleaned rows by the stored model, with their drivers."""
-    scored = score_with_model(cleaned, scaler, nodes, params)
-    top = (scored.where(F.col("is_anomaly") == 1)
-           .orderBy(F.col("anomaly_score").desc(), F.col("id").asc()).limit(n))
-    out = explain.add_interpretation(top)
+    scored = score_with_model(cleaned, scaler, nodes, params).where(F.col("is_anomaly") == 1)
+    out = explain.add_interpretation(scored)
+    # Sort and limit last, so the plan is a bounded top-k (TakeOrderedAndProject), not a full sort.
     return (out.select("id", "host", "timestamp", "anomaly_score", "top_driver", "explanation")
-            .orderBy(F.col("anomaly_score").desc(), F.col("id").asc()))
+            .orderBy(F.col("anomaly_score").desc(), F.col("id").asc()).limit(n))
