@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BINS = 4096
-DEFAULT_FINAL_ROWS = 20_000
+DEFAULT_FINAL_ROWS = 50_000
 
 
 @dataclass
@@ -142,6 +142,17 @@ def exact_quantiles(df: DataFrame, column, probabilities, **kw) -> list[float |
     return result
 
 
+def interpolated_quantile(sorted_values, q: float) -> float | None:
+    """The interpolated q quantile of an already sorted, non-null sequence (None when empty)."""
+    n = len(sorted_values)
+    if n == 0:
+        return None
+    p = (n - 1) * q
+    k0, k1 = int(math.floor(p)), int(math.ceil(p))
+    v0, v1 = sorted_values[k0], sorted_values[k1]
+    return v0 + (p - k0) * (v1 - v0)
+
+
 def exact_quantile(df: DataFrame, column, q: float, **kw) -> float | None:
     return exact_quantiles(df, column, [q], **kw)[0]
 

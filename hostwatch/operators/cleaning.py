@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostwatch import schema as S
-from hostwatch.functions.quantiles import approx_quantiles, exact_quantile
+from hostwatch.functions.quantiles import (DEFAULT_FINAL_ROWS, approx_quantiles, exact_quantile,
+                                           interpolated_quantile)
 
 CLEANING_REQUIRED: tuple[str, ...] = ("timestamp", *S.FEATURES)
 
@@ -113,21 +115,42 @@ def clip_ranges(df: DataFrame) -> DataFrame:
 
 
 def outlier_cuts(df: DataFrame, quantile: float = S.OUTLIER_QUANTILE, approximate: bool = False,
-                 rank_error: float = 0.001) -> tuple[float | None, float | None]:
-    """The two trimming cuts: sent over all rows, then received over the rows the sent cut keeps."""
+                 rank_error: float = 0.001, final_rows: int = DEFAULT_FINAL_ROWS) -> tuple[float | None, float | None]:
+    """The two trimming cuts: sent over all rows, then received over the rows the sent cut keeps.
+
+    Only the two delta columns are needed. When at most ``final_rows`` rows carry a sent value, they
+    are read back once and both cuts are taken from them; otherwise the pair of columns is persisted
+    so the distributed quantile rounds rescan two doubles per row, not the source table.
+    """
     sent, recv = F.col("net_sent_delta_mb"), F.col("net_recv_delta_mb")
-    if approximate:
-        cs = approx_quantiles(df, sent, [quantile], rank_error)[0]
-    else:
-        cs = exact_quantile(df, sent, quantile)
-    kept = df.where(sent <= F.lit(cs))
-    if approximate:
-        cr = approx_quantiles(kept, recv, [quantile], rank_error)[0]
-    else:
-        cr = exact_quantile(kept, recv, quantile)
+    pairs = df.select(sent.alias("s"), recv.alias("r")).where(F.col("s").isNotNull())
+    if not approximate:
+        n = pairs.count()
+        if n <= final_rows:
+            return _local_cuts(pairs.collect(), quantile)
+    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if approximate:
+            cs = approx_quantiles(pairs, "s", [quantile], rank_error)[0]
+            cr = approx_quantiles(pairs.where(F.col("s") <= F.lit(cs)), "r", [quantile], rank_error)[0]
+        else:
+            cs = exact_quantile(pairs, "s", quantile)
+            cr = exact_quantile(pairs.where(F.col("s") <= F.lit(cs)), "r", quantile)
+    finally:
+        pairs.unpersist()
     return cs, cr
 
 
+def _local_cuts(rows, quantile: float) -> tuple[float | None, float | None]:
+    """Both cuts from a small, already collected list of (sent, received) pairs."""
+    sent = sorted(r["s"] for r in rows)
+    cs = interpolated_quantile(sent, quantile)
+    if cs is None:
+        return None, None
+    recv = sorted(r["r"] for r in rows if r["s"] <= cs and r["r"] is not None)
+    return cs, interpolated_quantile(recv, quantile)
+
+
 def trim_predicate(cs, cr) -> Column:
     return ((F.col("net_sent_delta_mb") <= F.lit(cs).cast("double"))
             & (F.col("net_recv_delta_mb") <= F.lit(cr).cast("double")))

@@ -56,6 +56,7 @@ class ForestModel:
     contamination: float
     seed: int
     offset: float | None = None
+    arrays: tuple | None = None
 
     def params_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
@@ -133,9 +134,13 @@ def fit_forest(z: DataFrame, z_columns: Sequence[str], n_estimators: int = S.N_E
         frame["feature"] = frame["feature"].astype("Int32")
         return frame
 
-    nodes = members.groupBy("tree").applyInPandas(grow, S.FOREST_NODES)
+    grown = members.groupBy("tree").applyInPandas(grow, S.FOREST_NODES)
+    # The node table is bounded by trees * 2^(depth + 1) rows, so it is materialised once on the
+    # driver: scoring needs it there anyway, and the fitted model no longer depends on its lineage.
+    rows = grown.collect()
+    nodes = spark.createDataFrame(rows, S.FOREST_NODES)
     return ForestModel(nodes=nodes, n_estimators=n_estimators, sample_size=psi,
-                       contamination=S.CONTAMINATION, seed=seed)
+                       contamination=S.CONTAMINATION, seed=seed, arrays=_dense_forest(rows, n_estimators))
 
 
 # --- scoring -----------------------------------------------------------------------------------
@@ -164,31 +169,39 @@ def _dense_forest(nodes_rows, n_trees: int):
 
 
 def forest_arrays(model: ForestModel):
-    """Collect the node table (bounded by trees * 2^(depth+1)) into dense arrays."""
-    rows = model.nodes.select("tree", "node", "depth", "size", "feature", "threshold").collect()
-    if not rows:
-        raise ValueError("forest has no nodes")
-    return _dense_forest(rows, model.n_estimators)
+    """Dense arrays of the node table (bounded by trees * 2^(depth+1) rows), collected once."""
+    if model.arrays is None:
+        rows = model.nodes.select("tree", "node", "depth", "size", "feature", "threshold").collect()
+        if not rows:
+            raise ValueError("forest has no nodes")
+        model.arrays = _dense_forest(rows, model.n_estimators)
+    return model.arrays
 
 
 def raw_scores(values: np.ndarray, feature, threshold, leaf_len, depth: int, sample_size: int) -> np.ndarray:
-    """Raw isolation scores of an (n, features) array."""
+    """Raw isolation scores of an (n, features) array, walking every tree one level at a time."""
     n = values.shape[0]
-    n_trees = feature.shape[0]
+    n_trees, width = feature.shape
     if n == 0:
         return np.zeros(0)
-    trees = np.arange(n_trees)[None, :]
+    n_features = values.shape[1]
+    flat_feature = feature.ravel()
+    flat_threshold = threshold.ravel()
+    # Global node index = tree * width + node; children of node k are 2k+1 and 2k+2 in the same tree.
+    base = (np.arange(n_trees, dtype=np.int64) * width)[None, :]
     node = np.zeros((n, n_trees), dtype=np.int64)
-    rows = np.arange(n)[:, None]
+    row_offset = (np.arange(n, dtype=np.int64) * n_features)[:, None]
+    flat_values = np.ascontiguousarray(values).ravel()
     for _ in range(depth):
-        f = feature[trees, node]
+        f = np.take(flat_feature, base + node)
         inner = f >= 0
         if not inner.any():
             break
-        x = values[rows, np.where(inner, f, 0)]
-        child = np.where(x <= threshold[trees, node], 2 * node + 1, 2 * node + 2)
-        node = np.where(inner, child, node)
-    mean_len = leaf_len[trees, node].mean(axis=1)
+        x = np.take(flat_values, row_offset + np.where(inner, f, 0))
+        # Left only when x <= threshold; a missing (NaN) threshold or value goes right.
+        go_left = (x <= np.take(flat_threshold, base + node)).astype(np.int64)
+        node = np.where(inner, 2 * node + 2 - go_left, node)
+    mean_len = np.take(leaf_len.ravel(), base + node).mean(axis=1)
     norm = float(average_path_length([sample_size])[0])
     if norm == 0.0:
         return np.full(n, 0.5)
@@ -208,6 +221,11 @@ def with_raw_score(df: DataFrame, model: ForestModel, z_columns: Sequence[str],
         values = np.column_stack([c.to_numpy(dtype=float) for c in cols])
         return pd.Series(raw_scores(values, f, t, leaf, d, psi))
 
+    # Scoring is CPU-bound Python: when the input arrives in fewer partitions than there are cores
+    # (a small or unsplittable file), spread the rows first. Large inputs already have enough.
+    cores = spark.sparkContext.defaultParallelism
+    if not df.isStreaming and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
     # Marked non-deterministic so the optimizer never copies the call into a pushed-down filter,
     # which would score every row twice.
     return df.withColumn(output, score.asNondeterministic()(*[F.col(c) for c in z_columns]))

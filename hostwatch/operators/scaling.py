@@ -46,6 +46,20 @@ def scaler_fit(df: DataFrame, features: Sequence[str] = S.FEATURES) -> DataFrame
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def fit_scaler_values(df: DataFrame, features: Sequence[str] = S.FEATURES):
+    """Fit the scaler and count the rows in one aggregate: ((feature, mean, scale) list, n)."""
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, f in enumerate(features):
+        aggs += [F.avg(f).alias(f"m{i}"), F.stddev_pop(f).alias(f"s{i}"),
+                 F.min(f).alias(f"lo{i}"), F.max(f).alias(f"hi{i}")]
+    r = df.agg(*aggs).first()
+    values = []
+    for i, f in enumerate(features):
+        constant = r[f"lo{i}"] == r[f"hi{i}"] or r[f"s{i}"] == 0.0
+        values.append((f, r[f"m{i}"], 1.0 if constant else r[f"s{i}"]))
+    return values, r["n"]
+
+
 def scaler_values(scaler: DataFrame) -> list[tuple[str, float, float]]:
     """(feature, mean, scale) in position order. A scaler has one row per feature, so this is small."""
     rows = scaler.orderBy("position").collect()

@@ -39,15 +39,13 @@ def fit_and_score(cleaned: DataFrame, features: Sequence[str] = S.FEATURES,
                   n_estimators: int = S.N_ESTIMATORS, max_samples: int = S.MAX_SAMPLE_SIZE):
     """Fit scaler and forest on ``cleaned`` and return (scored rows with z-scores, model)."""
     spark = cleaned.sparkSession
-    sc_values = scaling.scaler_values(scaling.scaler_fit(cleaned, features))
+    sc_values, n = scaling.fit_scaler_values(cleaned, features)
+    if n == 0:
+        raise ValueError("nothing to fit: no rows survived cleaning")
     scaler = scaling.scaler_frame(spark, sc_values)
     z_cols = [scaling.zscore_column(f) for f in features]
     z = scaling.standardize(cleaned, sc_values)
-    n = z.count()
-    if n == 0:
-        raise ValueError("nothing to fit: no rows survived cleaning")
     model = forest.fit_forest(z, z_cols, n_estimators, max_samples, seed, n_rows=n)
-    model.nodes = _durable(model.nodes)
     raw = _durable(forest.with_raw_score(z, model, z_cols, "_raw_score"))
     forest.calibrate(raw, model, contamination, "_raw_score")
     scored = (raw.withColumn("anomaly_score", F.col("_raw_score") - F.lit(float(model.offset)))
