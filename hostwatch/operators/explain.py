@@ -85,28 +85,37 @@ def _feature_stats(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.agg(*aggs)
 
 
-def _sample_z(i: int, f: str) -> Column:
-    """z against the attached table statistics; null when the feature is constant or undefined."""
-    usable = (F.col(f"_s{i}").isNotNull() & (F.col(f"_s{i}") != 0.0)
-              & (F.col(f"_lo{i}") != F.col(f"_hi{i}")))
-    return F.when(usable, (F.col(f) - F.col(f"_m{i}")) / F.col(f"_s{i}"))
+def scalars(one_row: DataFrame) -> dict[str, Column]:
+    """Each column of a one-row aggregate as a scalar subquery.
 
+    Spark computes the aggregate once (subqueries over the same plan are merged) and uses the
+    values like literals, so no join is needed to compare rows with table-wide statistics.
+    """
+    return {c: one_row.select(c).scalar() for c in one_row.columns}
 
-def with_table_stats(df: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Attach the one-row feature statistics to every row (a broadcast of a single row)."""
-    stats = _feature_stats(df, features)
-    return df.crossJoin(F.broadcast(stats)), stats.columns
+
+def table_stats(df: DataFrame, features: Sequence[str]) -> dict[str, Column]:
+    """Mean, sample deviation, min and max of each feature as scalar columns."""
+    return scalars(_feature_stats(df, features))
+
+
+def sample_z(st: dict[str, Column], i: int, f: str) -> Column:
+    """z against table statistics; null when the feature is constant or undefined."""
+    usable = (st[f"_s{i}"].isNotNull() & (st[f"_s{i}"] != 0.0) & (st[f"_lo{i}"] != st[f"_hi{i}"]))
+    return F.when(usable, (F.col(f) - st[f"_m{i}"]) / st[f"_s{i}"])
 
 
 def dominant_driver(df: DataFrame, features: Sequence[str] = S.FEATURES) -> DataFrame:
     """Per row, the feature column with the largest |z| against the table's mean and sample
     deviation; constant or missing features are skipped, the earlier feature wins a tie."""
     present = [f for f in features if f in df.columns]
-    d, stat_cols = with_table_stats(df, present)
-    items = [F.struct((-F.abs(_sample_z(i, f))).alias("neg_abs"), F.lit(i).alias("position"),
+    st = table_stats(df, present)
+    # Plain columns first: subqueries may not appear inside the array functions below.
+    z = {f"_dz{i}": sample_z(st, i, f) for i, f in enumerate(present)}
+    items = [F.struct((-F.abs(F.col(f"_dz{i}"))).alias("neg_abs"), F.lit(i).alias("position"),
                       F.lit(f).alias("feature")) for i, f in enumerate(present)]
     ranked = F.array_sort(F.filter(F.array(*items), lambda s: s["neg_abs"].isNotNull()))
-    return d.withColumn("dominant_driver", F.get(ranked, 0)["feature"]).drop(*stat_cols)
+    return df.withColumns(z).withColumn("dominant_driver", F.get(ranked, 0)["feature"]).drop(*z)
 
 
 def severity_from_cuts(score: Column, p70, p90) -> Column:

@@ -3,7 +3,8 @@
 Scored rows arrive typed (see :func:`hostwatch.sources.tables.typed_results`). Reports that use the
 report vocabulary (``anomaly_flag``, ``severity``, ``dominant_driver``) call
 :func:`normalize_results` first. Every aggregate is global or grouped by one column, so each is a
-partial plus a final aggregate; statistics joined back to rows are single-row broadcasts.
+partial plus a final aggregate; table-wide statistics reach the rows as scalar subqueries, never
+through a join.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from hostwatch import schema as S
 from hostwatch.functions.timestamps import (MICROS_PER_DAY, as_ntz, days_before, epoch_micros,
                                             parse_result_timestamp)
-from hostwatch.operators.explain import with_table_stats
+from hostwatch.operators.explain import sample_z, scalars, table_stats
 
 RENAMES = {"is_anomaly": "anomaly_flag", "anomaly_strength": "severity", "top_driver": "dominant_driver"}
 
@@ -53,14 +54,12 @@ def recent_flagged(results: DataFrame, as_of, days: float = 7) -> DataFrame:
             .orderBy(F.col("timestamp").desc(), F.col("id").asc()))
 
 
-def _date_bounds(df: DataFrame, start, end):
-    """Default bounds: first and last date of non-null timestamps (as a one-row frame)."""
-    b = df.agg(F.to_date(F.min("timestamp")).alias("_start"), F.to_date(F.max("timestamp")).alias("_end"))
-    if start is not None:
-        b = b.withColumn("_start", F.lit(_as_date(start)).cast("date"))
-    if end is not None:
-        b = b.withColumn("_end", F.lit(_as_date(end)).cast("date"))
-    return b
+def _date_bounds(df: DataFrame, start, end) -> tuple[Column, Column]:
+    """Start and end dates; each defaults to the first or last date of non-null timestamps."""
+    span = scalars(df.agg(F.to_date(F.min("timestamp")).alias("s"), F.to_date(F.max("timestamp")).alias("e")))
+    lo = span["s"] if start is None else F.lit(_as_date(start)).cast("date")
+    hi = span["e"] if end is None else F.lit(_as_date(end)).cast("date")
+    return lo, hi
 
 
 def _as_date(v):
@@ -74,11 +73,9 @@ def _as_date(v):
 def date_range(results: DataFrame, start=None, end=None) -> DataFrame:
     """Normalized rows whose calendar date lies in [start, end]; defaults span the data."""
     d = normalize_results(results)
-    bounds = _date_bounds(d, start, end)
+    lo, hi = _date_bounds(d, start, end)
     day = F.to_date("timestamp")
-    return (d.crossJoin(F.broadcast(bounds))
-            .where(F.col("timestamp").isNotNull() & (day >= F.col("_start")) & (day <= F.col("_end")))
-            .drop("_start", "_end"))
+    return d.where(F.col("timestamp").isNotNull() & (day >= lo) & (day <= hi))
 
 
 def explore_anomalies(results: DataFrame, start=None, end=None, anomalies_only: bool = True,
@@ -149,9 +146,8 @@ def score_timeline(results: DataFrame) -> DataFrame:
 def network_excerpt(results: DataFrame, days: float = 3) -> DataFrame:
     """Rows of the last ``days`` of data with sent traffic, flag, strength and driver."""
     d = results.where(F.col("timestamp").isNotNull() & F.col("net_sent_delta_mb").isNotNull())
-    newest = d.agg(F.max("timestamp").alias("_newest"))
-    return (d.crossJoin(F.broadcast(newest))
-            .where(F.col("timestamp") >= days_before(F.col("_newest"), days))
+    newest = d.agg(F.max("timestamp").alias("t")).select("t").scalar()
+    return (d.where(F.col("timestamp") >= days_before(newest, days))
             .select("id", "timestamp", "net_sent_delta_mb", "anomaly_score", "is_anomaly",
                     "anomaly_strength", "top_driver")
             .orderBy("timestamp", "id"))
@@ -194,17 +190,12 @@ def host_anomaly_rates(results: DataFrame) -> DataFrame:
 def driver_ranking(results: DataFrame, features: Sequence[str] = S.FEATURES) -> DataFrame:
     """Per feature, mean |z| of flagged rows against the whole input's mean and sample deviation."""
     present = [f for f in features if f in results.columns]
-    flag = flag_column(results)
-    d, stat_cols = with_table_stats(results, present)
-    aggs = []
-    for i, f in enumerate(present):
-        usable = (F.col(f"_s{i}").isNotNull() & (F.col(f"_s{i}") != 0.0)
-                  & (F.col(f"_lo{i}") != F.col(f"_hi{i}")))
-        z = F.when(usable, F.abs(F.col(f) - F.col(f"_m{i}")) / F.col(f"_s{i}"))
-        aggs.append(F.avg(F.when(F.col(flag) == 1, z)).alias(f))
-    wide = d.agg(*aggs) if aggs else None
-    if wide is None:
+    if not present:
         return results.sparkSession.createDataFrame([], "feature string, avg_abs_zscore double")
+    flag = flag_column(results)
+    st = table_stats(results, present)
+    aggs = [F.avg(F.when(F.col(flag) == 1, F.abs(sample_z(st, i, f)))).alias(f) for i, f in enumerate(present)]
+    wide = results.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(f).alias("feature"),
                               F.col(f).alias("avg_abs_zscore")) for i, f in enumerate(present)])
     return (wide.select(F.explode(rows).alias("r")).select("r.*")
@@ -266,21 +257,17 @@ def score_histogram(results: DataFrame, bins: int = 40, score: str = "anomaly_sc
     """Non-null scores in exactly ``bins`` equal-width bins, empty bins included."""
     spark = results.sparkSession
     s = results.select(F.col(score).alias("x")).where(F.col("x").isNotNull())
-    bounds = s.agg(F.min("x").alias("lo0"), F.max("x").alias("hi0")).where(F.col("lo0").isNotNull())
-    bounds = bounds.select(
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
-    ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    b = F.broadcast(bounds)
-    counts = (s.crossJoin(b)
-              .select(F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")) + 1, F.lit(bins))
-                      .cast("int").alias("bin"))
+    b = scalars(s.agg(F.min("x").alias("lo0"), F.max("x").alias("hi0")))
+    same = b["lo0"] == b["hi0"]
+    lo = F.when(same, b["lo0"] - 0.5).otherwise(b["lo0"])
+    hi = F.when(same, b["hi0"] + 0.5).otherwise(b["hi0"])
+    w = (hi - lo) / F.lit(float(bins))
+    counts = (s.select(F.least(F.floor((F.col("x") - lo) / w) + 1, F.lit(bins)).cast("int").alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(b)
+    # The grid has one row per bin (a fixed, small number); it is empty when no score exists.
+    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).where(b["lo0"].isNotNull())
     return (grid.join(counts, "bin", "left")
-            .select("bin",
-                    (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
-                    (F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
+            .select("bin", (lo + (F.col("bin") - 1) * w).alias("lower"), (lo + F.col("bin") * w).alias("upper"),
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
             .orderBy("bin"))
 
@@ -308,15 +295,12 @@ def run_summary(raw_rows, cleaned_rows, results: DataFrame) -> DataFrame:
         F.min("anomaly_score").alias("score_min"), F.max("anomaly_score").alias("score_max"),
         *[F.count_if(flagged & (F.col(strength) == s)).alias(s) for s in ("strong", "moderate", "weak")],
     )
-    spark = results.sparkSession
-    raw = raw_rows if isinstance(raw_rows, DataFrame) else spark.range(1).select(F.lit(raw_rows).alias("n"))
-    clean = cleaned_rows if isinstance(cleaned_rows, DataFrame) else spark.range(1).select(F.lit(cleaned_rows).alias("n"))
-    return (raw.select(F.col("n").cast("long").alias("raw_rows"))
-            .crossJoin(clean.select(F.col("n").cast("long").alias("cleaned_rows")))
-            .crossJoin(agg)
-            .select("raw_rows", "cleaned_rows", (F.col("raw_rows") - F.col("cleaned_rows")).alias("removed_rows"),
-                    F.col("anomalies").cast("long"), "score_min", "score_max",
-                    *[F.col(s).cast("long") for s in ("strong", "moderate", "weak")]))
+    raw = raw_rows.select("n").scalar() if isinstance(raw_rows, DataFrame) else F.lit(raw_rows)
+    clean = cleaned_rows.select("n").scalar() if isinstance(cleaned_rows, DataFrame) else F.lit(cleaned_rows)
+    return agg.select(raw.cast("long").alias("raw_rows"), clean.cast("long").alias("cleaned_rows"),
+                      (raw - clean).cast("long").alias("removed_rows"),
+                      F.col("anomalies").cast("long"), "score_min", "score_max",
+                      *[F.col(s).cast("long") for s in ("strong", "moderate", "weak")])
 
 
 def model_summary(results: DataFrame, params: DataFrame, features: Sequence[str] = S.FEATURES) -> DataFrame:
@@ -329,14 +313,16 @@ def model_summary(results: DataFrame, params: DataFrame, features: Sequence[str]
         F.max("timestamp").alias("latest_timestamp"),
         F.min("anomaly_score").alias("score_min"), F.max("anomaly_score").alias("score_max"),
     )
-    p = params.select("n_estimators", "sample_size", "contamination", "seed").limit(1)
-    return (agg.join(F.broadcast(p), how="left", on=F.lit(True))
-            .select("rows_scored", "anomalies",
-                    F.try_divide(F.col("anomalies") * 100.0, F.col("rows_scored")).alias("anomaly_rate"),
-                    "latest_timestamp", "score_min", "score_max",
-                    F.col("n_estimators").cast("int"), F.col("sample_size").cast("int"),
-                    F.col("contamination").cast("double"), F.col("seed").cast("long"),
-                    F.array(*[F.lit(f) for f in present]).cast("array<string>").alias("features_used")))
+    # Parameters come from a one-row table; an empty one gives nulls.
+    p = scalars(params.select("n_estimators", "sample_size", "contamination", "seed").limit(1))
+    return agg.select("rows_scored", "anomalies",
+                      F.try_divide(F.col("anomalies") * 100.0, F.col("rows_scored")).alias("anomaly_rate"),
+                      "latest_timestamp", "score_min", "score_max",
+                      p["n_estimators"].cast("int").alias("n_estimators"),
+                      p["sample_size"].cast("int").alias("sample_size"),
+                      p["contamination"].cast("double").alias("contamination"),
+                      p["seed"].cast("long").alias("seed"),
+                      F.array(*[F.lit(f) for f in present]).cast("array<string>").alias("features_used"))
 
 
 # --- densest window ----------------------------------------------------------------------------
@@ -346,25 +332,22 @@ def densest_window(results: DataFrame, days: int = 7, fallback_rows: int = 500)
     flagged rows (earliest on a tie); the latest ``fallback_rows`` rows when nothing is flagged."""
     flag = flag_column(results)
     valid = results.where(F.col("timestamp").isNotNull())
-    span = valid.agg(F.min("timestamp").alias("_t0"), F.max("timestamp").alias("_t1"))
-    span = span.withColumn("_last_k", F.floor((epoch_micros("_t1") - epoch_micros("_t0")) / F.lit(MICROS_PER_DAY)))
-    day_offset = F.floor((epoch_micros("timestamp") - epoch_micros("_t0")) / F.lit(MICROS_PER_DAY))
-    # Flags per day offset: at most one row per day of the span.
-    per_day = (valid.where(F.col(flag) == 1).crossJoin(F.broadcast(span))
-               .groupBy(day_offset.alias("_d"), "_last_k").agg(F.count(F.lit(1)).alias("_c")))
+    span = scalars(valid.agg(F.min("timestamp").alias("t0"), F.max("timestamp").alias("t1")))
+    last_k = F.floor((epoch_micros(span["t1"]) - epoch_micros(span["t0"])) / F.lit(MICROS_PER_DAY))
+    offset = epoch_micros("timestamp") - epoch_micros(span["t0"])
+    # Flags per day offset (one row per day of the span), then per window: a flag on day d counts
+    # for windows d - days + 1 .. d that exist.
+    per_day = (valid.where(F.col(flag) == 1)
+               .groupBy(F.floor(offset / F.lit(MICROS_PER_DAY)).alias("_d")).agg(F.count(F.lit(1)).alias("_c")))
     per_window = (per_day
                   .select(F.explode(F.sequence(F.greatest(F.col("_d") - days + 1, F.lit(0)),
-                                               F.least(F.col("_d"), F.col("_last_k")))).alias("_k"), "_c")
+                                               F.least(F.col("_d"), last_k))).alias("_k"), "_c")
                   .groupBy("_k").agg(F.sum("_c").alias("_flags")))
-    best = per_window.agg(F.min_by("_k", F.struct((-F.col("_flags")).alias("f"), F.col("_k").alias("k")))
-                          .alias("_best")).where(F.col("_best").isNotNull())
-    lo = F.col("_best") * F.lit(MICROS_PER_DAY)
-    offset = epoch_micros("timestamp") - epoch_micros("_t0")
-    in_window = (valid.crossJoin(F.broadcast(span)).crossJoin(F.broadcast(best))
-                 .where((offset >= lo) & (offset < lo + F.lit(days * MICROS_PER_DAY)))
-                 .select(*results.columns))
-    # Fallback: only when no window was found (no flagged rows).
-    none_flagged = valid.agg(F.count_if(F.col(flag) == 1).alias("_nf")).where(F.col("_nf") == 0)
+    best = per_window.agg(
+        F.min_by("_k", F.struct((-F.col("_flags")).alias("f"), F.col("_k").alias("k"))).alias("k")).select("k").scalar()
+    lo = best * F.lit(MICROS_PER_DAY)
+    in_window = valid.where(best.isNotNull() & (offset >= lo) & (offset < lo + F.lit(days * MICROS_PER_DAY)))
+    # Fallback when nothing is flagged: a bounded top-k of the latest rows.
     latest = (valid.orderBy(F.col("timestamp").desc(), F.col("id").desc()).limit(fallback_rows)
-              .crossJoin(F.broadcast(none_flagged)).select(*results.columns))
+              .where(best.isNull()))
     return in_window.unionByName(latest).orderBy("timestamp", "id")

@@ -221,10 +221,8 @@ def recent_by_clock(df: DataFrame, as_of, days: float = 7) -> DataFrame:
 
 def recent_window(df: DataFrame, days: float = 7) -> DataFrame:
     """Rows within ``days`` of the newest valid timestamp; everything if none is valid."""
-    newest = df.agg(F.max("timestamp").alias("_newest"))
-    joined = df.crossJoin(F.broadcast(newest))
-    keep = F.col("_newest").isNull() | (F.col("timestamp") >= days_before(F.col("_newest"), days))
-    return joined.where(keep).drop("_newest")
+    newest = df.agg(F.max("timestamp").alias("t")).select("t").scalar()
+    return df.where(newest.isNull() | (F.col("timestamp") >= days_before(newest, days)))
 
 
 def metric_series(metrics: DataFrame, metric: str = "cpu_percent") -> DataFrame:

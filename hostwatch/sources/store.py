@@ -98,10 +98,10 @@ def run_record(log: DataFrame, results: DataFrame, raw_rows: int, trained_at: _d
            .groupBy("top_driver").agg(F.count(F.lit(1)).alias("c"))
            .agg(F.min_by("top_driver", F.struct((-F.col("c")).alias("c"), F.col("top_driver").alias("t")))
                 .alias("top_anomaly_driver")))
-    next_id = log.agg((F.coalesce(F.max("run_id"), F.lit(0)) + 1).cast("long").alias("run_id"))
-    return (next_id.crossJoin(stats).crossJoin(top)
+    next_id = log.agg((F.coalesce(F.max("run_id"), F.lit(0)) + 1).cast("long").alias("r")).select("r").scalar()
+    return (stats.select("*", top.select("top_anomaly_driver").scalar().alias("top_anomaly_driver"))
             .select(
-                "run_id",
+                next_id.alias("run_id"),
                 F.lit(trained_at.replace(microsecond=0).isoformat(sep=" ")).cast("timestamp_ntz").alias("trained_at"),
                 F.lit(model_name).alias("model_name"),
                 F.lit(int(raw_rows)).cast("long").alias("raw_rows"),
