@@ -24,6 +24,7 @@ _BUCKET = "_order_bucket"
 _LAST = "_bucket_last"
 _CARRY = "_bucket_carry"
 _HAS_PREV = "_has_prev_in_bucket"
+_IS_LAST = "_is_last_in_bucket"
 
 
 def range_bucket(df: DataFrame, value: Column, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
@@ -52,14 +53,15 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
     w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     d = d.withColumns({
         _HAS_PREV: F.lag(F.lit(True)).over(w),
+        _IS_LAST: F.lead(F.lit(True)).over(w).isNull(),
         **{f"{prefix}{c}": F.lag(F.col(c)).over(w) for c in carry},
     })
-    # Last row of each (key, bucket), then the previous non-empty bucket's last row, per key.
-    order_struct = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
+    # The last row of each (key, bucket) comes from the same window pass (its lead is null); the
+    # previous non-empty bucket's last row is then found in this table of one row per bucket.
     renamed = {k: f"_bk{i}" for i, k in enumerate(keys)}
-    last = (df.withColumn(_BUCKET, bucket)
-            .groupBy(*[F.col(k).alias(renamed[k]) for k in keys], F.col(_BUCKET).alias("_bb"))
-            .agg(F.max_by(F.struct(*[F.col(c) for c in carry]), order_struct).alias(_LAST)))
+    last = d.where(F.col(_IS_LAST)).select(*[F.col(k).alias(renamed[k]) for k in keys],
+                                           F.col(_BUCKET).alias("_bb"),
+                                           F.struct(*[F.col(c) for c in carry]).alias(_LAST))
     wb = Window.partitionBy(*renamed.values()).orderBy("_bb")
     boundary = last.select(*renamed.values(), "_bb", F.lag(_LAST).over(wb).alias(_CARRY))
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys] + [F.col(_BUCKET).eqNullSafe(F.col("_bb"))]
@@ -70,4 +72,4 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
            for c in carry},
         f"{prefix}exists": has_prev | F.col(_CARRY).isNotNull(),
     })
-    return out.drop(_BUCKET, _HAS_PREV, _CARRY)
+    return out.drop(_BUCKET, _HAS_PREV, _IS_LAST, _CARRY)
