@@ -16,11 +16,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BINS = 4096
-DEFAULT_FINAL_ROWS = 50_000
+# At most this many values (a few MB) are ever read back to pick ranks directly.
+DEFAULT_FINAL_ROWS = 250_000
 
 
 @dataclass
@@ -80,11 +82,11 @@ def _finish_small(values: DataFrame, brackets, out) -> None:
     for (lo, hi) in groups:
         c = (F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi))
         cond = c if cond is None else (cond | c)
-    rows = [r["x"] for r in values.where(cond).orderBy("x").collect()]
+    rows = np.sort(values.where(cond).toPandas()["x"].to_numpy(dtype=float))
     for (lo, hi), bs in groups.items():
-        inside = [v for v in rows if lo <= v <= hi]
+        inside = rows[(rows >= lo) & (rows <= hi)]
         for b in bs:
-            out[b.rank] = inside[b.rank - b.below]
+            out[b.rank] = float(inside[b.rank - b.below])
 
 
 def _refine(values: DataFrame, brackets, bins: int, out) -> list[_Bracket]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,7 +128,7 @@ def outlier_cuts(df: DataFrame, quantile: float = S.OUTLIER_QUANTILE, approximat
     if not approximate:
         n = pairs.count()
         if n <= final_rows:
-            return _local_cuts(pairs.collect(), quantile)
+            return _local_cuts(pairs.toPandas(), quantile)
     pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if approximate:
@@ -141,14 +142,16 @@ def outlier_cuts(df: DataFrame, quantile: float = S.OUTLIER_QUANTILE, approximat
     return cs, cr
 
 
-def _local_cuts(rows, quantile: float) -> tuple[float | None, float | None]:
-    """Both cuts from a small, already collected list of (sent, received) pairs."""
-    sent = sorted(r["s"] for r in rows)
-    cs = interpolated_quantile(sent, quantile)
+def _local_cuts(pairs, quantile: float) -> tuple[float | None, float | None]:
+    """Both cuts from a small, already read-back frame of (sent ``s``, received ``r``) pairs."""
+    s = pairs["s"].to_numpy(dtype=float)
+    r = pairs["r"].to_numpy(dtype=float)
+    cs = interpolated_quantile(np.sort(s), quantile)
     if cs is None:
         return None, None
-    recv = sorted(r["r"] for r in rows if r["s"] <= cs and r["r"] is not None)
-    return cs, interpolated_quantile(recv, quantile)
+    kept = r[(s <= cs) & ~np.isnan(r)]
+    cr = interpolated_quantile(np.sort(kept), quantile)
+    return float(cs), None if cr is None else float(cr)
 
 
 def trim_predicate(cs, cr) -> Column:

@@ -137,44 +137,48 @@ def fit_forest(z: DataFrame, z_columns: Sequence[str], n_estimators: int = S.N_E
     grown = members.groupBy("tree").applyInPandas(grow, S.FOREST_NODES)
     # The node table is bounded by trees * 2^(depth + 1) rows, so it is materialised once on the
     # driver: scoring needs it there anyway, and the fitted model no longer depends on its lineage.
-    rows = grown.collect()
-    nodes = spark.createDataFrame(rows, S.FOREST_NODES)
+    # Arrow transfers both ways keep this cheap.
+    pdf = grown.toPandas()
+    sent = pdf.assign(feature=pd.to_numeric(pdf["feature"], errors="coerce").astype("float64"),
+                      threshold=pd.to_numeric(pdf["threshold"], errors="coerce").astype("float64"))
+    nodes = spark.createDataFrame(sent).select(
+        F.col("tree").cast("int"), F.col("node").cast("int"), F.col("depth").cast("int"),
+        F.col("size").cast("int"),
+        F.nanvl("feature", F.lit(None).cast("double")).cast("int").alias("feature"),
+        F.nanvl("threshold", F.lit(None).cast("double")).alias("threshold"))
     return ForestModel(nodes=nodes, n_estimators=n_estimators, sample_size=psi,
-                       contamination=S.CONTAMINATION, seed=seed, arrays=_dense_forest(rows, n_estimators))
+                       contamination=S.CONTAMINATION, seed=seed, arrays=_dense_forest(pdf))
 
 
 # --- scoring -----------------------------------------------------------------------------------
 
-def _dense_forest(nodes_rows, n_trees: int):
-    """Dense per-tree arrays: split feature (-1 on leaves), threshold, and leaf path length."""
-    width = 1
-    for r in nodes_rows:
-        width = max(width, r["node"] + 1)
-    tree_ids = sorted({r["tree"] for r in nodes_rows})
-    index = {t: i for i, t in enumerate(tree_ids)}
+def _dense_forest(nodes: pd.DataFrame):
+    """Dense per-tree arrays from a node table: split feature (-1 on leaves), threshold (NaN where
+    missing) and leaf path length (depth + c(size)), plus the deepest level."""
+    tree_ids, tree_index = np.unique(nodes["tree"].to_numpy(dtype=np.int64), return_inverse=True)
+    node = nodes["node"].to_numpy(dtype=np.int64)
+    width = int(node.max()) + 1
+    feat = pd.to_numeric(nodes["feature"], errors="coerce").to_numpy(dtype=float, na_value=np.nan)
+    thr = pd.to_numeric(nodes["threshold"], errors="coerce").to_numpy(dtype=float, na_value=np.nan)
+    depth = nodes["depth"].to_numpy(dtype=float)
+    size = nodes["size"].to_numpy(dtype=float)
+    leaf = np.isnan(feat)
     feature = np.full((len(tree_ids), width), -1, dtype=np.int64)
     threshold = np.zeros((len(tree_ids), width), dtype=float)
     leaf_len = np.zeros((len(tree_ids), width), dtype=float)
-    for r in nodes_rows:
-        t, nd = index[r["tree"]], r["node"]
-        if r["feature"] is None:
-            leaf_len[t, nd] = r["depth"] + float(average_path_length([r["size"]])[0])
-        else:
-            feature[t, nd] = r["feature"]
-            threshold[t, nd] = r["threshold"]
-    depth = 0
-    for r in nodes_rows:
-        depth = max(depth, r["depth"])
-    return feature, threshold, leaf_len, depth
+    feature[tree_index[~leaf], node[~leaf]] = feat[~leaf].astype(np.int64)
+    threshold[tree_index[~leaf], node[~leaf]] = thr[~leaf]
+    leaf_len[tree_index[leaf], node[leaf]] = depth[leaf] + average_path_length(size[leaf])
+    return feature, threshold, leaf_len, int(depth.max())
 
 
 def forest_arrays(model: ForestModel):
     """Dense arrays of the node table (bounded by trees * 2^(depth+1) rows), collected once."""
     if model.arrays is None:
-        rows = model.nodes.select("tree", "node", "depth", "size", "feature", "threshold").collect()
-        if not rows:
+        pdf = model.nodes.select("tree", "node", "depth", "size", "feature", "threshold").toPandas()
+        if pdf.empty:
             raise ValueError("forest has no nodes")
-        model.arrays = _dense_forest(rows, model.n_estimators)
+        model.arrays = _dense_forest(pdf)
     return model.arrays
 
 

@@ -37,8 +37,13 @@ def _durable(df: DataFrame) -> DataFrame:
 def fit_and_score(cleaned: DataFrame, features: Sequence[str] = S.FEATURES,
                   contamination: float = S.CONTAMINATION, seed: int = S.SEED,
                   n_estimators: int = S.N_ESTIMATORS, max_samples: int = S.MAX_SAMPLE_SIZE):
-    """Fit scaler and forest on ``cleaned`` and return (scored rows with z-scores, model)."""
+    """Fit scaler and forest on ``cleaned`` and return (scored rows with z-scores, model).
+
+    The training rows are checkpointed once, so fitting, scoring and calibrating read them back
+    instead of re-reading and re-cleaning the source table each time.
+    """
     spark = cleaned.sparkSession
+    cleaned = _durable(cleaned)
     sc_values, n = scaling.fit_scaler_values(cleaned, features)
     if n == 0:
         raise ValueError("nothing to fit: no rows survived cleaning")
@@ -95,7 +100,7 @@ def training_job(spark: SparkSession, metrics: DataFrame, output_root: str, *,
     raw_rows = metrics.count()
     if raw_rows == 0:
         raise ValueError("no readings to train on")
-    cleaned = _durable(clean_model_input(metrics, use_clipping=use_clipping, remove_outliers=remove_outliers))
+    cleaned = clean_model_input(metrics, use_clipping=use_clipping, remove_outliers=remove_outliers)
     scored, model = fit_and_score(cleaned, contamination=contamination, seed=seed,
                                   n_estimators=n_estimators, max_samples=max_samples)
     results = finish_results(scored)
