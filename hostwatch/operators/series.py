@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostwatch import schema as S
@@ -246,3 +246,52 @@ def metrics_long(metrics: DataFrame, metrics_to_show: Sequence[str] = S.FEATURES
     wide = metrics.where(F.col("timestamp").isNotNull()).select(
         "id", "timestamp", *[F.col(m).cast("double").alias(metric_label(m)) for m in chosen])
     return wide.unpivot(["id", "timestamp"], [metric_label(m) for m in chosen], "metric", "value")
+
+
+# --- fleet follow-ups ----------------------------------------------------------------------------
+
+def stale_hosts(metrics: DataFrame, as_of, limit_minutes: float = 60.0) -> DataFrame:
+    """Hosts whose newest valid reading is more than ``limit_minutes`` before ``as_of`` (or that have
+    no valid reading at all), with how long ago that reading was."""
+    clock = as_ntz(as_of)
+    last = metrics.groupBy("host").agg(F.max("timestamp").alias("last_timestamp"))
+    since = minutes_between(F.col("last_timestamp"), clock)
+    return (last.select("host", "last_timestamp", since.alias("minutes_since"))
+            .where(F.col("last_timestamp").isNull() | (F.col("minutes_since") > limit_minutes))
+            .orderBy(F.col("minutes_since").desc_nulls_first(), "host"))
+
+
+def counter_reset_reboots(metrics: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Per host in arrival order: sent-counter falls that coincide with an uptime fall (a reboot)
+    and those without one, and the number of reboots."""
+    base = metrics.select("id", "host", "net_sent_total_mb", "uptime_seconds")
+    bucket = range_bucket(base, F.col("id"), rows_per_bucket)
+    prev = with_previous(base, ("host",), [F.col("id")], bucket, ["net_sent_total_mb", "uptime_seconds"],
+                         prefix="_prev_")
+    reset = F.coalesce(F.col("net_sent_total_mb") < F.col("_prev_net_sent_total_mb"), F.lit(False))
+    reboot = F.coalesce(F.col("uptime_seconds") < F.col("_prev_uptime_seconds"), F.lit(False))
+    return (prev.groupBy("host")
+            .agg(F.count_if(reset & reboot).alias("resets_with_reboot"),
+                 F.count_if(reset & ~reboot).alias("resets_without_reboot"),
+                 F.count_if(reboot).alias("reboots"))
+            .orderBy("host"))
+
+
+def week_start(ts: Column) -> Column:
+    """Monday of the timestamp's week, as a date."""
+    return F.date_sub(F.to_date(ts), (F.dayofweek(ts) + 5) % 7)
+
+
+def host_baseline_drift(metrics: DataFrame) -> DataFrame:
+    """Per host and week: readings and mean CPU, memory and disk, with the change from the host's
+    previous week that has readings."""
+    weekly = (metrics.where(F.col("timestamp").isNotNull())
+              .groupBy("host", week_start(F.col("timestamp")).alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("readings"), F.avg("cpu_percent").alias("avg_cpu"),
+                   F.avg("memory_percent").alias("avg_memory"), F.avg("disk_percent").alias("avg_disk")))
+    # One row per host and week: a small table, so a per-host window over it is cheap.
+    w = Window.partitionBy("host").orderBy("week_start")
+    return weekly.select(
+        "host", "week_start", "readings", "avg_cpu", "avg_memory", "avg_disk",
+        *[(F.col(c) - F.lag(c).over(w)).alias(c.replace("avg_", "") + "_change")
+          for c in ("avg_cpu", "avg_memory", "avg_disk")])

@@ -484,3 +484,17 @@ def diagnostics_page(spark: SparkSession, wh: str) -> DataFrame:
 
 def system_page(spark: SparkSession, wh: str) -> DataFrame:
     return PG.as_sections(PG.system_page(_metrics(spark, wh)))
+
+
+# --- fleet follow-ups ----------------------------------------------------------------------------
+
+def stale_hosts(spark: SparkSession, wh: str, as_of=DEFAULT_AS_OF, limit_minutes: float = 60.0) -> DataFrame:
+    return SR.stale_hosts(_metrics(spark, wh), as_of, limit_minutes)
+
+
+def counter_reset_reboots(spark: SparkSession, wh: str) -> DataFrame:
+    return SR.counter_reset_reboots(_metrics(spark, wh))
+
+
+def host_baseline_drift(spark: SparkSession, wh: str) -> DataFrame:
+    return SR.host_baseline_drift(_metrics(spark, wh))
