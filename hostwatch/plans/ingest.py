@@ -8,6 +8,7 @@ as one run.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,14 +53,56 @@ def last_stored_totals(spark: SparkSession, table_path: str, before_id: int) ->
     return last.select("host", "r.*")
 
 
+HOST_STATE = "_host_state"   # hidden from readers of the metrics table by its leading underscore
+
+
+def read_host_state(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The latest per-host (id, totals) state kept beside the metrics table, if any."""
+    path = f"{table_path.rstrip('/')}/{HOST_STATE}"
+    try:
+        versions = spark.read.parquet(path)
+        latest = versions.agg(F.max("version").alias("v")).first()["v"]
+    except AnalysisException:
+        return None
+    if latest is None:
+        return None
+    return versions.where(F.col("version") == latest).select("host", "id", *COUNTERS)
+
+
+def write_host_state(previous: DataFrame | None, derived: DataFrame, table_path: str) -> None:
+    """Write the next state version: per host, the (id, totals) of its highest id so far.
+
+    One row per host, so the state stays small however long the table grows; each version goes to
+    a new folder, leaving earlier versions untouched.
+    """
+    rows = derived.select("host", "id", *COUNTERS)
+    if previous is not None:
+        rows = rows.unionByName(previous)
+    state = rows.groupBy("host").agg(F.max("id").alias("id"),
+                                     *[F.max_by(c, "id").alias(c) for c in COUNTERS])
+    version = state.agg(F.max("id")).first()[0]
+    known = None if previous is None else previous.agg(F.max("id")).first()[0]
+    if version is None or (known is not None and version <= known):
+        return  # nothing newer than the state already written
+    state.write.mode("errorifexists").parquet(f"{table_path.rstrip('/')}/{HOST_STATE}/version={version}")
+
+
 def ingest_raw_readings(spark: SparkSession, raw: DataFrame, table_path: str,
                         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Derive metrics rows from ``raw``, append them to the day-partitioned table at ``table_path``
-    (created if absent; ids already stored are skipped) and return the appended rows."""
+    (created if absent; ids already stored are skipped) and return the appended rows.
+
+    Each host's first new row continues from the host's last stored totals, read from the small
+    per-host state written by the previous ingest (or, for a table without one, from the table).
+    """
     store.create_metrics_table(spark, table_path)
     lo = raw.agg(F.min("id").alias("lo")).first()["lo"]
     if lo is None:
         return spark.createDataFrame([], S.METRICS_TABLE)
-    previous = last_stored_totals(spark, table_path, lo)
-    derived = derive_metrics(raw, previous, rows_per_bucket)
-    return store.metrics_append(spark, derived, table_path)
+    previous = read_host_state(spark, table_path)
+    if previous is None:
+        previous = last_stored_totals(spark, table_path, lo)
+    derived = derive_metrics(raw, previous.where(F.col("id") < lo), rows_per_bucket)
+    appended = store.metrics_append(spark, derived, table_path)
+    write_host_state(previous, derived, table_path)
+    return appended
