@@ -11,11 +11,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
+    # Adaptive execution sizes shuffle partitions from runtime statistics, splits skewed join
+    # partitions and turns small join sides into broadcasts only once their real size is known.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Scan splits of a size an executor core sorts and windows in memory.
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
 }
 
 
