@@ -216,7 +216,11 @@ def daily_host_summary(metrics: DataFrame) -> DataFrame:
 def recent_by_clock(df: DataFrame, as_of, days: float = 7) -> DataFrame:
     """Rows with timestamp >= as_of - days (later rows too), oldest first."""
     cutoff = days_before(as_ntz(as_of), days)
-    return df.where(F.col("timestamp") >= cutoff).orderBy("timestamp", "id")
+    out = df.where(F.col("timestamp") >= cutoff)
+    if "day" in df.columns:
+        # On the day-partitioned table this prunes whole day folders before any file is opened.
+        out = out.where(F.col("day") >= F.to_date(cutoff))
+    return out.orderBy("timestamp", "id")
 
 
 def recent_window(df: DataFrame, days: float = 7) -> DataFrame:
