@@ -56,34 +56,32 @@ def last_stored_totals(spark: SparkSession, table_path: str, before_id: int) ->
 HOST_STATE = "_host_state"   # hidden from readers of the metrics table by its leading underscore
 
 
-def read_host_state(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The latest per-host (id, totals) state kept beside the metrics table, if any."""
+def read_host_state(spark: SparkSession, table_path: str) -> tuple[DataFrame | None, int | None]:
+    """The latest per-host (id, totals) state kept beside the metrics table and its version (the
+    highest id it covers), or (None, None) when there is none."""
     path = f"{table_path.rstrip('/')}/{HOST_STATE}"
     try:
         versions = spark.read.parquet(path)
         latest = versions.agg(F.max("version").alias("v")).first()["v"]
     except AnalysisException:
-        return None
+        return None, None
     if latest is None:
-        return None
-    return versions.where(F.col("version") == latest).select("host", "id", *COUNTERS)
+        return None, None
+    return versions.where(F.col("version") == latest).select("host", "id", *COUNTERS), latest
 
 
-def write_host_state(previous: DataFrame | None, derived: DataFrame, table_path: str) -> None:
+def write_host_state(previous: DataFrame | None, batch: DataFrame, version: int, table_path: str) -> None:
     """Write the next state version: per host, the (id, totals) of its highest id so far.
 
-    One row per host, so the state stays small however long the table grows; each version goes to
-    a new folder, leaving earlier versions untouched.
+    ``batch`` holds the new rows' id, host and totals (no deltas are needed, so no window runs
+    again). One row per host keeps the state small however long the table grows; each version goes
+    to a new folder named by the highest id it covers, leaving earlier versions untouched.
     """
-    rows = derived.select("host", "id", *COUNTERS)
+    rows = batch.select("host", "id", *COUNTERS)
     if previous is not None:
         rows = rows.unionByName(previous)
     state = rows.groupBy("host").agg(F.max("id").alias("id"),
                                      *[F.max_by(c, "id").alias(c) for c in COUNTERS])
-    version = state.agg(F.max("id")).first()[0]
-    known = None if previous is None else previous.agg(F.max("id")).first()[0]
-    if version is None or (known is not None and version <= known):
-        return  # nothing newer than the state already written
     state.write.mode("errorifexists").parquet(f"{table_path.rstrip('/')}/{HOST_STATE}/version={version}")
 
 
@@ -96,13 +94,14 @@ def ingest_raw_readings(spark: SparkSession, raw: DataFrame, table_path: str,
     per-host state written by the previous ingest (or, for a table without one, from the table).
     """
     store.create_metrics_table(spark, table_path)
-    lo = raw.agg(F.min("id").alias("lo")).first()["lo"]
-    if lo is None:
+    rng = raw.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+    if rng["lo"] is None:
         return spark.createDataFrame([], S.METRICS_TABLE)
-    previous = read_host_state(spark, table_path)
+    previous, known = read_host_state(spark, table_path)
     if previous is None:
-        previous = last_stored_totals(spark, table_path, lo)
-    derived = derive_metrics(raw, previous.where(F.col("id") < lo), rows_per_bucket)
+        previous = last_stored_totals(spark, table_path, rng["lo"])
+    derived = derive_metrics(raw, previous.where(F.col("id") < rng["lo"]), rows_per_bucket)
     appended = store.metrics_append(spark, derived, table_path)
-    write_host_state(previous, derived, table_path)
+    if known is None or rng["hi"] > known:
+        write_host_state(previous, normalize_readings(raw), rng["hi"], table_path)
     return appended
