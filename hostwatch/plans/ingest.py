@@ -101,7 +101,8 @@ def ingest_raw_readings(spark: SparkSession, raw: DataFrame, table_path: str,
     if previous is None:
         previous = last_stored_totals(spark, table_path, rng["lo"])
     derived = derive_metrics(raw, previous.where(F.col("id") < rng["lo"]), rows_per_bucket)
-    appended = store.metrics_append(spark, derived, table_path)
+    # Derived rows are already one per id (copies were dropped) and their id range is known.
+    appended = store.metrics_append(spark, derived, table_path, id_range=(rng["lo"], rng["hi"]), unique_ids=True)
     if known is None or rng["hi"] > known:
         write_host_state(previous, normalize_readings(raw), rng["hi"], table_path)
     return appended

@@ -47,19 +47,25 @@ def as_metrics_rows(df: DataFrame) -> DataFrame:
     return d.select(*S.METRICS_TABLE.fieldNames())
 
 
-def metrics_append(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def metrics_append(spark: SparkSession, rows: DataFrame, path: str,
+                   id_range: tuple[int, int] | None = None, unique_ids: bool = False) -> DataFrame:
     """Append readings to the metrics table, creating it if absent; ids already stored are skipped.
 
     Returns the rows actually appended. Stored ids are looked up only inside the batch's id range,
-    a filter Parquet statistics can answer without reading older files.
+    a filter Parquet statistics can answer without reading older files. Callers that already know
+    the range, or that guarantee one row per id, pass ``id_range`` / ``unique_ids`` to save a pass.
     """
     create_metrics_table(spark, path)
-    batch = as_metrics_rows(rows).dropDuplicates(["id"])
-    rng = batch.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-    if rng["lo"] is None:
+    batch = as_metrics_rows(rows)
+    if not unique_ids:
+        batch = batch.dropDuplicates(["id"])
+    if id_range is None:
+        rng = batch.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+        id_range = (rng["lo"], rng["hi"])
+    if id_range[0] is None:
         return batch
     stored = (read_metrics_table(spark, path).select("id")
-              .where(F.col("id").between(rng["lo"], rng["hi"])))
+              .where(F.col("id").between(id_range[0], id_range[1])))
     new = batch.join(stored, "id", "left_anti")
     new.write.mode("append").partitionBy("day").parquet(path)
     return new
