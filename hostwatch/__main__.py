@@ -61,6 +61,8 @@ def _parser() -> argparse.ArgumentParser:
         a.add_argument("--once", action="store_true", help="process what is there, then stop")
         if name == "stream-ingest":
             a.add_argument("--table", required=True)
+            a.add_argument("--batched", action="store_true",
+                           help="run the batch ingest per micro-batch (spreads very busy hosts)")
         elif name == "stream-status":
             a.add_argument("--table", required=True)
         else:
@@ -93,8 +95,9 @@ def main(argv=None) -> int:
     elif args.command.startswith("stream-"):
         once = args.once
         if args.command == "stream-ingest":
-            q = stream_ingest.start_ingest(spark, args.source, args.table, args.checkpoint, args.pattern,
-                                           args.files_per_trigger, available_now=once)
+            start = stream_ingest.start_batched_ingest if args.batched else stream_ingest.start_ingest
+            q = start(spark, args.source, args.table, args.checkpoint, args.pattern,
+                      args.files_per_trigger, available_now=once)
         elif args.command == "stream-status":
             q = stream_status.start_status(spark, args.source, args.table, args.checkpoint, args.pattern,
                                            args.files_per_trigger, available_now=once)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hostwatch import schema as S
+from hostwatch.plans.ingest import ingest_raw_readings
 
 STATE_SCHEMA = T.StructType([
     T.StructField("last_id", T.LongType()),
@@ -104,3 +105,22 @@ def start_ingest(spark: SparkSession, folder: str, table_path: str, checkpoint:
               .option("checkpointLocation", checkpoint).partitionBy("day"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(table_path)
+
+
+def start_batched_ingest(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
+                         pattern: str | None = None, files_per_trigger: int | None = None,
+                         available_now: bool = True):
+    """Ingest stream for fleets with very busy hosts: each micro-batch runs the batch ingest.
+
+    A host's rows inside a micro-batch are spread over range buckets instead of one state-function
+    call, and the per-host state (last id and totals) lives in the small state table the batch
+    ingest keeps beside the metrics table. A retried micro-batch is harmless: ids already stored are
+    skipped and a state version is never rewritten.
+    """
+    def ingest_batch(batch: DataFrame, batch_id: int) -> None:
+        ingest_raw_readings(batch.sparkSession, batch, table_path)
+
+    stream = read_parquet_stream(spark, S.RAW_READINGS, folder, pattern, files_per_trigger)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest_batch)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -47,7 +47,8 @@ def _sorted(df):
     return df.orderBy("id").toPandas()
 
 
-def test_stream_ingest_equals_batch_after_restart(spark, sf0001, tmp_dir):
+@pytest.mark.parametrize("start", [SI.start_ingest, SI.start_batched_ingest])
+def test_stream_ingest_equals_batch_after_restart(spark, sf0001, tmp_dir, start):
     raw = TB.read_table(spark, sf0001, "raw_readings")
     parts = split_by_id(raw, os.path.join(tmp_dir, "parts"), 4)
     source = os.path.join(tmp_dir, "incoming")
@@ -58,7 +59,7 @@ def test_stream_ingest_equals_batch_after_restart(spark, sf0001, tmp_dir):
             if name.endswith(".parquet"):
                 os.link(os.path.join(part, name), os.path.join(source, f"{i}-{name}"))
         # A new query from the same checkpoint each time: a restart between batches.
-        SI.start_ingest(spark, source, table, ckpt, files_per_trigger=1).awaitTermination()
+        start(spark, source, table, ckpt, files_per_trigger=1).awaitTermination()
     streamed = ST.read_metrics_table(spark, table)
     assert streamed.count() == streamed.select("id").distinct().count()
     batch = IN.derive_metrics(raw)
