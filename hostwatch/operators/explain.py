@@ -88,19 +88,28 @@ def _feature_stats(df: DataFrame, features: Sequence[str]) -> DataFrame:
 def scalars(one_row: DataFrame) -> dict[str, Column]:
     """Each column of a one-row aggregate as a scalar subquery.
 
-    Spark computes the aggregate once (subqueries over the same plan are merged) and uses the
-    values like literals, so no join is needed to compare rows with table-wide statistics.
+    The row travels as one struct-valued subquery, so Spark computes the aggregate exactly once,
+    even when its input itself holds subqueries, and uses the fields like literals: no join is
+    needed to compare rows with table-wide statistics.
     """
-    return {c: one_row.select(c).scalar() for c in one_row.columns}
+    packed = one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
+    return {c: packed.getField(c) for c in one_row.columns}
 
 
-def table_stats(df: DataFrame, features: Sequence[str]) -> dict[str, Column]:
-    """Mean, sample deviation, min and max of each feature as scalar columns."""
-    return scalars(_feature_stats(df, features))
+STATS = "_table_stats"
 
 
-def sample_z(st: dict[str, Column], i: int, f: str) -> Column:
-    """z against table statistics; null when the feature is constant or undefined."""
+def with_table_stats(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Attach the mean, sample deviation, min and max of each feature to every row as one struct
+    column ``_table_stats``. It is a single scalar subquery, computed once however many
+    expressions read its fields."""
+    stats = _feature_stats(df, features)
+    return df.withColumn(STATS, stats.select(F.struct(*stats.columns)).scalar())
+
+
+def sample_z(i: int, f: str) -> Column:
+    """z against the attached table statistics; null when the feature is constant or undefined."""
+    st = F.col(STATS)
     usable = (st[f"_s{i}"].isNotNull() & (st[f"_s{i}"] != 0.0) & (st[f"_lo{i}"] != st[f"_hi{i}"]))
     return F.when(usable, (F.col(f) - st[f"_m{i}"]) / st[f"_s{i}"])
 
@@ -109,13 +118,13 @@ def dominant_driver(df: DataFrame, features: Sequence[str] = S.FEATURES) -> Data
     """Per row, the feature column with the largest |z| against the table's mean and sample
     deviation; constant or missing features are skipped, the earlier feature wins a tie."""
     present = [f for f in features if f in df.columns]
-    st = table_stats(df, present)
+    d = with_table_stats(df, present)
     # Plain columns first: subqueries may not appear inside the array functions below.
-    z = {f"_dz{i}": sample_z(st, i, f) for i, f in enumerate(present)}
+    z = {f"_dz{i}": sample_z(i, f) for i, f in enumerate(present)}
     items = [F.struct((-F.abs(F.col(f"_dz{i}"))).alias("neg_abs"), F.lit(i).alias("position"),
                       F.lit(f).alias("feature")) for i, f in enumerate(present)]
     ranked = F.array_sort(F.filter(F.array(*items), lambda s: s["neg_abs"].isNotNull()))
-    return df.withColumns(z).withColumn("dominant_driver", F.get(ranked, 0)["feature"]).drop(*z)
+    return d.withColumns(z).withColumn("dominant_driver", F.get(ranked, 0)["feature"]).drop(*z, STATS)
 
 
 def severity_from_cuts(score: Column, p70, p90) -> Column:

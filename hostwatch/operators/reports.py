@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from hostwatch import schema as S
 from hostwatch.functions.timestamps import (MICROS_PER_DAY, as_ntz, days_before, epoch_micros,
                                             parse_result_timestamp)
-from hostwatch.operators.explain import sample_z, scalars, table_stats
+from hostwatch.operators.explain import sample_z, scalars, with_table_stats
 
 RENAMES = {"is_anomaly": "anomaly_flag", "anomaly_strength": "severity", "top_driver": "dominant_driver"}
 
@@ -193,9 +193,8 @@ def driver_ranking(results: DataFrame, features: Sequence[str] = S.FEATURES) ->
     if not present:
         return results.sparkSession.createDataFrame([], "feature string, avg_abs_zscore double")
     flag = flag_column(results)
-    st = table_stats(results, present)
-    aggs = [F.avg(F.when(F.col(flag) == 1, F.abs(sample_z(st, i, f)))).alias(f) for i, f in enumerate(present)]
-    wide = results.agg(*aggs)
+    aggs = [F.avg(F.when(F.col(flag) == 1, F.abs(sample_z(i, f)))).alias(f) for i, f in enumerate(present)]
+    wide = with_table_stats(results, present).agg(*aggs)
     rows = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(f).alias("feature"),
                               F.col(f).alias("avg_abs_zscore")) for i, f in enumerate(present)])
     return (wide.select(F.explode(rows).alias("r")).select("r.*")
@@ -257,15 +256,20 @@ def score_histogram(results: DataFrame, bins: int = 40, score: str = "anomaly_sc
     """Non-null scores in exactly ``bins`` equal-width bins, empty bins included."""
     spark = results.sparkSession
     s = results.select(F.col(score).alias("x")).where(F.col("x").isNotNull())
-    b = scalars(s.agg(F.min("x").alias("lo0"), F.max("x").alias("hi0")))
-    same = b["lo0"] == b["hi0"]
-    lo = F.when(same, b["lo0"] - 0.5).otherwise(b["lo0"])
-    hi = F.when(same, b["hi0"] + 0.5).otherwise(b["hi0"])
-    w = (hi - lo) / F.lit(float(bins))
-    counts = (s.select(F.least(F.floor((F.col("x") - lo) / w) + 1, F.lit(bins)).cast("int").alias("bin"))
+    raw = s.agg(F.min("x").alias("lo0"), F.max("x").alias("hi0"))
+    same = F.col("lo0") == F.col("hi0")
+    bounds = (raw.select(F.when(same, F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
+                         F.when(same, F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
+              .select("lo", ((F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("w")))
+    # The bounds travel as one struct-valued scalar subquery, attached as a column.
+    packed = bounds.select(F.struct("lo", "w")).scalar()
+    lo, w = F.col("_b.lo"), F.col("_b.w")
+    counts = (s.withColumn("_b", packed)
+              .select(F.least(F.floor((F.col("x") - lo) / w) + 1, F.lit(bins)).cast("int").alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("count")))
     # The grid has one row per bin (a fixed, small number); it is empty when no score exists.
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).where(b["lo0"].isNotNull())
+    grid = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+            .withColumn("_b", packed).where(lo.isNotNull()))
     return (grid.join(counts, "bin", "left")
             .select("bin", (lo + (F.col("bin") - 1) * w).alias("lower"), (lo + F.col("bin") * w).alias("upper"),
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
