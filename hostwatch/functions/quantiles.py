@@ -125,8 +125,14 @@ def _refine(values: DataFrame, brackets, bins: int, out) -> list[_Bracket]:
 def exact_quantiles(df: DataFrame, column, probabilities, **kw) -> list[float | None]:
     """Interpolated quantiles of the non-null values; ``None`` for each when there are none."""
     x = _as_col(column)
-    stats = (df.select(x.alias("x")).where(F.col("x").isNotNull())
-             .agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first())
+    values = df.select(x.alias("x")).where(F.col("x").isNotNull())
+    final_rows = kw.get("final_rows", DEFAULT_FINAL_ROWS)
+    # A bounded probe: if it returns at most final_rows values, those are all of them.
+    probe = values.limit(final_rows + 1).toPandas()
+    if len(probe) <= final_rows:
+        ordered = np.sort(probe["x"].to_numpy(dtype=float))
+        return [None if len(ordered) == 0 else float(interpolated_quantile(ordered, q)) for q in probabilities]
+    stats = values.agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     n = stats["n"]
     if n == 0:
         return [None for _ in probabilities]

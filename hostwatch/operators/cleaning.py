@@ -126,9 +126,10 @@ def outlier_cuts(df: DataFrame, quantile: float = S.OUTLIER_QUANTILE, approximat
     sent, recv = F.col("net_sent_delta_mb"), F.col("net_recv_delta_mb")
     pairs = df.select(sent.alias("s"), recv.alias("r")).where(F.col("s").isNotNull())
     if not approximate:
-        n = pairs.count()
-        if n <= final_rows:
-            return _local_cuts(pairs.toPandas(), quantile)
+        # A bounded probe: if it returns at most final_rows pairs, those are all of them.
+        probe = pairs.limit(final_rows + 1).toPandas()
+        if len(probe) <= final_rows:
+            return _local_cuts(probe, quantile)
     pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if approximate:
