@@ -100,6 +100,24 @@ def _grow_tree(rows: np.ndarray, rng: np.random.Generator, max_depth: int):
         stack.append((2 * node + 1, depth + 1, idx[go_left]))
 
 
+def _smallest_hashes(hashed: DataFrame, pool: int, n: int) -> DataFrame:
+    """The ``pool`` rows with the smallest (hash, id), without shipping a top-k from every partition.
+
+    A top-k sends up to k rows from each input partition to one task. Rows are first kept only
+    when their hash lies in the lowest part of the hash range expected to hold about twice
+    ``pool`` rows; the k smallest overall lie in that range whenever it holds at least k rows,
+    which is checked, and the range doubles otherwise. The result is the same rows either way.
+    """
+    fraction = 2.0 * pool / max(n, 1)
+    while fraction < 1.0:
+        upper = int(-(2 ** 63) + fraction * 2.0 ** 64)
+        candidates = hashed.where(F.col("_h") < F.lit(upper))
+        if candidates.count() >= pool:
+            return candidates.orderBy("_h", "_id").limit(pool)
+        fraction *= 2.0
+    return hashed.orderBy("_h", "_id").limit(pool)
+
+
 def fit_forest(z: DataFrame, z_columns: Sequence[str], n_estimators: int = S.N_ESTIMATORS,
                max_samples: int = S.MAX_SAMPLE_SIZE, seed: int = S.SEED, n_rows: int | None = None,
                id_column: str = "id") -> ForestModel:
@@ -114,8 +132,7 @@ def fit_forest(z: DataFrame, z_columns: Sequence[str], n_estimators: int = S.N_E
 
     hashed = z.select(F.xxhash64(F.lit(seed), F.col(id_column)).alias("_h"),
                       F.col(id_column).alias("_id"), *z_columns)
-    # Bounded top-k by hash: each partition keeps at most `pool` rows before the merge.
-    sample = hashed.orderBy("_h", "_id").limit(pool)
+    sample = _smallest_hashes(hashed, pool, n)
     # The sample is at most trees * psi rows, so one ordered pass over it is bounded.
     ranked = sample.withColumn("_rank", F.row_number().over(Window.orderBy("_h", "_id")) - 1)
     spark = z.sparkSession

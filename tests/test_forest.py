@@ -94,3 +94,11 @@ def test_refit_is_deterministic(spark, readings):
 
     assert thresholds(a) == pytest.approx(thresholds(b), rel=1e-9, nan_ok=True)
     assert m1.forest.offset == pytest.approx(m2.forest.offset, rel=1e-12)
+
+
+@pytest.mark.parametrize("pool", [1, 256, 5000, 19_999])
+def test_hash_sample_equals_plain_top_k(spark, pool):
+    df = spark.range(0, 20_000).select(F.xxhash64(F.lit(42), "id").alias("_h"), F.col("id").alias("_id"))
+    got = [r._id for r in FO._smallest_hashes(df, pool, 20_000).collect()]
+    want = [r._id for r in df.orderBy("_h", "_id").limit(pool).collect()]
+    assert got == want
