@@ -351,7 +351,8 @@ def densest_window(results: DataFrame, days: int = 7, fallback_rows: int = 500)
         F.min_by("_k", F.struct((-F.col("_flags")).alias("f"), F.col("_k").alias("k"))).alias("k")).select("k").scalar()
     lo = best * F.lit(MICROS_PER_DAY)
     in_window = valid.where(best.isNotNull() & (offset >= lo) & (offset < lo + F.lit(days * MICROS_PER_DAY)))
-    # Fallback when nothing is flagged: a bounded top-k of the latest rows.
-    latest = (valid.orderBy(F.col("timestamp").desc(), F.col("id").desc()).limit(fallback_rows)
-              .where(best.isNull()))
+    # Fallback when nothing is flagged: a bounded top-k of the latest rows. The condition comes
+    # first, so when a window exists every row is dropped before any sorting.
+    latest = (valid.where(best.isNull())
+              .orderBy(F.col("timestamp").desc(), F.col("id").desc()).limit(fallback_rows))
     return in_window.unionByName(latest).orderBy("timestamp", "id")

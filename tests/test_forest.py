@@ -89,6 +89,7 @@ def test_refit_is_deterministic(spark, readings):
     a = m1.forest.nodes.orderBy(*order).collect()
     b = m2.forest.nodes.orderBy(*order).collect()
     assert [r[:5] for r in a] == [r[:5] for r in b]
+
     def thresholds(rows):
         return [math.nan if r.threshold is None else r.threshold for r in rows]
 
