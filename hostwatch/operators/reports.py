@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from hostwatch import schema as S
 from hostwatch.functions.timestamps import (MICROS_PER_DAY, as_ntz, days_before, epoch_micros,
                                             parse_result_timestamp)
 from hostwatch.operators.explain import sample_z, scalars, with_table_stats
+from hostwatch.operators.ordered import DEFAULT_ROWS_PER_BUCKET, range_bucket, with_previous
 
 RENAMES = {"is_anomaly": "anomaly_flag", "anomaly_strength": "severity", "top_driver": "dominant_driver"}
 
@@ -356,3 +357,39 @@ def densest_window(results: DataFrame, days: int = 7, fallback_rows: int = 500)
     latest = (valid.where(best.isNull())
               .orderBy(F.col("timestamp").desc(), F.col("id").desc()).limit(fallback_rows))
     return in_window.unionByName(latest).orderBy("timestamp", "id")
+
+
+# --- incidents -----------------------------------------------------------------------------------
+
+def flag_runs(results: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
+    """Per host, runs of consecutive flagged readings in (timestamp, id) order: start, end, number
+    of readings and peak score. Rows without a timestamp are left out.
+
+    A run starts at a flagged row whose previous row of the host is not flagged. Each flagged row
+    belongs to the latest start at or before it: a running maximum inside each (host, time range)
+    partition, continued from earlier ranges through a table with one row per (host, range), so a
+    busy host is never one task.
+    """
+    flag = flag_column(results)
+    rows = results.where(F.col("timestamp").isNotNull()).select(
+        "id", "host", "timestamp", "anomaly_score", F.coalesce(F.col(flag) == 1, F.lit(False)).alias("_f"))
+    bucket = range_bucket(rows, epoch_micros("timestamp"), rows_per_bucket or DEFAULT_ROWS_PER_BUCKET)
+    prev = with_previous(rows, ("host",), [F.col("timestamp"), F.col("id")], bucket, ["_f"], prefix="_prev")
+    start = F.when(F.col("_f") & ~F.coalesce(F.col("_prev_f"), F.lit(False)),
+                   F.struct(F.col("timestamp").alias("t"), F.col("id").alias("i")))
+    d = prev.withColumn("_bucket", bucket).withColumn("_start", start)
+    inside = (Window.partitionBy("host", "_bucket").orderBy("timestamp", "id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    d = d.withColumn("_run_in_bucket", F.max("_start").over(inside))
+    # Latest start in earlier ranges of the same host: one row per (host, range), then a prefix max.
+    per_bucket = d.groupBy(F.col("host").alias("_h"), F.col("_bucket").alias("_b")).agg(
+        F.max("_start").alias("_bucket_start"))
+    earlier = Window.partitionBy("_h").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select("_h", "_b", F.max("_bucket_start").over(earlier).alias("_carried"))
+    d = d.join(carry, (d["host"] == carry["_h"]) & (d["_bucket"] == carry["_b"]), "left")
+    run = F.coalesce(F.col("_run_in_bucket"), F.col("_carried"))
+    flagged = d.where("_f").withColumn("_run", F.greatest(run, F.col("_carried")))
+    return (flagged.groupBy("host", F.col("_run.t").alias("run_start_time"), F.col("_run.i").alias("run_start_id"))
+            .agg(F.max("timestamp").alias("run_end_time"), F.count(F.lit(1)).alias("readings"),
+                 F.max("anomaly_score").alias("peak_score"))
+            .orderBy("host", "run_start_time", "run_start_id"))

@@ -498,3 +498,7 @@ def counter_reset_reboots(spark: SparkSession, wh: str) -> DataFrame:
 
 def host_baseline_drift(spark: SparkSession, wh: str) -> DataFrame:
     return SR.host_baseline_drift(_metrics(spark, wh))
+
+
+def flag_runs(spark: SparkSession, wh: str) -> DataFrame:
+    return R.flag_runs(_results(spark, wh))

@@ -225,3 +225,14 @@ def test_format_number_and_percentage(spark):
     # Expected texts follow Python's own fixed-point formatting of the same doubles.
     assert [r.n for r in out] == ["2", f"{2.5:.2f}", f"{12.345:.2f}"]
     assert [r.p for r in out] == [f"{2.0000000001:.1f}%", "2.5%", f"{12.345:.1f}%"]
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1, 2, 1_000_000])
+def test_flag_runs_across_buckets(spark, rows_per_bucket):
+    t0 = ts("2025-09-01 00:00:00")
+    flags = {"a": [1, 1, 0, 1, 1, 1, 0, 0, 1], "b": [0, 1, 1, 0]}
+    rows = [(i * 10 + (0 if h == "a" else 5), h, t0 + dt.timedelta(minutes=i), float(i), f)
+            for h, fs in flags.items() for i, f in enumerate(fs)]
+    df = spark.createDataFrame(rows, "id bigint, host string, timestamp timestamp_ntz, anomaly_score double, is_anomaly int")
+    got = [(r.host, r.run_start_id, r.readings, r.peak_score) for r in R.flag_runs(df, rows_per_bucket).collect()]
+    assert got == [("a", 0, 2, 1.0), ("a", 30, 3, 5.0), ("a", 80, 1, 8.0), ("b", 15, 2, 2.0)]

@@ -18,7 +18,7 @@ ORDERED = {"metrics_scan", "model_input_scan", "results_scan", "flagged_rows", "
            "latest_metrics", "latest_scored", "top_anomalies", "metric_series", "anomaly_timeline",
            "score_timeline", "network_excerpt", "driver_ranking", "driver_frequency", "severity_counts",
            "severity_values", "score_histogram", "host_anomaly_rates", "run_history", "recent_by_clock",
-           "explore_anomalies", "strangest_readings", "stale_hosts", "counter_reset_reboots"}
+           "explore_anomalies", "strangest_readings", "stale_hosts", "counter_reset_reboots", "flag_runs"}
 # Jobs that write: compared on sf0.01 only, to keep the suite quick.
 WRITERS = {"ingest_raw_readings", "stream_ingest", "stream_host_status", "stream_score", "metrics_append",
            "daily_export", "results_overwrite", "filtered_export", "model_store"}
