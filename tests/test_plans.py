@@ -26,13 +26,14 @@ PLANNED = ["metrics_scan", "model_input_scan", "results_scan", "parse_timestamps
            "display_table", "run_history", "fleet_health_coverage", "host_collection_gaps",
            "strangest_readings", "delta_audit", "counter_resets", "host_anomaly_rates", "daily_host_summary",
            "overview_page", "anomalies_page", "diagnostics_page", "system_page", "stale_hosts",
-           "counter_reset_reboots", "host_baseline_drift"]
+           "counter_reset_reboots", "host_baseline_drift", "flag_runs"]
 
 # Only scoring with the forest runs Python on executors among these jobs.
 PYTHON_ALLOWED = {"forest_score", "anomaly_strength", "strangest_readings"}
 
 ORDERED_WINDOW_JOBS = ["collection_gaps", "host_collection_gaps", "counter_deltas", "delta_audit",
-                       "counter_resets", "fleet_health_coverage", "collection_coverage", "counter_reset_reboots"]
+                       "counter_resets", "fleet_health_coverage", "collection_coverage", "counter_reset_reboots",
+                       "flag_runs"]
 
 TOP_K_JOBS = ["latest_metrics", "latest_scored", "top_anomalies", "strangest_readings", "driver_frequency"]
 
