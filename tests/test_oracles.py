@@ -19,16 +19,12 @@ ORDERED = {"metrics_scan", "model_input_scan", "results_scan", "flagged_rows", "
            "score_timeline", "network_excerpt", "driver_ranking", "driver_frequency", "severity_counts",
            "severity_values", "score_histogram", "host_anomaly_rates", "run_history", "recent_by_clock",
            "explore_anomalies", "strangest_readings", "stale_hosts", "counter_reset_reboots", "flag_runs"}
-# Jobs that write: compared on sf0.01 only, to keep the suite quick.
-WRITERS = {"ingest_raw_readings", "stream_ingest", "stream_host_status", "stream_score", "metrics_append",
-           "daily_export", "results_overwrite", "filtered_export", "model_store"}
+
 
 
 @pytest.mark.parametrize("warehouse", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, name, warehouse):
-    if warehouse != "sf0.01" and name in WRITERS:
-        pytest.skip("writers are compared on sf0.01")
     wh = os.path.join(os.environ["TEST_DATA_DIR"], warehouse)
     got = getattr(jobs, name)(spark, wh).toPandas()
     want = duck(wh).execute((SQL_DIR / f"{name}.sql").read_text()).df()
