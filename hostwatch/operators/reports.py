@@ -393,3 +393,25 @@ def flag_runs(results: DataFrame, rows_per_bucket: int | None = None) -> DataFra
             .agg(F.max("timestamp").alias("run_end_time"), F.count(F.lit(1)).alias("readings"),
                  F.max("anomaly_score").alias("peak_score"))
             .orderBy("host", "run_start_time", "run_start_id"))
+
+
+def host_scores(results: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
+    """Per host: scored rows, flagged rows, the host's share of all flagged rows, and score
+    quantiles, to find hosts a fleet-wide model over- or under-flags.
+
+    Quantiles come from ``percentile_approx`` sketches (rank error at most rows / ``accuracy``),
+    which merge across partitions, so a host holding a third of the table never needs all of its
+    scores in one buffer.
+    """
+    flag = flag_column(results)
+    flagged = F.coalesce(F.col(flag) == 1, F.lit(False))
+    total = results.agg(F.count_if(flagged).alias("t")).select("t").scalar()
+    per_host = results.groupBy("host").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(flagged).alias("anomalies"),
+        F.percentile_approx("anomaly_score", list(quantiles), accuracy).alias("_q"))
+    names = [f"p{int(round(q * 100))}_score" for q in quantiles]
+    return (per_host.select("host", "row_count", "anomalies",
+                            F.try_divide(F.col("anomalies") * 100.0, total).alias("share_of_anomalies"),
+                            *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+            .orderBy(F.col("share_of_anomalies").desc_nulls_last(), "host"))

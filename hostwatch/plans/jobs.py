@@ -590,3 +590,8 @@ def host_baseline_drift(spark: SparkSession, wh: str) -> DataFrame:
 def flag_runs(spark: SparkSession, wh: str) -> DataFrame:
     """Per host, runs of consecutive flagged readings."""
     return R.flag_runs(_results(spark, wh))
+
+
+def host_scores(spark: SparkSession, wh: str) -> DataFrame:
+    """Per host: scored and flagged rows, share of the fleet's flags, and score quantiles."""
+    return R.host_scores(_results(spark, wh))

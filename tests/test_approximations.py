@@ -54,3 +54,24 @@ def test_approx_severity_within_bounds(spark, warehouse):
 def test_exact_quantile_matches_sorted_list(spark, values, q):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     assert exact_quantiles(df, "x", [q], bins=3, final_rows=2) == [interpolated_quantile(sorted(values), q)]
+
+
+def test_host_scores_counts_exact_and_quantiles_within_sketch_error(spark):
+    wh = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    got = {r.host: r for r in jobs.host_scores(spark, wh).collect()}
+    con = duck(wh)
+    total = con.execute("SELECT count(*) FILTER (WHERE is_anomaly = 1) FROM anomaly_results").fetchone()[0]
+    rows = con.execute("SELECT host, count(*), count(*) FILTER (WHERE is_anomaly = 1), "
+                       "list(anomaly_score) FILTER (WHERE anomaly_score IS NOT NULL) "
+                       "FROM anomaly_results GROUP BY host").fetchall()
+    assert set(got) == {r[0] for r in rows}
+    for host, n, flagged, scores in rows:
+        g = got[host]
+        assert (g.row_count, g.anomalies) == (n, flagged)
+        assert g.share_of_anomalies == pytest.approx(100.0 * flagged / total)
+        scores = sorted(scores)
+        slack = len(scores) / 10_000 + 1
+        for q, v in ((0.5, g.p50_score), (0.9, g.p90_score), (0.99, g.p99_score)):
+            below = sum(s < v for s in scores)
+            at_most = sum(s <= v for s in scores)
+            assert below <= q * len(scores) + slack and at_most >= q * len(scores) - slack
