@@ -187,3 +187,9 @@ def test_training_job_publishes_after_writes(spark, sf0001, tmp_dir):
     empty = metrics.limit(0)
     with pytest.raises(ValueError):
         TR.training_job(spark, empty, tmp_dir)
+
+
+def test_results_scan_of_absent_table_is_typed_and_empty(spark, tmp_dir):
+    df = TB.results_scan(spark, tmp_dir)
+    assert df.count() == 0
+    assert df.schema == S.RESULTS_TYPED
