@@ -63,8 +63,10 @@ def diagnostics_page(results: DataFrame, params: DataFrame) -> dict[str, DataFra
     }
 
 
-def system_page(metrics: DataFrame) -> dict[str, DataFrame]:
+def system_page(metrics: DataFrame, limit_minutes: float = 10.0) -> dict[str, DataFrame]:
     recent = SR.recent_window(metrics, 7)
+    # One gap computation feeds both the gap list and the coverage figures.
+    gaps = SR.with_gaps(metrics.select("id", "timestamp"))
     return {
         "summary": SR.metrics_summary(metrics),
         "recent_cpu": SR.metric_series(recent, "cpu_percent"),
@@ -72,8 +74,10 @@ def system_page(metrics: DataFrame) -> dict[str, DataFrame]:
         "latest_readings": SR.latest_rows(metrics, 10),
         "health": SR.system_health(metrics),
         "current_reading": SR.current_reading(metrics),
-        "gaps": SR.collection_gaps(metrics),
-        "coverage": SR.collection_coverage(metrics),
+        "gaps": gaps.where(F.col("gap_minutes") > limit_minutes).select("id", "timestamp", "gap_minutes"),
+        "coverage": gaps.agg(F.min("timestamp").alias("first_timestamp"),
+                             F.max("timestamp").alias("last_timestamp"),
+                             F.count_if(F.col("gap_minutes") > limit_minutes).cast("long").alias("gap_count")),
     }
 
 
