@@ -63,6 +63,8 @@ def _parser() -> argparse.ArgumentParser:
             a.add_argument("--table", required=True)
             a.add_argument("--batched", action="store_true",
                            help="run the batch ingest per micro-batch (spreads very busy hosts)")
+            a.add_argument("--seed-table", default=None,
+                           help="existing metrics table whose hosts' counters the stream continues")
         elif name == "stream-status":
             a.add_argument("--table", required=True)
         else:
@@ -95,9 +97,13 @@ def main(argv=None) -> int:
     elif args.command.startswith("stream-"):
         once = args.once
         if args.command == "stream-ingest":
-            start = stream_ingest.start_batched_ingest if args.batched else stream_ingest.start_ingest
-            q = start(spark, args.source, args.table, args.checkpoint, args.pattern,
-                      args.files_per_trigger, available_now=once)
+            if args.batched:
+                q = stream_ingest.start_batched_ingest(spark, args.source, args.table, args.checkpoint,
+                                                       args.pattern, args.files_per_trigger, available_now=once)
+            else:
+                q = stream_ingest.start_ingest(spark, args.source, args.table, args.checkpoint, args.pattern,
+                                               args.files_per_trigger, available_now=once,
+                                               seed_table=args.seed_table)
         elif args.command == "stream-status":
             q = stream_status.start_status(spark, args.source, args.table, args.checkpoint, args.pattern,
                                            args.files_per_trigger, available_now=once)

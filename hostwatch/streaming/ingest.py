@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hostwatch import schema as S
-from hostwatch.plans.ingest import ingest_raw_readings
+from hostwatch.plans.ingest import ingest_raw_readings, last_stored_totals, read_host_state
 
 STATE_SCHEMA = T.StructType([
     T.StructField("last_id", T.LongType()),
@@ -45,6 +45,15 @@ def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     pdf = pd.concat(list(batches), ignore_index=True)
     has_prev = state.exists
     last_id, sent_prev, recv_prev = state.get if has_prev else (None, None, None)
+    if not has_prev and "seed_id" in pdf.columns:
+        # No state yet: continue from the host's last row already stored, when one was attached.
+        seeded = pdf.dropna(subset=["seed_id"])
+        if not seeded.empty:
+            first = seeded.iloc[0]
+            has_prev = True
+            last_id = int(first["seed_id"])
+            sent_prev = None if pd.isna(first["seed_sent"]) else float(first["seed_sent"])
+            recv_prev = None if pd.isna(first["seed_recv"]) else float(first["seed_recv"])
     pdf = pdf.drop_duplicates(subset=["id"]).sort_values("id", kind="stable")
     if has_prev:
         pdf = pdf[pdf["id"] > last_id]
@@ -96,11 +105,29 @@ def read_parquet_stream(spark: SparkSession, schema, folder: str, pattern: str |
     return reader.parquet(folder)
 
 
+def seed_from_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Each host's last stored (id, totals) in an existing metrics table, named as seed columns."""
+    state, _ = read_host_state(spark, table_path)
+    if state is None:
+        state = last_stored_totals(spark, table_path, 2 ** 63 - 1)
+    return state.select("host", F.col("id").alias("seed_id"),
+                        F.col("net_sent_total_mb").alias("seed_sent"),
+                        F.col("net_recv_total_mb").alias("seed_recv"))
+
+
 def start_ingest(spark: SparkSession, folder: str, table_path: str, checkpoint: str,
                  pattern: str | None = None, files_per_trigger: int | None = None,
-                 available_now: bool = True):
-    """Start the ingest stream from raw-reading files in ``folder`` into the metrics table."""
-    rows = ingest_stream(read_parquet_stream(spark, S.RAW_READINGS, folder, pattern, files_per_trigger))
+                 available_now: bool = True, seed_table: str | None = None):
+    """Start the ingest stream from raw-reading files in ``folder`` into the metrics table.
+
+    ``seed_table`` names an existing metrics table (for example one filled by batch ingest) whose
+    hosts' counters the stream continues: a host without stream state starts from its last row
+    there. The stream writes its own table, since its file sink keeps its own commit log.
+    """
+    raw = read_parquet_stream(spark, S.RAW_READINGS, folder, pattern, files_per_trigger)
+    if seed_table is not None:
+        raw = raw.join(seed_from_table(spark, seed_table), "host", "left")
+    rows = ingest_stream(raw)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).partitionBy("day"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -193,3 +193,21 @@ def test_results_scan_of_absent_table_is_typed_and_empty(spark, tmp_dir):
     df = TB.results_scan(spark, tmp_dir)
     assert df.count() == 0
     assert df.schema == S.RESULTS_TYPED
+
+
+def test_stream_continues_counters_of_a_batch_table(spark, sf0001, tmp_dir):
+    raw = TB.read_table(spark, sf0001, "raw_readings")
+    parts = split_by_id(raw, os.path.join(tmp_dir, "parts"), 3)
+    batch_table = os.path.join(tmp_dir, "batch_metrics")
+    IN.ingest_raw_readings(spark, spark.read.schema(S.RAW_READINGS).parquet(parts[0]), batch_table)
+    source = os.path.join(tmp_dir, "incoming")
+    os.makedirs(source)
+    for i, part in enumerate(parts[1:]):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(source, f"{i}-{name}"))
+    stream_table = os.path.join(tmp_dir, "stream_metrics")
+    SI.start_ingest(spark, source, stream_table, os.path.join(tmp_dir, "ckpt"), files_per_trigger=1,
+                    seed_table=batch_table).awaitTermination()
+    both = ST.read_metrics_table(spark, batch_table).unionByName(ST.read_metrics_table(spark, stream_table))
+    assert_same_rows(_sorted(both), _sorted(IN.derive_metrics(raw)), ordered=True)
