@@ -24,7 +24,6 @@ _BUCKET = "_order_bucket"
 _LAST = "_bucket_last"
 _CARRY = "_bucket_carry"
 _HAS_PREV = "_has_prev_in_bucket"
-_IS_LAST = "_is_last_in_bucket"
 
 
 def range_bucket(df: DataFrame, value: Column, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
@@ -38,30 +37,39 @@ def range_bucket(df: DataFrame, value: Column, rows_per_bucket: int = DEFAULT_RO
     return F.least(F.floor((value - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("long")
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket: Column,
                   carry: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Add ``<prefix><c>`` for every column in ``carry``: its value on the previous row of the same
     ``keys`` in ``order``, or null on a key's first row. Also adds ``<prefix>exists``.
 
-    ``order`` holds plain ascending columns forming a total order (end it with a unique column),
-    and ``bucket`` must be non-decreasing along it within a key.
+    ``order`` holds plain ascending columns (or their names) forming a total order (end it with a
+    unique column), and ``bucket`` must be non-decreasing along it within a key.
     """
     keys = list(keys)
     carry = list(carry)
-    order = list(order)
+    leading = order[0] if isinstance(order[0], str) else None
+    order = [F.col(o) if isinstance(o, str) else o for o in order]
     d = df.withColumn(_BUCKET, bucket)
     w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     d = d.withColumns({
         _HAS_PREV: F.lag(F.lit(True)).over(w),
-        _IS_LAST: F.lead(F.lit(True)).over(w).isNull(),
         **{f"{prefix}{c}": F.lag(F.col(c)).over(w) for c in carry},
     })
-    # The last row of each (key, bucket) comes from the same window pass (its lead is null); the
-    # previous non-empty bucket's last row is then found in this table of one row per bucket.
+    # The last row of each (key, bucket), by an aggregate over the input: Spark pre-aggregates it
+    # before its shuffle, so only about one row per (key, bucket) and input partition moves. With a
+    # single order column each value is a plain max_by, and a carried leading order column is a
+    # plain max; both hash-aggregate.
     renamed = {k: f"_bk{i}" for i, k in enumerate(keys)}
-    last = d.where(F.col(_IS_LAST)).select(*[F.col(k).alias(renamed[k]) for k in keys],
-                                           F.col(_BUCKET).alias("_bb"),
-                                           F.struct(*[F.col(c) for c in carry]).alias(_LAST))
+    if len(order) == 1:
+        last_values = F.struct(*[F.max_by(F.col(c), order[0]).alias(c) for c in carry])
+    elif leading is not None and all(c == leading for c in carry):
+        last_values = F.struct(*[F.max(F.col(c)).alias(c) for c in carry])
+    else:
+        last_values = F.max_by(F.struct(*[F.col(c) for c in carry]),
+                               F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)]))
+    last = (df.withColumn(_BUCKET, bucket)
+            .groupBy(*[F.col(k).alias(renamed[k]) for k in keys], F.col(_BUCKET).alias("_bb"))
+            .agg(last_values.alias(_LAST)))
     wb = Window.partitionBy(*renamed.values()).orderBy("_bb")
     boundary = last.select(*renamed.values(), "_bb", F.lag(_LAST).over(wb).alias(_CARRY))
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys] + [F.col(_BUCKET).eqNullSafe(F.col("_bb"))]
@@ -72,4 +80,4 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
            for c in carry},
         f"{prefix}exists": has_prev | F.col(_CARRY).isNotNull(),
     })
-    return out.drop(_BUCKET, _HAS_PREV, _IS_LAST, _CARRY)
+    return out.drop(_BUCKET, _HAS_PREV, _CARRY)

@@ -93,7 +93,7 @@ def with_gaps(metrics: DataFrame, keys: Sequence[str] = (),
     key in (timestamp, id) order (null on the first)."""
     valid = metrics.where(F.col("timestamp").isNotNull())
     bucket = range_bucket(valid, epoch_micros("timestamp"), rows_per_bucket)
-    prev = with_previous(valid, keys, [F.col("timestamp"), F.col("id")], bucket, ["timestamp"],
+    prev = with_previous(valid, keys, ["timestamp", "id"], bucket, ["timestamp"],
                          prefix="_prev_")
     return prev.withColumn("gap_minutes", minutes_between(F.col("_prev_timestamp"), F.col("timestamp"))) \
         .drop("_prev_timestamp", "_prev_exists")
