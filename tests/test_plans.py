@@ -74,3 +74,17 @@ def test_row_order_windows_are_bucketed(spark, wh, name):
 def test_top_k_is_bounded(spark, wh, name):
     plan = plan_of(getattr(jobs, name)(spark, wh))
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("name", ["collection_gaps", "daily_host_summary", "recent_by_clock", "densest_window",
+                                  "display_table", "host_baseline_drift", "date_range"])
+def test_results_do_not_depend_on_session_time_zone(spark, wh, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        got = []
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got.append(sorted(map(repr, getattr(jobs, name)(spark, wh).collect())))
+        assert got[0] == got[1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
