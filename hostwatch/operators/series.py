@@ -71,10 +71,11 @@ def delta_audit(metrics: DataFrame, tolerance: float = 1e-9,
 def counter_resets(metrics: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per host, how often each counter falls below the host's previous non-null total."""
     hosts = metrics.select("host").distinct()
+    # Both counters share the id order, so one bucket function (sized on all rows) serves both.
+    bucket = range_bucket(metrics, F.col("id"), rows_per_bucket)
     parts = []
     for total, name in (("net_sent_total_mb", "sent_resets"), ("net_recv_total_mb", "recv_resets")):
         vals = metrics.select("id", "host", total).where(F.col(total).isNotNull())
-        bucket = range_bucket(vals, F.col("id"), rows_per_bucket)
         prev = with_previous(vals, ("host",), [F.col("id")], bucket, [total], prefix="_prev_")
         parts.append(prev.groupBy("host").agg(
             F.count_if(F.col(total) < F.col(f"_prev_{total}")).alias(name)))
