@@ -21,6 +21,7 @@ from hostwatch.functions.timestamps import (MICROS_PER_DAY, as_ntz, days_before,
                                             parse_result_timestamp)
 from hostwatch.operators.explain import sample_z, scalars, with_table_stats
 from hostwatch.operators.ordered import DEFAULT_ROWS_PER_BUCKET, range_bucket, with_previous
+from hostwatch.operators.series import week_start
 
 RENAMES = {"is_anomaly": "anomaly_flag", "anomaly_strength": "severity", "top_driver": "dominant_driver"}
 
@@ -415,3 +416,17 @@ def host_scores(results: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int =
                             F.try_divide(F.col("anomalies") * 100.0, total).alias("share_of_anomalies"),
                             *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
             .orderBy(F.col("share_of_anomalies").desc_nulls_last(), "host"))
+
+
+def host_weekly_flags(results: DataFrame) -> DataFrame:
+    """Per host and week (Monday start): scored rows, flagged rows and the change in flagged rows
+    from the host's previous week with scored rows, to see whether a host's anomalies are growing."""
+    flag = flag_column(results)
+    weekly = (results.where(F.col("timestamp").isNotNull())
+              .groupBy("host", week_start(F.col("timestamp")).alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("row_count"),
+                   F.count_if(F.coalesce(F.col(flag) == 1, F.lit(False))).alias("anomalies")))
+    # One row per host and week: a small table, so a per-host window over it is cheap.
+    w = Window.partitionBy("host").orderBy("week_start")
+    return weekly.select("host", "week_start", "row_count", "anomalies",
+                         (F.col("anomalies") - F.lag("anomalies").over(w)).alias("anomaly_change"))

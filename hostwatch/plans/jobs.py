@@ -595,3 +595,8 @@ def flag_runs(spark: SparkSession, wh: str) -> DataFrame:
 def host_scores(spark: SparkSession, wh: str) -> DataFrame:
     """Per host: scored and flagged rows, share of the fleet's flags, and score quantiles."""
     return R.host_scores(_results(spark, wh))
+
+
+def host_weekly_flags(spark: SparkSession, wh: str) -> DataFrame:
+    """Per host and week: scored and flagged rows, and the change from the previous week."""
+    return R.host_weekly_flags(_results(spark, wh))

@@ -26,7 +26,7 @@ PLANNED = ["metrics_scan", "model_input_scan", "results_scan", "parse_timestamps
            "display_table", "run_history", "fleet_health_coverage", "host_collection_gaps",
            "strangest_readings", "delta_audit", "counter_resets", "host_anomaly_rates", "daily_host_summary",
            "overview_page", "anomalies_page", "diagnostics_page", "system_page", "stale_hosts",
-           "counter_reset_reboots", "host_baseline_drift", "flag_runs", "host_scores"]
+           "counter_reset_reboots", "host_baseline_drift", "flag_runs", "host_scores", "host_weekly_flags"]
 
 # Only scoring with the forest runs Python on executors among these jobs.
 PYTHON_ALLOWED = {"forest_score", "anomaly_strength", "strangest_readings"}
