@@ -22,8 +22,8 @@ from hostwatch.llm.words import Characters, text_slices
 LENGTHS, HASH_BITS = (3, 4, 5), 20
 #: Expected size of the training sample, and most features.
 TRAINING_ROWS, FEATURES = 20_000, 4_096
-#: Least absolute log-count ratio, and training texts, of a feature.
-LEAST_RATIO, LEAST_TEXTS = 1.0, 5
+#: Least absolute log-count ratio of a feature, and how many of its standard errors it must lie from zero.
+LEAST_RATIO, LEAST_ERRORS = 1.0, 3.5
 
 
 @dataclass
@@ -92,8 +92,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     ratio = F.log(rate("toxic", True) / rate("other", False))
     counts = texts.mapInArrow(_count, "gram long, toxic long, other long").groupBy("gram").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    telling = (counts.where(F.col("toxic") + F.col("other") >= LEAST_TEXTS).withColumn("ratio", ratio)
-               .where(F.abs("ratio") >= LEAST_RATIO)
+    error = F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("other") + 1))
+    telling = (counts.withColumn("ratio", ratio).where(F.abs("ratio") >= F.greatest(F.lit(LEAST_RATIO), LEAST_ERRORS * error))
                .orderBy(F.desc(F.col("ratio") * (rate("toxic", True) - rate("other", False))), "gram").limit(FEATURES)
                .select("gram", "ratio").toPandas())
     slot = np.full(1 << HASH_BITS, -1, np.int16)
