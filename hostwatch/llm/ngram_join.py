@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostwatch.llm.components import connected_components
-from hostwatch.llm.spread import look_up, stage
+from hostwatch.llm.spread import look_up, only_near_matches, stage
 from hostwatch.llm.words import NON_SPACE, Words, mix, text_slices
 
 #: Coordinates of a point, and points under a node of an R-tree.
@@ -162,8 +162,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # One member of each set of equal texts stands for them. A key links its members to the smallest of them.
     keys = (sets.join(named.where("id = first").select("id").distinct(), "id", "left_semi")
             .select("id", F.explode("keys").alias("key")))
-    met = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key", "low")
-    families = connected_components(keys.join(met, "key").where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct())
+    met = stage(keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key", "low"), "met-keys")
+    families = connected_components(only_near_matches(keys, met, "key").join(met, "key").where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct())
     links = _family_links(rows, families, named, percent, n)
     linked = connected_components(links).withColumnRenamed("id", "first")
 
@@ -181,7 +181,7 @@ def _family_links(rows: DataFrame, families: DataFrame, named: DataFrame, percen
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("x"), F.greatest("block", other).alias("y"), (F.col("block") > other).cast("int").alias("side")))
     members = members.select("id", "component", F.explode(pairs).alias("task")).select("id", "component", "task.*")
-    tasks = rows.join(members, "id").groupBy("component", "x", "y")
+    tasks = only_near_matches(rows, members, "id").join(members, "id").groupBy("component", "x", "y")
 
     def link(table: pa.Table) -> pa.Table:
         texts, sets = table.column("text").combine_chunks(), []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hostwatch.session import scratch_path
 
@@ -22,3 +23,22 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: list[str], part: str) ->
     """
     heads = rows.select(*keys, part).distinct().join(per_key, keys)
     return rows.join(heads, [*keys, part], "left")
+
+
+#: Bits of the filter that only_near_matches broadcasts: 16 MB, whatever the number of keys.
+FILTER_BITS = 1 << 27
+
+
+def only_near_matches(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows whose key is surely or perhaps in keys, so that a join with them moves fewer rows.
+
+    The keys' hashes are marked in a bitmap of fixed size, which is broadcast. No matching row is lost; of the others about
+    as many stay as the share of marked bits, which grows with the number of keys.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
+    marks = keys.select(F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place).alias("bit")).groupBy(
+        "_bucket").agg(F.bitmap_construct_agg("bit").alias("_bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "_bucket")
+    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).drop("_bucket", "_bits")
