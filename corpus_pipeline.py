@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, folder of tables) and returns a DataFrame. ``run`` writes the result of each as Parquet and
 reads it again for the next one, so a stage works on all that the one before it kept and survives lost executors. All stages but
-the last return the columns of documents. Rows without an id are kept like others; rows that repeat an id and text are
-copies, of which exact deduplication keeps one.
+the last return the columns of documents. The first stage drops rows without an id, as nothing could refer to them; of
+rows that repeat an id, exact deduplication keeps one.
 """
 
 from __future__ import annotations
@@ -17,28 +17,31 @@ from hostwatch.llm import byte_pairs, decontamination, exact_dedup, language, ng
 from hostwatch.llm.spread import stage
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with the given ids, one row for each id."""
-    ids = ids.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents but for those with the given ids. Few ids are broadcast, so texts stay where they are."""
+    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text and those whose text is in none of the corpus's languages."""
+    """Drop documents without letters or id and those whose text is in none of the corpus's languages."""
     model = language.fit(docs)
-    found = language.identify(docs, model, F.col("text"), F.col("lang"), F.col("source"))
-    return found.where((F.col("language") != language.UNDETERMINED) & F.col("text").rlike(r"\p{L}")).select(*docs.columns)
+    found = language.identify(docs, model, ["doc_id"], F.col("text"), F.col("lang"), F.col("source"))
+    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.col("doc_id").isNotNull()
+    return _without(docs.where(readable), found.where(F.col("language") == language.UNDETERMINED))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of the documents that are equal but for white space."""
-    return _keep(docs, exact_dedup.exact_duplicates(docs).where("kept").select("doc_id"))
+    found = stage(exact_dedup.exact_duplicates(docs), "exact-duplicates")
+    repeated = found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return _without(_without(docs, found.where("not kept")), repeated).unionAll(_without(once, found.where("not kept")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
     found = ngram_join.similar_texts(docs, n=5, percent=80)
-    return _keep(docs, found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
+    return _without(docs, found.where("doc_id <> component_id"))
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -98,8 +98,7 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     html = F.col("html")
     pages = pages.select("page_id", language.visible_text(html).alias("text"), language.markup_language(html).alias("declared"),
                          url_filter.url_parts(F.col("url"))[0].alias("host"))
-    return language.identify(pages, model, F.col("text"), F.col("declared"), F.col("host")).select(
-        "page_id", "host", "declared", "language", "probability")
+    return language.identify(pages, model, ["page_id", "host", "declared"], F.col("text"), F.col("declared"), F.col("host"))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hostwatch.llm.spread import look_up, stage
+from hostwatch.llm.spread import let, look_up, stage
 from hostwatch.llm.words import Characters, text_slices
 
 #: Length of the n-grams, and log2 of the number of their hashes.
@@ -92,21 +92,19 @@ def text_evidence(rows: DataFrame, model: LanguageModel, text_col: str = "text")
 
 def _posterior(log_weights: Column) -> Column:
     """Weights that add up to 1 from their logarithms."""
-    top = F.array_max(log_weights)
-    weights = F.transform(log_weights, lambda x: F.exp(x - top))
-    return F.transform(weights, lambda x: x / F.aggregate(weights, F.lit(0.0), lambda a, b: a + b))
+    weights = let(log_weights, lambda x: let(F.array_max(x), lambda top: F.transform(x, lambda w: F.exp(w - top))))
+    return let(weights, lambda x: let(F.aggregate(x, F.lit(0.0), lambda a, b: a + b), lambda total: F.transform(x, lambda w: w / total)))
 
 
-def identify(rows: DataFrame, model: LanguageModel, text: Column, declared: Column, host: Column) -> DataFrame:
-    """Add language and its probability to rows.
+def identify(rows: DataFrame, model: LanguageModel, columns: list[str], text: Column, declared: Column,
+             host: Column) -> DataFrame:
+    """The given columns of each row with language and its probability.
 
     declared is a language code or null; only codes of the model count. host is an address such as ``www.example.de``; null
     or empty hosts share one prior. A row's own text is left out of the priors that it gets. Null and empty texts are judged
-    by markup and host alone and come out as UNDETERMINED if those say nothing. Every row is returned, repeated ones too;
-    columns named language or probability are replaced.
+    by markup and host alone. Every row is returned, repeated ones too.
     """
     n = len(model.languages)
-    columns = [c for c in rows.columns if c.lower() not in ("language", "probability")]
     labels = F.split(F.lower(F.coalesce(host, F.lit(""))), r"\.")
     found = rows.select(F.struct(*columns).alias("kept"), text.alias("text"), F.lower(declared).alias("declared"), F.struct(
         F.element_at(labels, -1).alias("suffix"), F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), ".").alias("domain"),
@@ -119,25 +117,25 @@ def identify(rows: DataFrame, model: LanguageModel, text: Column, declared: Colu
     total = lambda name: F.array(*[F.sum(F.col("host_n")[i]) for i in range(n)]).alias(name)
     for name in ("suffix", "domain"):
         levels = levels.join(levels.groupBy(name).agg(total(name + "_n")), name)
-    everything = found.agg(F.array(*sums)).first()[0] or []
-    everything = F.array(*[F.lit(float(x or 0)) for x in everything])
+    everything = found.agg(F.array(*sums)).first()[0] or [0.0] * n
     placed = look_up(found, levels, ["suffix", "domain", "host"], "part")
 
-    add = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, b: a + b)
+    # From all pages to the host itself, each level's counts (without the row's own text) lean on the prior above.
     prior = F.array(*[F.lit(1.0 / n)] * n)
-    for counts in (everything, F.col("suffix_n"), F.col("domain_n"), F.col("host_n")):
+    for counts in (F.array(*map(F.lit, everything)), F.col("suffix_n"), F.col("domain_n"), F.col("host_n")):
         others = F.zip_with(counts, "own", lambda a, b: F.greatest(a - b, F.lit(0.0)))
-        placed = placed.withColumn("prior", prior).withColumn("others", others).withColumn("others_n", add(F.col("others")))
-        prior = F.zip_with("others", "prior", lambda a, p: (a + PRIOR_PAGES * p) / (F.col("others_n") + PRIOR_PAGES))
+        prior = let(F.struct(others.alias("others"), prior.alias("above")), lambda x: let(
+            F.aggregate(x["others"], F.lit(0.0), lambda a, b: a + b), lambda total: F.zip_with(
+                x["others"], x["above"], lambda a, p: (a + PRIOR_PAGES * p) / (total + PRIOR_PAGES))))
     known = F.array(*map(F.lit, model.languages[:-1])).cast("array<string>")
     markup = F.transform(F.array(*map(F.lit, model.languages)), lambda x: F.when(
         ~F.coalesce(F.array_contains(known, F.col("declared")), F.lit(False)), 0.0).when(
         x == F.col("declared"), float(np.log(MARKUP_TRUST))).otherwise(float(np.log((1 - MARKUP_TRUST) / max(n - 1, 1)))))
-    placed = placed.withColumn("prior", prior).withColumn("weights", F.zip_with(
-        F.zip_with("evidence", markup, lambda a, b: a + b), "prior", lambda a, p: a + F.log(p)))
-    placed = placed.withColumn("chance", _posterior(F.col("weights"))).withColumn("probability", F.array_max("chance"))
-    best = F.array(*map(F.lit, model.languages))[(F.array_position("chance", F.col("probability")) - 1).cast("int")]
-    return placed.select("kept.*", best.alias("language"), "probability")
+    weights = F.zip_with(F.zip_with("evidence", markup, lambda a, b: a + b), prior, lambda a, p: a + F.log(p))
+    names = F.array(*map(F.lit, model.languages))
+    best = let(_posterior(weights), lambda x: let(F.array_max(x), lambda top: F.struct(
+        names[(F.array_position(x, top) - 1).cast("int")].alias("language"), top.alias("probability"))))
+    return placed.select("kept", best.alias("best")).select("kept.*", "best.*")
 
 
 def visible_text(html: Column) -> Column:

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostwatch.llm.components import connected_components
-from hostwatch.llm.spread import look_up, only_near_matches, stage
+from hostwatch.llm.spread import look_up, only_near_matches, remove_stage, stage
 from hostwatch.llm.words import NON_SPACE, Words, mix, text_slices
+from hostwatch.session import scratch_path
 
 #: Coordinates of a point, and points under a node of an R-tree.
 DIMENSIONS, FAN_OUT = 32, 16
@@ -152,7 +153,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = rows.mapInArrow(lambda batches: _describe(batches, n, percent),
                                 "id long, n_shingles long, set_a long, set_b long, keys array<long>")
-    described = stage(described.withColumn("part", F.spark_partition_id()), "shingle-sets")
+    path = scratch_path(docs.sparkSession, "shingle-sets")
+    described = stage(described.withColumn("part", F.spark_partition_id()), "shingle-sets", path)
 
     same = ["set_a", "set_b", "n_shingles"]
     sets = described.where("n_shingles > 0 and id is not null")
@@ -160,10 +162,12 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     named = stage(look_up(described.drop("keys"), first, same, "part"), "named-sets")
 
     # One member of each set of equal texts stands for them. A key links its members to the smallest of them.
-    keys = (sets.join(named.where("id = first").select("id").distinct(), "id", "left_semi")
+    keys = (sets.join(named.where("id <> first").select("id"), "id", "left_anti")
             .select("id", F.explode("keys").alias("key")))
     met = stage(keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key", "low"), "met-keys")
     families = connected_components(only_near_matches(keys, met, "key").join(met, "key").where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct())
+    first = stage(first, "first-of-equal-sets")
+    remove_stage(docs.sparkSession, path)
     links = _family_links(rows, families, named, percent, n)
     linked = connected_components(links).withColumnRenamed("id", "first")
 

@@ -13,17 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostwatch.llm.spread import stage
+from hostwatch.llm.spread import let, stage
 
 #: Most blocks, and most slices, of a shuffle: the broadcast matrix stays below 8 MB at any number of rows.
 MAX_BLOCKS = 1024
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """use(value), with value computed once inside an expression."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _hypergeometric(u: Column, rows: Column, room: Column, sent: Column) -> Column:
     """How many of ``sent`` rows fall into ``room`` of ``rows`` places, for uniform u in [0, 1).
 
@@ -48,13 +43,13 @@ def _hypergeometric(u: Column, rows: Column, room: Column, sent: Column) -> Colu
 
         total = F.aggregate(x["counts"], F.struct(F.lit(1.0).alias("w"), F.lit(0.0).alias("sum")), weigh,
                             lambda s: s["sum"])
-        return _let(total, lambda t: F.aggregate(
+        return let(total, lambda t: F.aggregate(
             x["counts"], F.struct(F.lit(1.0).alias("w"), (u * t).alias("left"), x["counts"][0].alias("at")), find,
             lambda s: s["at"]))
 
     low = F.greatest(F.lit(0).cast("long"), sent - (rows - room), mean - margin)
     high = F.least(sent, room, mean + margin)
-    return _let(F.struct(F.sequence(low, high).alias("counts")), draw)
+    return let(F.struct(F.sequence(low, high).alias("counts")), draw)
 
 
 def communication_matrix(block_rows: DataFrame, n_slices: int, first_slot: Callable[[Column], Column],
@@ -76,7 +71,7 @@ def communication_matrix(block_rows: DataFrame, n_slices: int, first_slot: Calla
             bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("low"), F.col("high"), s["i"]), 11)
             drawn = F.when((n == 0) | (s["room"] == 0), F.lit(0).cast("long")).when(
                 s["room"] == s["rows"], n).otherwise(_hypergeometric(bits / float(1 << 53), s["rows"], s["room"], n))
-            return _let(drawn, lambda k: F.struct((s["i"] + 1).alias("i"), (s["rows"] - n).alias("rows"),
+            return let(drawn, lambda k: F.struct((s["i"] + 1).alias("i"), (s["rows"] - n).alias("rows"),
                                                   (s["room"] - k).alias("room"),
                                                   F.concat(s["sent"], F.array(k)).alias("sent")))
 
@@ -95,7 +90,7 @@ def communication_matrix(block_rows: DataFrame, n_slices: int, first_slot: Calla
 def _slice_of(rank: Column, ends: Column, n_slices: int) -> Column:
     """The first slice whose end lies above a rank, by bisection."""
     def halve(s: Column, _: Column) -> Column:
-        return _let(F.floor((s["a"] + s["b"]) / 2).cast("int"), lambda m: F.when(s["a"] >= s["b"], s).otherwise(
+        return let(F.floor((s["a"] + s["b"]) / 2).cast("int"), lambda m: F.when(s["a"] >= s["b"], s).otherwise(
             F.when(ends[m] > rank, F.struct(s["a"].alias("a"), m.alias("b")))
             .otherwise(F.struct((m + 1).alias("a"), s["b"].alias("b")))))
 

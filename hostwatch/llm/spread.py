@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostwatch.session import scratch_path
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write a DataFrame to the shared scratch folder and read it back: it is computed once and survives lost executors."""
-    path = scratch_path(df.sparkSession, name)
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once inside an expression."""
+    return F.transform(F.array(value), use)[0]
+
+
+def stage(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write a DataFrame to the shared scratch folder and read it back: it is computed once and survives lost executors.
+
+    path is a folder from ``scratch_path``, for a caller that removes it with ``remove_stage`` once nothing reads it.
+    """
+    path = path or scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_stage(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``stage`` wrote in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def look_up(rows: DataFrame, per_key: DataFrame, keys: list[str], part: str) -> DataFrame:
     """Left join of rows with a table that has one row per key, dealt by key and part.
 
