@@ -28,7 +28,7 @@ from hostwatch.session import scratch_path
 #: Coordinates of a point, and points under a node of an R-tree.
 DIMENSIONS, FAN_OUT = 32, 16
 #: Shingles of a block of a family; a longer text is a block of its own.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 4_000_000
 _ODD = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -59,8 +59,9 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys such that any two sets of the given similarity have at least one in common, and other sets hardly ever.
 
     Sets of a size class and the next one meet over G groups, where G exceeds the shingles in which two such sets can differ
-    by t + 1; so they agree in more than t groups. Groups of at most one shingle say little. A set leaves them out if it has
-    no more than t of them, for then another group is left in which the pair agrees.
+    by t + 1; so they agree in more than t groups. Small groups say little, and empty ones nothing. A set leaves out all
+    groups up to some size, the largest for which these are no more than t. Where a pair agrees, its groups have one size,
+    so together the two leave out no more than one of them does alone, and another group is left in which they agree.
     """
     starts, out = size_classes(percent), []
     own = int(np.searchsorted(starts, len(shingles), "right")) - 1
@@ -69,13 +70,13 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     for place in (own, own + 1):
         largest = int(starts[place + 1]) - 1
         differ = 2 * largest * (100 - percent) // (100 + percent)
-        spare = (differ + 15) // 16
+        spare = (differ + 7) // 8
         groups = differ + 1 + spare
         borders = (np.arange(1, groups, dtype=np.float64) * (2.0**64 / groups)).astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(shingles, borders), [len(shingles)]])
         keys = mix((sums[cuts[1:]] - sums[cuts[:-1]]) + np.arange(groups, dtype=np.uint64) * _ODD + mix(np.array([place], np.uint64)))
-        small = np.diff(cuts) <= 1
-        out.append(keys[~small] if small.sum() <= spare else keys)
+        sizes = np.diff(cuts)
+        out.append(keys[sizes >= np.partition(sizes, spare)[spare]])
     return np.concatenate(out)
 
 
