@@ -126,12 +126,6 @@ def exact_quantiles(df: DataFrame, column, probabilities, **kw) -> list[float |
     """Interpolated quantiles of the non-null values; ``None`` for each when there are none."""
     x = _as_col(column)
     values = df.select(x.alias("x")).where(F.col("x").isNotNull())
-    final_rows = kw.get("final_rows", DEFAULT_FINAL_ROWS)
-    # A bounded probe: if it returns at most final_rows values, those are all of them.
-    probe = values.limit(final_rows + 1).toPandas()
-    if len(probe) <= final_rows:
-        ordered = np.sort(probe["x"].to_numpy(dtype=float))
-        return [None if len(ordered) == 0 else float(interpolated_quantile(ordered, q)) for q in probabilities]
     stats = values.agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     n = stats["n"]
     if n == 0:
@@ -165,23 +159,18 @@ def exact_quantile(df: DataFrame, column, q: float, **kw) -> float | None:
     return exact_quantiles(df, column, [q], **kw)[0]
 
 
-def approx_quantiles(df: DataFrame, column, probabilities, rank_error: float = 0.001,
-                     exact_below: int = 20_000, **kw) -> list[float | None]:
+def approx_quantiles(df: DataFrame, column, probabilities, rank_error: float = 0.001) -> list[float | None]:
     """Quantiles within ``rank_error`` of the exact ones, each between the exact
     (q - rank_error) and (q + rank_error) quantiles.
 
-    Large inputs use Spark's ``percentile_approx`` with a sketch a hundred times finer than the
-    allowed error, which keeps the guarantee once the table has a few thousand rows; smaller inputs
-    are answered exactly.
+    The values at the two ranks next to each quantile come from ``percentile_approx``, with a sketch a hundred
+    times finer than the allowed error, and are interpolated like exact ones.
     """
-    x = _as_col(column)
-    accuracy = int(math.ceil(100.0 / rank_error))
-    row = (df.select(x.alias("x")).where(F.col("x").isNotNull())
-           .agg(F.count("x").alias("n"),
-                F.percentile_approx("x", list(probabilities), accuracy).alias("qs"))
-           .first())
-    if row["n"] == 0:
+    values = df.select(_as_col(column).alias("x")).where(F.col("x").isNotNull())
+    n = values.count()
+    if n == 0:
         return [None for _ in probabilities]
-    if row["n"] < exact_below:
-        return exact_quantiles(df, column, probabilities, **kw)
-    return list(row["qs"])
+    positions = [(n - 1) * q for q in probabilities]
+    ranks = [k for p in positions for k in (math.floor(p), math.ceil(p))]
+    found = values.agg(F.percentile_approx("x", [(k + 0.5) / n for k in ranks], math.ceil(100.0 / rank_error))).first()[0]
+    return [a + (p - math.floor(p)) * (b - a) for p, a, b in zip(positions, found[::2], found[1::2], strict=True)]

@@ -10,14 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostwatch import schema as S
-from hostwatch.functions.quantiles import (DEFAULT_FINAL_ROWS, approx_quantiles, exact_quantile,
-                                           interpolated_quantile)
+from hostwatch.functions.quantiles import DEFAULT_FINAL_ROWS, approx_quantiles, exact_quantile
+from hostwatch.session import scratch_path
 
 CLEANING_REQUIRED: tuple[str, ...] = ("timestamp", *S.FEATURES)
 
@@ -119,40 +117,21 @@ def outlier_cuts(df: DataFrame, quantile: float = S.OUTLIER_QUANTILE, approximat
                  rank_error: float = 0.001, final_rows: int = DEFAULT_FINAL_ROWS) -> tuple[float | None, float | None]:
     """The two trimming cuts: sent over all rows, then received over the rows the sent cut keeps.
 
-    Only the two delta columns are needed. When at most ``final_rows`` rows carry a sent value, they
-    are read back once and both cuts are taken from them; otherwise the pair of columns is persisted
-    so the distributed quantile rounds rescan two doubles per row, not the source table.
+    Only the two delta columns are needed. They are staged once in shared storage, so the quantile rounds
+    rescan two doubles per row, not the source table.
     """
-    sent, recv = F.col("net_sent_delta_mb"), F.col("net_recv_delta_mb")
-    pairs = df.select(sent.alias("s"), recv.alias("r")).where(F.col("s").isNotNull())
-    if not approximate:
-        # A bounded probe: if it returns at most final_rows pairs, those are all of them.
-        probe = pairs.limit(final_rows + 1).toPandas()
-        if len(probe) <= final_rows:
-            return _local_cuts(probe, quantile)
-    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    path = scratch_path(df.sparkSession, "delta_pairs")
+    (df.select(F.col("net_sent_delta_mb").alias("s"), F.col("net_recv_delta_mb").alias("r"))
+     .where(F.col("s").isNotNull()).write.parquet(path))
+    pairs = df.sparkSession.read.schema("s double, r double").parquet(path)
+
+    def cut(rows: DataFrame, column: str) -> float | None:
         if approximate:
-            cs = approx_quantiles(pairs, "s", [quantile], rank_error)[0]
-            cr = approx_quantiles(pairs.where(F.col("s") <= F.lit(cs)), "r", [quantile], rank_error)[0]
-        else:
-            cs = exact_quantile(pairs, "s", quantile)
-            cr = exact_quantile(pairs.where(F.col("s") <= F.lit(cs)), "r", quantile)
-    finally:
-        pairs.unpersist()
-    return cs, cr
-
-
-def _local_cuts(pairs, quantile: float) -> tuple[float | None, float | None]:
-    """Both cuts from a small, already read-back frame of (sent ``s``, received ``r``) pairs."""
-    s = pairs["s"].to_numpy(dtype=float)
-    r = pairs["r"].to_numpy(dtype=float)
-    cs = interpolated_quantile(np.sort(s), quantile)
-    if cs is None:
-        return None, None
-    kept = r[(s <= cs) & ~np.isnan(r)]
-    cr = interpolated_quantile(np.sort(kept), quantile)
-    return float(cs), None if cr is None else float(cr)
+            return approx_quantiles(rows, column, [quantile], rank_error)[0]
+        return exact_quantile(rows, column, quantile, final_rows=final_rows)
+
+    sent = cut(pairs, "s")
+    return sent, None if sent is None else cut(pairs.where(F.col("s") <= F.lit(sent)), "r")
 
 
 def trim_predicate(cs, cr) -> Column:

@@ -242,11 +242,6 @@ def with_raw_score(df: DataFrame, model: ForestModel, z_columns: Sequence[str],
         values = np.column_stack([c.to_numpy(dtype=float) for c in cols])
         return pd.Series(raw_scores(values, f, t, leaf, d, psi))
 
-    # Scoring is CPU-bound Python: when the input arrives in fewer partitions than there are cores
-    # (a small or unsplittable file), spread the rows first. Large inputs already have enough.
-    cores = spark.sparkContext.defaultParallelism
-    if not df.isStreaming and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
     # Marked non-deterministic so the optimizer never copies the call into a pushed-down filter,
     # which would score every row twice.
     return df.withColumn(output, score.asNondeterministic()(*[F.col(c) for c in z_columns]))

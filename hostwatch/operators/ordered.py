@@ -6,7 +6,7 @@ runs inside each (key, bucket) partition, and the first row of a bucket takes it
 from the last row of the key's previous non-empty bucket, found in a small table with one row per
 (key, bucket). A key that holds a third of the table is therefore spread over many tasks.
 
-Bucket widths come from one cheap aggregate (min, max and count of the order value), sized so a
+Bucket widths come from one cheap aggregate (count and span of the middle 98% of the order value), sized so a
 bucket holds about ``rows_per_bucket`` rows of the whole table.
 """
 
@@ -28,13 +28,17 @@ _HAS_PREV = "_has_prev_in_bucket"
 
 def range_bucket(df: DataFrame, value: Column, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
     """A bucket number that never decreases as ``value`` grows (nulls give null)."""
-    st = df.agg(F.count(value).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi")).first()
+    st = df.agg(F.count(value).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"),
+                F.percentile_approx(value, [0.01, 0.99], 1000).alias("middle")).first()
     n, lo, hi = st["n"], st["lo"], st["hi"]
     if not n or lo is None or hi == lo:
         return F.when(value.isNotNull(), F.lit(0))
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    width = (float(hi) - float(lo)) / buckets
-    return F.least(F.floor((value - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("long")
+    # The width follows where most values lie, so that a few far-out ones get buckets of their own
+    # instead of pushing all others into one.
+    first, last = (float(v) for v in st["middle"])
+    width = ((last - first) / 0.98 if last > first else float(hi) - float(lo)) / buckets
+    return F.floor((value - F.lit(lo)) / F.lit(width)).cast("long")
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket: Column,

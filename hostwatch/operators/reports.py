@@ -56,14 +56,6 @@ def recent_flagged(results: DataFrame, as_of, days: float = 7) -> DataFrame:
             .orderBy(F.col("timestamp").desc(), F.col("id").asc()))
 
 
-def _date_bounds(df: DataFrame, start, end) -> tuple[Column, Column]:
-    """Start and end dates; each defaults to the first or last date of non-null timestamps."""
-    span = scalars(df.agg(F.to_date(F.min("timestamp")).alias("s"), F.to_date(F.max("timestamp")).alias("e")))
-    lo = span["s"] if start is None else F.lit(_as_date(start)).cast("date")
-    hi = span["e"] if end is None else F.lit(_as_date(end)).cast("date")
-    return lo, hi
-
-
 def _as_date(v):
     if isinstance(v, _dt.datetime):
         return v.date()
@@ -73,11 +65,13 @@ def _as_date(v):
 
 
 def date_range(results: DataFrame, start=None, end=None) -> DataFrame:
-    """Normalized rows whose calendar date lies in [start, end]; defaults span the data."""
-    d = normalize_results(results)
-    lo, hi = _date_bounds(d, start, end)
-    day = F.to_date("timestamp")
-    return d.where(F.col("timestamp").isNotNull() & (day >= lo) & (day <= hi))
+    """Normalized rows with a time whose calendar date lies in [start, end]; a missing bound is open."""
+    d = normalize_results(results).where(F.col("timestamp").isNotNull())
+    if start is not None:
+        d = d.where(F.col("timestamp") >= F.lit(_as_date(start)).cast("timestamp_ntz"))
+    if end is not None:
+        d = d.where(F.col("timestamp") < F.lit(_as_date(end) + _dt.timedelta(days=1)).cast("timestamp_ntz"))
+    return d
 
 
 def explore_anomalies(results: DataFrame, start=None, end=None, anomalies_only: bool = True,
@@ -85,13 +79,14 @@ def explore_anomalies(results: DataFrame, start=None, end=None, anomalies_only:
     """The explorer's displayed rows: date range, flagged only by default, then a severity list.
 
     ``severities=None`` selects every non-null severity present after the first two filters, which
-    drops null severities; an empty list means no severity filter.
+    drops null severities unless there are no others; an empty list means no severity filter.
     """
     d = date_range(results, start, end)
     if anomalies_only:
         d = d.where(F.col("anomaly_flag") == 1)
     if severities is None:
-        d = d.where(F.col("severity").isNotNull())
+        graded = scalars(d.agg(F.count("severity").alias("n")))["n"]
+        d = d.where(F.col("severity").isNotNull() | (graded == 0))
     elif len(severities) > 0:
         d = d.where(F.col("severity").isin(list(severities)))
     return d.orderBy(F.col("timestamp").desc(), F.col("id").asc())
@@ -104,17 +99,19 @@ def explorer_kpis(results: DataFrame, start=None, end=None, anomalies_only: bool
     shown = F.lit(True)
     if anomalies_only:
         shown = shown & F.coalesce(F.col("anomaly_flag") == 1, F.lit(False))
-    if severities is None:
-        shown = shown & F.col("severity").isNotNull()
-    elif len(severities) > 0:
+    if severities:
         shown = shown & F.coalesce(F.col("severity").isin(list(severities)), F.lit(False))
     agg = d.agg(F.count(F.lit(1)).alias("total_rows"),
                 F.count_if(F.col("anomaly_flag") == 1).alias("anomaly_count"),
                 F.max("timestamp").alias("latest_timestamp"),
-                F.count_if(shown).alias("rows_displayed"))
+                F.count_if(shown & F.col("severity").isNotNull()).alias("_graded"),
+                F.count_if(shown).alias("_shown"))
+    displayed = F.col("_shown")
+    if severities is None:
+        displayed = F.when(F.col("_graded") > 0, F.col("_graded")).otherwise(displayed)
     return agg.select("total_rows", "anomaly_count",
                       F.try_divide(F.col("anomaly_count") * 100.0, F.col("total_rows")).alias("anomaly_rate"),
-                      "latest_timestamp", "rows_displayed")
+                      "latest_timestamp", displayed.alias("rows_displayed"))
 
 
 def severity_values(results: DataFrame) -> DataFrame:

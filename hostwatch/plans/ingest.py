@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hostwatch import schema as S
 from hostwatch.operators.ordered import DEFAULT_ROWS_PER_BUCKET
 from hostwatch.operators.series import COUNTERS, with_counter_deltas
+from hostwatch.session import scratch_path
 from hostwatch.sources import store
 from hostwatch.sources.tables import nan_to_null
 
@@ -46,19 +47,34 @@ def derive_metrics(raw: DataFrame, previous: DataFrame | None = None,
     return out.select(*S.METRICS_TABLE.fieldNames())
 
 
-def last_stored_totals(spark: SparkSession, table_path: str, before_id: int) -> DataFrame:
-    """Each host's last stored (id, totals) below ``before_id``."""
-    stored = store.read_metrics_table(spark, table_path).where(F.col("id") < before_id)
+def last_stored_totals(stored: DataFrame) -> DataFrame:
+    """Each host's last stored (id, totals)."""
     last = stored.groupBy("host").agg(F.max_by(F.struct("id", *COUNTERS), F.col("id")).alias("r"))
     return last.select("host", "r.*")
 
 
+def rows_before(stored: DataFrame, state: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored (host, id, totals) that new rows follow: each host's last one, and for hosts whose new
+    rows arrive below it also the stored rows from just before the first of them.
+
+    The table is read only if there are such hosts.
+    """
+    first = new.groupBy("host").agg(F.min("id").alias("first"))
+    late = state.join(first, "host").where(F.col("id") > F.col("first")).select("host", "first")
+    if late.isEmpty():
+        return state
+    passed = stored.select("host", "id", *COUNTERS).join(late, "host")
+    earlier = last_stored_totals(passed.where(F.col("id") < F.col("first")))
+    later = passed.where(F.col("id") > F.col("first")).drop("first")
+    return state.join(late, "host", "left_anti").unionByName(earlier).unionByName(later)
+
+
 HOST_STATE = "_host_state"   # hidden from readers of the metrics table by its leading underscore
 
 
 def read_host_state(spark: SparkSession, table_path: str) -> tuple[DataFrame | None, int | None]:
-    """The latest per-host (id, totals) state kept beside the metrics table and its version (the
-    highest id it covers), or (None, None) when there is none."""
+    """The latest per-host (id, totals) state kept beside the metrics table and its version, or
+    (None, None) when there is none. Versions only grow."""
     path = f"{table_path.rstrip('/')}/{HOST_STATE}"
     try:
         versions = spark.read.parquet(path)
@@ -75,7 +91,7 @@ def write_host_state(previous: DataFrame | None, batch: DataFrame, version: int,
 
     ``batch`` holds the new rows' id, host and totals (no deltas are needed, so no window runs
     again). One row per host keeps the state small however long the table grows; each version goes
-    to a new folder named by the highest id it covers, leaving earlier versions untouched.
+    to a new folder, leaving earlier versions untouched.
     """
     rows = batch.select("host", "id", *COUNTERS)
     if previous is not None:
@@ -90,19 +106,24 @@ def ingest_raw_readings(spark: SparkSession, raw: DataFrame, table_path: str,
     """Derive metrics rows from ``raw``, append them to the day-partitioned table at ``table_path``
     (created if absent; ids already stored are skipped) and return the appended rows.
 
-    Each host's first new row continues from the host's last stored totals, read from the small
+    Each new row continues from the host's stored row before it: usually the last one, read from the small
     per-host state written by the previous ingest (or, for a table without one, from the table).
     """
     store.create_metrics_table(spark, table_path)
     rng = raw.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
     if rng["lo"] is None:
         return spark.createDataFrame([], S.METRICS_TABLE)
-    previous, known = read_host_state(spark, table_path)
-    if previous is None:
-        previous = last_stored_totals(spark, table_path, rng["lo"])
-    derived = derive_metrics(raw, previous.where(F.col("id") < rng["lo"]), rows_per_bucket)
+    stored = store.read_metrics_table(spark, table_path)
+    known = stored.where(F.col("id").between(rng["lo"], rng["hi"])).select("id")
+    path = scratch_path(spark, "new_readings")
+    raw.dropDuplicates(["id"]).join(known, "id", "left_anti").select(*raw.columns).write.parquet(path)
+    new = spark.read.schema(raw.schema).parquet(path)
+    state, version = read_host_state(spark, table_path)
+    if state is None:
+        state = last_stored_totals(stored)
+    derived = derive_metrics(new, rows_before(stored, state, new), rows_per_bucket)
     # Derived rows are already one per id (copies were dropped) and their id range is known.
     appended = store.metrics_append(spark, derived, table_path, id_range=(rng["lo"], rng["hi"]), unique_ids=True)
-    if known is None or rng["hi"] > known:
-        write_host_state(previous, normalize_readings(raw), rng["hi"], table_path)
+    if not new.isEmpty():
+        write_host_state(state, normalize_readings(new), max(rng["hi"], (version or 0) + 1), table_path)
     return appended

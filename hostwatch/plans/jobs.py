@@ -507,10 +507,13 @@ def filtered_export(spark: SparkSession, wh: str) -> DataFrame:
 
 
 def table_report(spark: SparkSession, wh: str) -> DataFrame:
-    """Columns, types and row counts of every stored table."""
+    """Columns, types and row counts of every stored table; five sample rows of each are written beside it."""
     tables = {name: TB.read_table(spark, wh, name) for name in S.STORED_SCHEMAS}
-    profile, _samples = ST.table_report(tables)
-    return profile
+    profile, samples = ST.table_report(tables)
+    folder = scratch_path(spark, "table_report")
+    profile.write.parquet(f"{folder}/profile")
+    samples.write.parquet(f"{folder}/samples")
+    return spark.read.parquet(f"{folder}/profile").orderBy("table_name", "position")
 
 
 def ingest_raw_readings(spark: SparkSession, wh: str) -> DataFrame:
@@ -525,7 +528,7 @@ def ingest_raw_readings(spark: SparkSession, wh: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, wh: str) -> DataFrame:
     """Raw samples ingested as a stream into a fresh table, read back."""
     table = scratch_path(spark, "stream_metrics")
-    q = SI.start_ingest(spark, wh, table, scratch_path(spark, "stream_ckpt"), pattern="raw_readings.parquet")
+    q = SI.start_batched_ingest(spark, wh, table, scratch_path(spark, "stream_ckpt"), pattern="raw_readings.parquet")
     q.awaitTermination()
     return ST.read_metrics_table(spark, table)
 

@@ -91,10 +91,10 @@ def training_job(spark: SparkSession, metrics: DataFrame, output_root: str, *,
                  n_estimators: int = S.N_ESTIMATORS, max_samples: int = S.MAX_SAMPLE_SIZE,
                  use_clipping: bool = False, remove_outliers: bool = True, notes: str = "",
                  trained_at: _dt.datetime | None = None) -> TrainingRun:
-    """Clean, fit, score, explain, then publish results, model and one run-log row.
+    """Clean, fit, score, explain, then publish model, one run-log row and the results table.
 
     Layout under ``output_root``: ``runs/run_id=<n>/anomaly_results``, ``runs/run_id=<n>/model``
-    and the log ``training_runs``; the log row is written last and is what publishes the run.
+    and the log ``training_runs``. The table ``anomaly_results`` is replaced last, once all else is written.
     """
     metrics = cleaning.require_columns(metrics, cleaning.CLEANING_REQUIRED, "training")
     raw_rows = metrics.count()
@@ -116,6 +116,7 @@ def training_job(spark: SparkSession, metrics: DataFrame, output_root: str, *,
     store.save_model(model.scaler, model.forest.nodes, model.forest.params_frame(spark), model_path)
     written = spark.read.parquet(results_path)
     store.run_log_append(spark, log_path, written, raw_rows, trained_at, S.MODEL_NAME, contamination, notes)
+    store.results_overwrite(written, f"{root}/anomaly_results")
     return TrainingRun(run_id=run_id, results=written, results_path=results_path,
                        model_path=model_path, log_path=log_path)
 

@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hostwatch import schema as S
 from hostwatch.plans.ingest import ingest_raw_readings, last_stored_totals, read_host_state
+from hostwatch.sources import store
 
 STATE_SCHEMA = T.StructType([
     T.StructField("last_id", T.LongType()),
@@ -109,7 +110,7 @@ def seed_from_table(spark: SparkSession, table_path: str) -> DataFrame:
     """Each host's last stored (id, totals) in an existing metrics table, named as seed columns."""
     state, _ = read_host_state(spark, table_path)
     if state is None:
-        state = last_stored_totals(spark, table_path, 2 ** 63 - 1)
+        state = last_stored_totals(store.read_metrics_table(spark, table_path))
     return state.select("host", F.col("id").alias("seed_id"),
                         F.col("net_sent_total_mb").alias("seed_sent"),
                         F.col("net_recv_total_mb").alias("seed_recv"))

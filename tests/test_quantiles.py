@@ -37,5 +37,5 @@ def test_approx_quantiles_within_rank_error(spark):
     vals = [rng.gauss(0, 1) for _ in range(40_000)]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     ordered = sorted(vals)
-    for q, got in zip([0.7, 0.9, 0.995], approx_quantiles(df, "x", [0.7, 0.9, 0.995], 0.001, exact_below=1000)):
+    for q, got in zip([0.7, 0.9, 0.995], approx_quantiles(df, "x", [0.7, 0.9, 0.995], 0.001)):
         assert interpolated_quantile(ordered, q - 0.001) <= got <= interpolated_quantile(ordered, q + 0.001)
