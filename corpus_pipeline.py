@@ -18,8 +18,9 @@ from hostwatch.llm.spread import stage
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents but for those with the given ids. Few ids are broadcast, so texts stay where they are."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents but for those with the given ids. Written first, the ids have a known size, and Spark broadcasts
+    few of them; then texts stay where they are."""
+    return docs.join(stage(ids.select("doc_id").distinct(), "dropped-ids"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +34,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of the documents that are equal but for white space."""
     found = stage(exact_dedup.exact_duplicates(docs), "exact-duplicates")
-    repeated = found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = stage(found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
     return _without(_without(docs, found.where("not kept")), repeated).unionAll(_without(once, found.where("not kept")))
 

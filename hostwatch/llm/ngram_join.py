@@ -163,7 +163,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     named = stage(look_up(described.drop("keys"), first, same, "part"), "named-sets")
 
     # One member of each set of equal texts stands for them. A key links its members to the smallest of them.
-    keys = (sets.join(named.where("id <> first").select("id"), "id", "left_anti")
+    copies = stage(named.where("id <> first").select("id"), "copies")
+    keys = (sets.join(copies, "id", "left_anti")
             .select("id", F.explode("keys").alias("key")))
     met = stage(keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key", "low"), "met-keys")
     families = connected_components(only_near_matches(keys, met, "key").join(met, "key").where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct())
