@@ -25,6 +25,8 @@ from hostwatch.llm.words import SpanHashes
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 _NEVER = np.int64(1) << 40
+#: Pieces whose ids a Python worker keeps, some 100 MB less than the default of the cache; workers live on after their task.
+KEPT_PIECES = 100_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -85,7 +87,7 @@ class BytePairs:
         self.words = regex.compile(WORDS)
         self.unsafe = regex.compile(r"\s (?:\s|\Z)")
         self.cut = regex.compile("|".join(f"({regex.escape(x)})" for x in self.special)) if self.special else None
-        self.cache = PieceCache(self.pieces, self.encode_pieces)
+        self.cache = PieceCache(self.pieces, self.encode_pieces, KEPT_PIECES)
 
     def compatible(self, a: np.ndarray, b: np.ndarray, limit: np.ndarray | None = None) -> np.ndarray:
         """Whether tokens a and b, side by side, stay apart until the given time (twice a merge's rank; default: for ever).

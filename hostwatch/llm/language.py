@@ -21,6 +21,8 @@ from hostwatch.llm.words import Characters, text_slices
 
 #: Length of the n-grams, and log2 of the number of their hashes.
 LENGTH, HASH_BITS = 3, 16
+#: Bytes of text whose likelihoods are added up at once; each takes some 200 bytes of memory.
+EVIDENCE_BYTES = 1 << 18
 #: Expected number of texts to learn from.
 TRAINING_ROWS = 20_000
 #: Code of texts that fit no known language.
@@ -77,7 +79,7 @@ def text_evidence(rows: DataFrame, model: LanguageModel, text_col: str = "text")
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_chance = spread.value
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column("text")):
+            for first, data, offsets in text_slices(batch.column("text"), EVIDENCE_BYTES):
                 hashes, cuts = Characters(data, offsets).grams(LENGTH, HASH_BITS)
                 sums = np.concatenate([np.zeros((len(log_chance), 1)), np.cumsum(log_chance[:, hashes], axis=1)], axis=1)
                 found = (sums[:, cuts[1:]] - sums[:, cuts[:-1]]).T / LENGTH

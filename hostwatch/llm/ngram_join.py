@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostwatch.llm.components import connected_components
-from hostwatch.llm.spread import look_up, only_near_matches, remove_stage, stage
+from hostwatch.llm.spread import look_up, only_near_matches, stage
 from hostwatch.llm.words import NON_SPACE, Words, mix, text_slices
-from hostwatch.session import scratch_path
 
 #: Coordinates of a point, and points under a node of an R-tree.
 DIMENSIONS, FAN_OUT = 32, 16
@@ -80,17 +79,25 @@ def meeting_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
-    names = ["id", "n_shingles", "set_a", "set_b", "keys"]
+def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Size and two sums of each text's set; sets with the same three are taken as equal."""
     for batch in batches:
         for first, sets in shingle_sets(batch.column("text"), n):
             sums = np.array([(mix(s).sum(dtype=np.uint64), mix(s ^ _ODD).sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
-            keys = [meeting_keys(s, percent).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
-            cuts = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column("id").slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array(sums[:, 0]), pa.array(sums[:, 1]),
-                pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate(keys)))], names)
+                pa.array(sums[:, 0]), pa.array(sums[:, 1])], ["id", "n_shingles", "set_a", "set_b"])
+
+
+def _keys(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """One row per text and meeting key."""
+    for batch in batches:
+        ids = batch.column("id").to_numpy()
+        for first, sets in shingle_sets(batch.column("text"), n):
+            keys = [meeting_keys(s, percent) if len(s) else s for s in sets]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(ids[first:first + len(sets)], [len(k) for k in keys])),
+                pa.array(np.concatenate(keys).view(np.int64))], ["id", "key"])
 
 
 class PointTree:
@@ -152,24 +159,20 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     columns are not read.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = rows.mapInArrow(lambda batches: _describe(batches, n, percent),
-                                "id long, n_shingles long, set_a long, set_b long, keys array<long>")
-    path = scratch_path(docs.sparkSession, "shingle-sets")
-    described = stage(described.withColumn("part", F.spark_partition_id()), "shingle-sets", path)
+    described = rows.mapInArrow(lambda batches: _describe(batches, n), "id long, n_shingles long, set_a long, set_b long")
+    described = stage(described.withColumn("part", F.spark_partition_id()), "shingle-sets")
 
     same = ["set_a", "set_b", "n_shingles"]
-    sets = described.where("n_shingles > 0 and id is not null")
-    first = sets.groupBy(*same).agg(F.min("id").alias("first"))
-    named = stage(look_up(described.drop("keys"), first, same, "part"), "named-sets")
+    first = stage(described.where("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first")), "first-of-equal-sets")
+    named = stage(look_up(described, first, same, "part"), "named-sets")
 
-    # One member of each set of equal texts stands for them. A key links its members to the smallest of them.
+    # One member of each set of equal texts stands for them. A key links its members to the smallest of them. Keys take
+    # more room than the texts they come from, so they are computed for each of their two uses and not written.
     copies = stage(named.where("id <> first").select("id"), "copies")
-    keys = (sets.join(copies, "id", "left_anti")
-            .select("id", F.explode("keys").alias("key")))
+    keys = rows.where("id is not null").join(copies, "id", "left_anti").mapInArrow(
+        lambda batches: _keys(batches, n, percent), "id long, key long")
     met = stage(keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key", "low"), "met-keys")
     families = connected_components(only_near_matches(keys, met, "key").join(met, "key").where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct())
-    first = stage(first, "first-of-equal-sets")
-    remove_stage(docs.sparkSession, path)
     links = _family_links(rows, families, named, percent, n)
     linked = connected_components(links).withColumnRenamed("id", "first")
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 #: Pieces whose ids a task keeps; later pieces are encoded again for each group of texts.
 CACHED_PIECES = 400_000
 #: Characters of text that are encoded together.
-GROUP_CHARS = 4 << 20
+GROUP_CHARS = 1 << 20
 
 
 class PieceCache:
