@@ -7,7 +7,8 @@ themselves decide.
 Random texts lie so far from each other in every direction that one tree over all points would prune little of a large
 corpus. So the points are first dealt out by exact coordinates. Texts that are similar enough differ in at most R
 shingles. Over more than R groups they agree entirely in at least one, which is a key to meet under. Texts that meet,
-directly or through others, form a family, and a family is joined with R-trees in blocks of bounded size.
+directly or through others, form a family, and a family is joined with R-trees in blocks of bounded size. Texts with too many
+shingles that no other text has can't link and don't meet.
 """
 
 from __future__ import annotations
@@ -89,6 +90,30 @@ def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBa
                 pa.array(sums[:, 0]), pa.array(sums[:, 1])], ["id", "n_shingles", "set_a", "set_b"])
 
 
+def _sampled(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """One row per text and shingle, for a share of 2 (1 - percent / 100) of all shingles, chosen by hash."""
+    border = np.uint64(min(1024, 1024 * 2 * (100 - percent) // 100 + 1))
+    for batch in batches:
+        ids = batch.column("id").to_numpy()
+        for first, sets in shingle_sets(batch.column("text"), n):
+            sets = [s[(s & np.uint64(1023)) < border] for s in sets]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(ids[first:first + len(sets)], [len(s) for s in sets])),
+                pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
+
+
+def can_link(texts: DataFrame, sizes: DataFrame, n: int, percent: int) -> DataFrame:
+    """Ids of sizes (id, n_shingles) but for texts that surely link with nothing.
+
+    In similar sets, at most 100 - percent of 100 shingles are in no other text. Those are counted among a share of all
+    shingles, so a count is never too high and no text that links is left out.
+    """
+    own = (texts.mapInArrow(lambda batches: _sampled(batches, n, percent), "id long, shingle long")
+           .groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+           .groupBy("id").agg(F.count("*").alias("own")))
+    return sizes.join(own, "id", "left").where(F.coalesce("own", F.lit(0)) * 100 <= F.col("n_shingles") * (100 - percent)).select("id")
+
+
 def _keys(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
     """One row per text and meeting key."""
     for batch in batches:
@@ -169,7 +194,11 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # One member of each set of equal texts stands for them. A key links its members to the smallest of them. Keys take
     # more room than the texts they come from, so they are computed for each of their two uses and not written.
     copies = stage(named.where("id <> first").select("id"), "copies")
-    keys = rows.where("id is not null").join(copies, "id", "left_anti").mapInArrow(
+    # Texts with too many shingles of their own stay out; they would chain all texts that share a common passage.
+    distinct = rows.where("id is not null").join(copies, "id", "left_anti")
+    sizes = named.where("id = first").select("id", "n_shingles").distinct()
+    linkable = stage(can_link(distinct, sizes, n, percent), "linkable-texts")
+    keys = only_near_matches(rows, linkable, "id").join(linkable, "id", "left_semi").select("id", "text").mapInArrow(
         lambda batches: _keys(batches, n, percent), "id long, key long")
     met = stage(keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key", "low"), "met-keys")
     families = connected_components(only_near_matches(keys, met, "key").join(met, "key").where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct())

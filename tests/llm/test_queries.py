@@ -12,7 +12,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from hostwatch.llm import jobs
+from hostwatch.llm import jobs, ngram_join
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 
@@ -97,11 +97,12 @@ def test_token_sequence(spark, folder, docs):
     assert {r[0]: tuple(r[1:]) for r in jobs.token_sequence(spark, folder).collect()} == want
 
 
-def test_similar_documents(spark, folder, docs):
+@pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80)])
+def test_similar_documents(spark, folder, docs, n, percent):
     sets, parent = {}, {i: i for i in docs}
     for i, text in docs.items():
         w = re.findall(r"[^\x20\x09-\x0D]+", _lower(text))
-        sets[i] = frozenset(tuple(w[j:j + 3]) for j in range(max(1, len(w) - 2))) if w else frozenset()
+        sets[i] = frozenset(tuple(w[j:j + n]) for j in range(max(1, len(w) - n + 1))) if w else frozenset()
 
     def top(i: int) -> int:
         while parent[i] != i:
@@ -111,13 +112,15 @@ def test_similar_documents(spark, folder, docs):
     order = sorted((i for i in docs if sets[i]), key=lambda i: len(sets[i]))
     for k, a in enumerate(order):
         for b in order[k + 1:]:
-            if 100 * len(sets[a]) < 90 * len(sets[b]):
+            if 100 * len(sets[a]) < percent * len(sets[b]):
                 break
             both = len(sets[a] & sets[b])
-            if 100 * both >= 90 * (len(sets[a]) + len(sets[b]) - both):
+            if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
                 x, y = sorted((top(a), top(b)))
                 parent[y] = x
-    assert {r[0]: tuple(r[1:]) for r in jobs.similar_documents(spark, folder).collect()} == {i: (len(sets[i]), top(i)) for i in docs}
+    found = (jobs.similar_documents(spark, folder) if n == 3 else
+             ngram_join.similar_texts(spark.read.parquet(f"{folder}/documents.parquet"), n=n, percent=percent))
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == {i: (len(sets[i]), top(i)) for i in docs}
 
 
 def test_url_verdicts(spark, folder):
