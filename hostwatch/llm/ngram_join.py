@@ -221,12 +221,16 @@ def _family_links(rows: DataFrame, families: DataFrame, named: DataFrame, percen
     members = members.select("id", "component", F.explode(pairs).alias("task")).select("id", "component", "task.*")
     tasks = only_near_matches(rows, members, "id").join(members, "id").groupBy("component", "x", "y")
 
-    def link(table: pa.Table) -> pa.Table:
-        texts, sets = table.column("text").combine_chunks(), []
-        for _, part in shingle_sets(texts, n):
-            sets += part
-        ids, at = np.unique(table.column("id").to_numpy(), return_index=True)
-        links = link_block(ids, table.column("side").to_numpy()[at], [sets[i] for i in at], percent)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Only the shingles of a group are held, not its texts; ids are copied, as a view would hold on to its whole batch.
+        ids, sides, sets = [], [], []
+        for batch in batches:
+            ids.append(np.array(batch.column("id")))
+            sides.append(np.array(batch.column("side")))
+            for _, part in shingle_sets(batch.column("text"), n):
+                sets += part
+        own, at = np.unique(np.concatenate(ids), return_index=True)
+        links = link_block(own, np.concatenate(sides)[at], [sets[i] for i in at], percent)
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     return tasks.applyInArrow(link, "a long, b long")

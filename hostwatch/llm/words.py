@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text handled at once; a longer text is handled alone.
-SLICE_BYTES = 1 << 20
+#: Bytes of text handled at once, each taking some 50 bytes of memory; a longer text is handled alone.
+SLICE_BYTES = 1 << 18
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
