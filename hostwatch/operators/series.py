@@ -300,3 +300,19 @@ def host_baseline_drift(metrics: DataFrame) -> DataFrame:
         "host", "week_start", "readings", "avg_cpu", "avg_memory", "avg_disk",
         *[(F.col(c) - F.lag(c).over(w)).alias(c.replace("avg_", "") + "_change")
           for c in ("avg_cpu", "avg_memory", "avg_disk")])
+
+
+def host_drift_alerts(metrics: DataFrame, limit: float = 2.0) -> DataFrame:
+    """Hosts whose weekly mean CPU, memory or disk moved by more than ``limit`` percentage points, up or down, since the
+    host's latest earlier week with such values. A move within 1e-9 of the limit is no alert."""
+    percentages = ["cpu_percent", "memory_percent", "disk_percent"]
+    weekly = (metrics.where(F.col("timestamp").isNotNull())
+              .groupBy("host", week_start(F.col("timestamp")).alias("week"))
+              .agg(*[F.avg(c).alias(c) for c in percentages])
+              .unpivot(["host", "week"], percentages, "metric", "weekly_mean")
+              .where(F.col("weekly_mean").isNotNull()))
+    before = F.lag("weekly_mean").over(Window.partitionBy("host", "metric").orderBy("week"))
+    return (weekly.withColumn("previous_mean", before)
+            .withColumn("change", F.col("weekly_mean") - F.col("previous_mean"))
+            .where(F.abs("change") > limit + 1e-9)
+            .select("host", "week", "metric", "previous_mean", "weekly_mean", "change"))

@@ -590,6 +590,11 @@ def host_baseline_drift(spark: SparkSession, wh: str) -> DataFrame:
     return SR.host_baseline_drift(_metrics(spark, wh))
 
 
+def host_drift_alerts(spark: SparkSession, wh: str, limit: float = 2.0) -> DataFrame:
+    """Hosts and weeks whose mean CPU, memory or disk moved by more than ``limit`` percentage points."""
+    return SR.host_drift_alerts(_metrics(spark, wh), limit)
+
+
 def flag_runs(spark: SparkSession, wh: str) -> DataFrame:
     """Per host, runs of consecutive flagged readings."""
     return R.flag_runs(_results(spark, wh))
