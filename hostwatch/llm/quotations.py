@@ -1,8 +1,8 @@
 """Conversations in reply order, rebuilt from the quotations in their messages.
 
-Lines that start with ``>`` are quoted, and more signs mean older messages. Each passage quoted at the first level is
-normalised and hashed line by line and joined to the message that first wrote those lines. That message is the parent; the
-chain of parents gives each message its thread and its depth. Quoted lines are removed from the texts.
+Lines that start with ``>`` are quoted, and more signs mean older messages. Each quoted passage is normalised and hashed
+line by line and joined to the message that first wrote those lines. The message found for the fewest signs is the parent;
+the chain of parents gives each message its thread and its depth. Quoted lines are removed from the texts.
 """
 
 from __future__ import annotations
@@ -44,8 +44,9 @@ def link_quotations(messages: DataFrame, order: Sequence[str] = ("conv_id", "tur
     that chain. Sorting by thread, reply_depth and order gives the conversations. quote_depth is the deepest quotation.
 
     A quoted line belongs to the first message of the same conversation that wrote it, else to the first anywhere, and only
-    if that came before. The parent is the message with most lines of the quotation, then the latest. A quotation of nothing
-    known leaves a message without a parent, as do null texts. Repeated rows are returned as often as they came.
+    if that came before. The parent is the message with most lines of the quotation, then the latest. Where the messages
+    quoted at one level are empty or missing, the next level names the parent. A quotation of nothing known leaves a message
+    without a parent, as do null texts. Repeated rows are returned as often as they came.
     """
     order = list(order)
     rows = parse_quotes(messages.select(F.struct(*messages.columns).alias("message"), F.struct(*order).alias("key"),
@@ -54,13 +55,13 @@ def link_quotations(messages: DataFrame, order: Sequence[str] = ("conv_id", "tur
     lines = rows.select("key", "part", F.col("key")[order[0]].alias("conversation"), F.explode("lines").alias("line")).select(
         "key", "part", "conversation", "line.*").where("hash is not null")
 
-    written, quoted = lines.where("level = 0"), lines.where("level = 1")
+    written, quoted = lines.where("level = 0"), lines.where("level > 0")
     near = written.groupBy("conversation", "hash").agg(F.min("key").alias("near"))
     far = near.groupBy("hash").agg(F.min("near").alias("far"))
     quoted = look_up(look_up(quoted, near, ["conversation", "hash"], "part"), far, ["hash"], "part")
     source = F.coalesce(F.when(F.col("near") < F.col("key"), F.col("near")), F.when(F.col("far") < F.col("key"), F.col("far")))
-    parents = (quoted.select("key", source.alias("source")).where("source is not null").groupBy("key", "source").count()
-               .groupBy("key").agg(F.max(F.struct("count", "source"))["source"].alias("reply_to")))
+    parents = (quoted.select("key", "level", source.alias("source")).where("source is not null").groupBy("key", "level", "source").count()
+               .groupBy("key").agg(F.max(F.struct(-F.col("level"), "count", "source"))["source"].alias("reply_to")))
 
     threads = _chains(parents)
     depth = F.coalesce(F.array_max(F.transform("lines", lambda x: x["level"])), F.lit(0))

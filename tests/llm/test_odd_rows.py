@@ -30,6 +30,16 @@ def test_replies_follow_quotations(spark):
     assert got[2, 0]["reply_to"] is None
 
 
+def test_deeper_quotations_replace_a_lost_parent(spark):
+    # Made-up messages: turn 1 is empty in the first conversation and missing from the second.
+    rows = [(1, 0, "Shall we meet?"), (1, 1, ""), (1, 2, ">> Shall we meet?\nHello?"), (1, 3, ">>> Shall we meet?\n> Hello?\nYes."),
+            (2, 0, "Is there tea?"), (2, 2, ">> Is there tea?\n> With milk.\nFine.")]
+    got = {(r["conv_id"], r["turn"]): r for r in quotations.link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()}
+    assert {k: r["reply_to"] and tuple(r["reply_to"]) for k, r in got.items()} == {
+        (1, 0): None, (1, 1): None, (1, 2): (1, 0), (1, 3): (1, 2), (2, 0): None, (2, 2): (2, 0)}
+    assert got[1, 3]["reply_depth"] == 2 and tuple(got[1, 3]["thread"]) == (1, 0)
+
+
 def test_terms_need_borders(spark):
     pages = spark.createDataFrame([("http://casino-x.org/",), ("http://casinos.org/",), ("http://free-bets.org",), (None,)], "url string")
     assert [r["verdict"] for r in url_filter.judge_urls(pages, []).collect()] == ["block", "allow", "block", "allow"]
