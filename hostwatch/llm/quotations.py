@@ -1,7 +1,7 @@
 """Conversations in reply order, rebuilt from the quotations in their messages.
 
 Lines that start with ``>`` are quoted, and more signs mean older messages. Each quoted passage is normalised and hashed
-line by line and joined to the message that first wrote those lines. The message found for the fewest signs is the parent;
+line by line and joined to the latest earlier message that wrote those lines. The message found for the fewest signs is the parent;
 the chain of parents gives each message its thread and its depth. Quoted lines are removed from the texts.
 """
 
@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostwatch.llm.spread import look_up, stage
+from hostwatch.llm.spread import look_up, only_near_matches, stage
 
 #: Quote signs at the start of a line, with blanks between them.
 QUOTE_SIGNS = r"^[ \t]*>[> \t]*"
@@ -43,8 +43,9 @@ def link_quotations(messages: DataFrame, order: Sequence[str] = ("conv_id", "tur
     and thread have these columns: thread is the message that a chain of replies began with, and reply_depth the length of
     that chain. Sorting by thread, reply_depth and order gives the conversations. quote_depth is the deepest quotation.
 
-    A quoted line belongs to the first message of the same conversation that wrote it, else to the first anywhere, and only
-    if that came before. The parent is the message with most lines of the quotation, then the latest. Where the messages
+    A quoted line belongs to the latest earlier message of the same conversation that wrote it, else to the first anywhere if
+    that came before. The parent is the message with most lines of the quotation, then the latest; lines that several earlier
+    messages of the conversation wrote count only where no other line decides. Where the messages
     quoted at one level are empty or missing, the next level names the parent. A quotation of nothing known leaves a message
     without a parent, as do null texts. Repeated rows are returned as often as they came.
     """
@@ -56,12 +57,20 @@ def link_quotations(messages: DataFrame, order: Sequence[str] = ("conv_id", "tur
         "key", "part", "conversation", "line.*").where("hash is not null")
 
     written, quoted = lines.where("level = 0"), lines.where("level > 0")
-    near = written.groupBy("conversation", "hash").agg(F.min("key").alias("near"))
-    far = near.groupBy("hash").agg(F.min("near").alias("far"))
+    near = written.groupBy("conversation", "hash").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    far = near.groupBy("hash").agg(F.min("first").alias("far"))
     quoted = look_up(look_up(quoted, near, ["conversation", "hash"], "part"), far, ["hash"], "part")
-    source = F.coalesce(F.when(F.col("near") < F.col("key"), F.col("near")), F.when(F.col("far") < F.col("key"), F.col("far")))
-    parents = (quoted.select("key", "level", source.alias("source")).where("source is not null").groupBy("key", "level", "source").count()
-               .groupBy("key").agg(F.max(F.struct(-F.col("level"), "count", "source"))["source"].alias("reply_to")))
+    # Only where a line was written both before and after its quotation must the writers in between be searched.
+    between = (F.col("first") < F.col("key")) & (F.col("last") >= F.col("key"))
+    source = F.when(F.col("last") < F.col("key"), F.col("last")).when(F.col("far") < F.col("key"), F.col("far"))
+    quoted = quoted.select("key", "level", "first", F.when(between, F.col("conversation")).alias("conversation"),
+                           F.when(between, F.col("hash")).alias("hash"), F.when(~F.coalesce(between, F.lit(False)), source).alias("source"))
+    quoted = stage(quoted.where("hash is not null or source is not null").groupBy(*quoted.columns).count(), "quoted-lines")
+    searched = _latest_writers(quoted.where("hash is not null"), written)
+    sure = F.when(F.col("source") > F.col("first"), 0).otherwise(F.col("count"))
+    parents = (quoted.where("hash is null").select(*searched.columns).unionAll(searched)
+               .groupBy("key", "level", "source").agg(F.sum(sure).alias("sure"), F.sum("count").alias("count"))
+               .groupBy("key").agg(F.max(F.struct(-F.col("level"), "sure", "count", "source"))["source"].alias("reply_to")))
 
     threads = _chains(parents)
     depth = F.coalesce(F.array_max(F.transform("lines", lambda x: x["level"])), F.lit(0))
@@ -72,6 +81,25 @@ def link_quotations(messages: DataFrame, order: Sequence[str] = ("conv_id", "tur
         F.coalesce("reply_depth", F.lit(0).cast("long")).alias("reply_depth"))
 
 
+def _latest_writers(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """(key, level, first, source, count) of quoted lines, source being the last message before key that wrote the line.
+
+    Quoted and written lines are sorted together and cut into ranges of like size, so a line that is in very many messages of
+    a conversation is spread over many tasks. Each range takes over the last writer from the ranges before it.
+    """
+    line = ["conversation", "hash"]
+    writers = only_near_matches(written.select(*line, "key"), quoted, "hash").select(*line, "key").distinct()
+    rows = quoted.drop("source").unionByName(writers.withColumn("writer", F.col("key")), allowMissingColumns=True)
+    rows = stage(rows.repartitionByRange(*line, "key").withColumn("range", F.spark_partition_id()), "line-ranges")
+
+    earlier = Window.partitionBy(*line).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(*line, "range").agg(F.max("writer").alias("end")).select(*line, "range", F.max("end").over(earlier).alias("carried"))
+    # A message that also writes the line it quotes comes after its quotation, so it is not its own source.
+    so_far = Window.partitionBy(*line, "range").orderBy("key", F.col("writer").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumn("inside", F.last("writer", ignorenulls=True).over(so_far)).where("writer is null")
+    return found.join(carried, [*line, "range"]).select("key", "level", "first", F.coalesce("inside", "carried").alias("source"), "count")
+
+
 def _chains(parents: DataFrame) -> DataFrame:
     """(key, reply_to, thread, reply_depth) by doubling: each round looks twice as far up. Parents come before their
     replies, so there are no circles, and the number of rounds grows with the logarithm of the longest chain."""

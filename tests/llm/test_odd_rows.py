@@ -40,6 +40,19 @@ def test_deeper_quotations_replace_a_lost_parent(spark):
     assert got[1, 3]["reply_depth"] == 2 and tuple(got[1, 3]["thread"]) == (1, 0)
 
 
+def test_repeated_lines_belong_to_their_latest_writer(spark):
+    # Made-up messages: every third turn says the same, and so many that they fill several ranges.
+    said = ["Thanks" if t % 3 == 0 else f"Point {t}\nThanks" if t == 7 else f"Point {t}" for t in range(60)]
+    rows = [(1, t, "\n".join([*(f"> {x}" for x in said[t - 1].split("\n") if t), said[t]])) for t in range(60)]
+    rows.append((1, 60, "> Point 7\n> Thanks\nAgreed."))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = quotations.link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r["turn"]: r["reply_to"] and r["reply_to"]["turn"] for r in got} == {0: None, **{t: t - 1 for t in range(1, 60)}, 60: 7}
+
+
 def test_terms_need_borders(spark):
     pages = spark.createDataFrame([("http://casino-x.org/",), ("http://casinos.org/",), ("http://free-bets.org",), (None,)], "url string")
     assert [r["verdict"] for r in url_filter.judge_urls(pages, []).collect()] == ["block", "allow", "block", "allow"]
