@@ -24,10 +24,12 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or id and those whose text is in none of the corpus's languages."""
+    """Drop documents without letters or id and those whose text is in none of the corpus's languages, if it names any."""
+    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.col("doc_id").isNotNull()
     model = language.fit(docs)
+    if model.languages == [language.UNDETERMINED]:
+        return docs.where(readable)
     found = language.identify(docs, model, ["doc_id"], F.col("text"), F.col("lang"), F.col("source"))
-    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.col("doc_id").isNotNull()
     return _without(docs.where(readable), found.where(F.col("language") == language.UNDETERMINED))
 
 

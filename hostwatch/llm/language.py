@@ -23,8 +23,8 @@ from hostwatch.llm.words import Characters, text_slices
 LENGTH, HASH_BITS = 3, 16
 #: Bytes of text whose likelihoods are added up at once; each takes some 200 bytes of memory.
 EVIDENCE_BYTES = 1 << 18
-#: Expected number of texts to learn from.
-TRAINING_ROWS = 20_000
+#: Expected number of texts to learn from, and the part of each language's chances that all n-grams share evenly.
+TRAINING_ROWS, EVEN_PART = 20_000, 0.05
 #: Code of texts that fit no known language.
 UNDETERMINED = "und"
 #: How often markup declares the right language, and the pages whose weight a prior from the level above has.
@@ -40,14 +40,18 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", training_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Learn n-gram frequencies from a sample of about training_rows texts with a language.
+    """Learn n-gram frequencies from a sample of at most about training_rows texts with a language.
 
-    The sample goes by a hash of the text, so copies are all in or out. UNDETERMINED gives every n-gram the same chance: texts
-    that no language explains better belong there.
+    Each language has an equal share of the sample: all texts of a rare one, and of a frequent one those with certain hashes.
+    All languages leave the same chance to n-grams that they were not seen with, so none gains by having few texts.
+    UNDETERMINED gives every n-gram the same chance: texts that no language explains better belong there. Without any
+    labelled text it is the only language.
     """
-    rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(F.col("lang").isNotNull())
-    share = min(1.0, training_rows / max(rows.count(), 1))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest")).where("lang is not null")
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("digest").alias("texts"))
+    each = training_rows / max(sizes.count(), 1)
+    shares = sizes.select("lang", F.least(F.lit(1.0), each / F.col("texts")).alias("share"))
+    sample = rows.join(F.broadcast(shares), "lang").where(F.pmod("digest", F.lit(1 << 30)) < F.col("share") * (1 << 30))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -64,10 +68,11 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", trainin
 
     counts = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())
-    table = np.full((len(languages) + 1, 1 << HASH_BITS), 0.5)
-    table[np.searchsorted(languages, counts["lang"]), counts["gram"]] += counts["n"]
-    table[-1] = 1
-    return LanguageModel([*languages, UNDETERMINED], np.log(table / table.sum(axis=1, keepdims=True)))
+    seen = np.zeros((len(languages) + 1, 1 << HASH_BITS))
+    seen[np.searchsorted(languages, counts["lang"]), counts["gram"]] = counts["n"]
+    seen[-1] = 1
+    chance = (1 - EVEN_PART) * seen / seen.sum(axis=1, keepdims=True) + EVEN_PART / (1 << HASH_BITS)
+    return LanguageModel([*languages, UNDETERMINED], np.log(chance))
 
 
 def text_evidence(rows: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from hostwatch.llm import decontamination, exact_dedup, ngram_join, quotations, shard_shuffle, url_filter
+import corpus_pipeline
+from hostwatch.llm import decontamination, exact_dedup, language, ngram_join, quotations, shard_shuffle, url_filter
 
 ROWS = [(1, None, "x"), (2, "", "x"), (3, "one two three four", "x"), (4, "One two  three four", "x")]
 
@@ -53,6 +55,26 @@ def test_repeated_lines_belong_to_their_latest_writer(spark):
     assert {r["turn"]: r["reply_to"] and r["reply_to"]["turn"] for r in got} == {0: None, **{t: t - 1 for t in range(1, 60)}, 60: 7}
 
 
+# Made-up texts: many in English and a few in Greek.
+LABELLED = [(i, f"House {i} stands by the river and its garden is green.", "en", "a.org") for i in range(600)] + [
+    (i, f"Το σπίτι {i} είναι κοντά στο ποτάμι και έχει κήπο.", "el", "a.org") for i in range(600, 604)]
+DOCUMENTS = "doc_id long, text string, lang string, source string"
+
+
+def test_rare_languages_are_learned(spark):
+    docs = spark.createDataFrame(LABELLED, DOCUMENTS)
+    model = language.fit(docs, training_rows=40)
+    texts = spark.createDataFrame([("el", "Ο κήπος είναι κοντά στο σπίτι."), ("en", "The garden is by the house."), ("und", "บ้านอยู่ใกล้แม่น้ำ")], "want string, text string")
+    none = F.lit(None).cast("string")
+    assert model.languages == ["el", "en", "und"]
+    assert all(r["want"] == r["language"] for r in language.identify(texts, model, ["want"], F.col("text"), none, none).collect())
+
+
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame(LABELLED[590:], DOCUMENTS).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 14
+
+
 def test_terms_need_borders(spark):
     pages = spark.createDataFrame([("http://casino-x.org/",), ("http://casinos.org/",), ("http://free-bets.org",), (None,)], "url string")
     assert [r["verdict"] for r in url_filter.judge_urls(pages, []).collect()] == ["block", "allow", "block", "allow"]
