@@ -43,6 +43,7 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", trainin
     """Learn n-gram frequencies from a sample of at most about training_rows texts with a language.
 
     Each language has an equal share of the sample: all texts of a rare one, and of a frequent one those with certain hashes.
+    Copies count once, so a text that very many rows share weighs no more than others.
     All languages leave the same chance to n-grams that they were not seen with, so none gains by having few texts.
     UNDETERMINED gives every n-gram the same chance: texts that no language explains better belong there. Without any
     labelled text it is the only language.
@@ -52,6 +53,7 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", trainin
     each = training_rows / max(sizes.count(), 1)
     shares = sizes.select("lang", F.least(F.lit(1.0), each / F.col("texts")).alias("share"))
     sample = rows.join(F.broadcast(shares), "lang").where(F.pmod("digest", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    sample = sample.groupBy("lang", "digest").agg(F.first("text").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

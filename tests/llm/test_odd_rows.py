@@ -70,6 +70,12 @@ def test_rare_languages_are_learned(spark):
     assert all(r["want"] == r["language"] for r in language.identify(texts, model, ["want"], F.col("text"), none, none).collect())
 
 
+def test_copies_teach_a_language_once(spark):
+    docs = spark.createDataFrame(LABELLED, DOCUMENTS)
+    copies = spark.createDataFrame(LABELLED[:1] * 300, DOCUMENTS)
+    assert (language.fit(docs).log_chance == language.fit(docs.unionAll(copies)).log_chance).all()
+
+
 def test_documents_without_labels_stay(spark):
     docs = spark.createDataFrame(LABELLED[590:], DOCUMENTS).withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.known_language(spark, docs, "").count() == 14
