@@ -9,6 +9,7 @@ rows that repeat an id, exact deduplication keeps one.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,10 @@ from hostwatch.llm import byte_pairs, decontamination, exact_dedup, language, ng
 from hostwatch.llm.spread import stage
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents but for those with the given ids. Written first, the ids have a known size, and Spark broadcasts
+def _without(docs: DataFrame, ids: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The documents but for those with the given ids, or other keys. Written first, the ids have a known size, and Spark broadcasts
     few of them; then texts stay where they are."""
-    return docs.join(stage(ids.select("doc_id").distinct(), "dropped-ids"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(stage(ids.select(*keys).distinct(), "dropped-ids"), list(keys), "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,16 +30,30 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language.fit(docs)
     if model.languages == [language.UNDETERMINED]:
         return docs.where(readable)
-    found = language.identify(docs, model, ["doc_id"], F.col("text"), F.col("lang"), F.col("source"))
-    return _without(docs.where(readable), found.where(F.col("language") == language.UNDETERMINED))
+    # Rows may repeat an id with another text, so the text's hash says which of them to drop.
+    docs_with_hash = docs.withColumn("text_hash", F.xxhash64("text"))
+    found = language.identify(docs_with_hash, model, ["doc_id", "text_hash"], F.col("text"), F.col("lang"), F.col("source"))
+    unknown = found.groupBy("doc_id", "text_hash").agg(F.bool_and(F.col("language") == language.UNDETERMINED).alias("unknown")).where("unknown")
+    return _without(docs_with_hash.where(readable), unknown, ["doc_id", "text_hash"]).select(*docs.columns)
+
+
+def _one_row_per_id(docs: DataFrame, found: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Keep one row of each repeated id: one whose text the fewest other documents have, so that a text found only there stays."""
+    texts = found.join(repeated, "doc_id", "left_semi").groupBy("doc_id", "text_sha256").agg((F.first("group_size") - F.count("*")).alias("others"))
+    chosen = texts.groupBy("doc_id").agg(F.min(F.struct("others", "text_sha256"))["text_sha256"].alias("text_sha256"))
+    rows = docs.join(repeated, "doc_id", "left_semi").withColumn("text_sha256", F.sha2(exact_dedup.normalised(F.col("text")), 256))
+    once = rows.join(chosen, ["doc_id", "text_sha256"], "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return _without(docs, repeated).unionAll(stage(once, "repeated-documents"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of the documents that are equal but for white space."""
+    """Keep one row of each id, and one of the documents that are equal but for white space."""
     found = stage(exact_dedup.exact_duplicates(docs), "exact-duplicates")
-    repeated = stage(found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return _without(_without(docs, found.where("not kept")), repeated).unionAll(_without(once, found.where("not kept")))
+    repeated = stage(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if not repeated.isEmpty():
+        docs = _one_row_per_id(docs, found, repeated)
+        found = exact_dedup.exact_duplicates(docs)
+    return _without(docs, found.where("not kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

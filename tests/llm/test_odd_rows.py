@@ -81,6 +81,15 @@ def test_documents_without_labels_stay(spark):
     assert corpus_pipeline.known_language(spark, docs, "").count() == 14
 
 
+def test_repeated_ids_keep_a_good_text(spark):
+    # Made-up texts: id 1 also has a copy of document 0, id 2 also has a text in an unknown language.
+    rows = [*LABELLED, (1, LABELLED[0][1], "en", "a.org"), (2, "บ้านอยู่ใกล้แม่น้ำ" * 5, None, "a.org")]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    known = corpus_pipeline.known_language(spark, docs, "")
+    assert known.count() == len(rows) - 1
+    assert sorted(map(tuple, corpus_pipeline.without_copies(spark, known, "").collect())) == LABELLED
+
+
 def test_terms_need_borders(spark):
     pages = spark.createDataFrame([("http://casino-x.org/",), ("http://casinos.org/",), ("http://free-bets.org",), (None,)], "url string")
     assert [r["verdict"] for r in url_filter.judge_urls(pages, []).collect()] == ["block", "allow", "block", "allow"]
