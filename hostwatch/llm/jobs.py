@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostwatch.llm import (byte_pairs, decontamination, exact_dedup, language, ngram_join, shard_shuffle, token_files,
-                           toxicity, url_filter)
+from hostwatch.llm import (byte_pairs, decontamination, exact_dedup, filter_audit, hard_negatives, language, ngram_join,
+                           shard_shuffle, token_files, toxicity, url_filter, vantage_trees)
 from hostwatch.session import scratch_path
 
 SHARDS = 8
@@ -104,3 +104,23 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the component of documents that share nine tenths of their three-word shingles."""
     return ngram_join.similar_texts(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order: how many good and toxic documents go, and each filter's share."""
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1)).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = filter_audit.with_failures(_table(spark, folder, "documents")).join(labels, "doc_id", "left")
+    return filter_audit.audit_filters(rows, "ABCDE", {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    rows = _table(spark, folder, "embeddings")
+    return vantage_trees.nearest_vectors(rows, rows.where("vec_id % 100 = 0"), k=10)
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, with a seventh of all labels moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(_table(spark, folder, "embeddings").withColumn("label", moved), "id % 100 = 0")
