@@ -8,16 +8,17 @@ as one run.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hostwatch import schema as S
-from hostwatch.operators.ordered import DEFAULT_ROWS_PER_BUCKET
+from hostwatch.operators.ordered import DEFAULT_ROWS_PER_BUCKET, range_bucket
 from hostwatch.operators.series import COUNTERS, with_counter_deltas
 from hostwatch.session import scratch_path
 from hostwatch.sources import store
 from hostwatch.sources.tables import nan_to_null
+from hostwatch.sources.versions import read_version, write_version
 
 
 def uptime_seconds(ts: Column, boot: Column) -> Column:
@@ -53,52 +54,41 @@ def last_stored_totals(stored: DataFrame) -> DataFrame:
     return last.select("host", "r.*")
 
 
-def rows_before(stored: DataFrame, state: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored (host, id, totals) that new rows follow: each host's last one, and for hosts whose new
-    rows arrive below it also the stored rows from just before the first of them.
+def rows_before(stored: DataFrame, state: DataFrame, new: DataFrame, rows_per_bucket: int = 10_000) -> DataFrame:
+    """The stored (host, id, totals) that new rows follow: each host's last ones, and for hosts with new rows at or below that id
+    also the stored rows near them.
 
-    The table is read only if there are such hosts.
+    Only for such hosts is the table read. Their ids are cut into ranges, and apart from the last row of each range only the
+    rows of ranges with late rows are fetched, so that a late row doesn't bring along all that its host has reported since.
     """
-    first = new.groupBy("host").agg(F.min("id").alias("first"))
-    late = state.join(first, "host").where(F.col("id") > F.col("first")).select("host", "first")
+    late = new.select("host", "id").join(state.select("host", F.col("id").alias("last")), "host").where(F.col("id") <= F.col("last"))
     if late.isEmpty():
         return state
-    passed = stored.select("host", "id", *COUNTERS).join(late, "host")
-    earlier = last_stored_totals(passed.where(F.col("id") < F.col("first")))
-    later = passed.where(F.col("id") > F.col("first")).drop("first")
-    return state.join(late, "host", "left_anti").unionByName(earlier).unionByName(later)
+    passed = stored.select("host", "id", *COUNTERS).join(late.select("host").distinct(), "host", "left_semi")
+    bucket = range_bucket(passed, F.col("id"), rows_per_bucket)
+    passed = passed.withColumn("_range", bucket)
+    near = passed.join(late.select("host", bucket.alias("_range")).distinct(), ["host", "_range"], "left_semi")
+    lasts = passed.groupBy("host", "_range").agg(F.max("id").alias("id"), *[F.max_by(c, "id").alias(c) for c in COUNTERS])
+    columns = ["host", "id", *COUNTERS]
+    return state.select(*columns).join(late, "host", "left_anti").unionByName(
+        near.select(*columns).unionByName(lasts.select(*columns)).dropDuplicates(["id"]))
 
 
-HOST_STATE = "_host_state"   # hidden from readers of the metrics table by its leading underscore
+#: Each host's highest id so far and its totals there, in versions beside the metrics table. Readers of the table skip names with an underscore.
+HOST_STATE = "_host_state"
+HOST_STATE_SCHEMA = T.StructType([f for f in S.METRICS_TABLE.fields if f.name in ("host", "id", *COUNTERS)])
 
 
-def read_host_state(spark: SparkSession, table_path: str) -> tuple[DataFrame | None, int | None]:
-    """The latest per-host (id, totals) state kept beside the metrics table and its version, or
-    (None, None) when there is none. Versions only grow."""
-    path = f"{table_path.rstrip('/')}/{HOST_STATE}"
-    try:
-        versions = spark.read.parquet(path)
-        latest = versions.agg(F.max("version").alias("v")).first()["v"]
-    except AnalysisException:
-        return None, None
-    if latest is None:
-        return None, None
-    return versions.where(F.col("version") == latest).select("host", "id", *COUNTERS), latest
+def read_host_state(spark: SparkSession, table_path: str) -> tuple[DataFrame | None, int]:
+    """The latest per-host (id, totals) kept beside the metrics table and its version, or (None, -1)."""
+    return read_version(spark, f"{table_path.rstrip('/')}/{HOST_STATE}", HOST_STATE_SCHEMA)
 
 
-def write_host_state(previous: DataFrame | None, batch: DataFrame, version: int, table_path: str) -> None:
-    """Write the next state version: per host, the (id, totals) of its highest id so far.
-
-    ``batch`` holds the new rows' id, host and totals (no deltas are needed, so no window runs
-    again). One row per host keeps the state small however long the table grows; each version goes
-    to a new folder, leaving earlier versions untouched.
-    """
-    rows = batch.select("host", "id", *COUNTERS)
-    if previous is not None:
-        rows = rows.unionByName(previous)
-    state = rows.groupBy("host").agg(F.max("id").alias("id"),
-                                     *[F.max_by(c, "id").alias(c) for c in COUNTERS])
-    state.write.mode("errorifexists").parquet(f"{table_path.rstrip('/')}/{HOST_STATE}/version={version}")
+def next_host_state(previous: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per host, the (id, totals) of its highest id so far. One row per host keeps the state small however long the table grows."""
+    columns = HOST_STATE_SCHEMA.fieldNames()
+    rows = batch.select(*columns).unionByName(previous.select(*columns))
+    return rows.groupBy("host").agg(F.max("id").alias("id"), *[F.max_by(c, "id").alias(c) for c in COUNTERS]).select(*columns)
 
 
 def ingest_raw_readings(spark: SparkSession, raw: DataFrame, table_path: str,
@@ -108,6 +98,9 @@ def ingest_raw_readings(spark: SparkSession, raw: DataFrame, table_path: str,
 
     Each new row continues from the host's stored row before it: usually the last one, read from the small
     per-host state written by the previous ingest (or, for a table without one, from the table).
+
+    A run that stopped anywhere can be repeated. The state is written before the rows: if these are missing, or some of them,
+    then the repeated rows lie at or below the state's ids, and so their predecessors are looked up in the table itself.
     """
     store.create_metrics_table(spark, table_path)
     rng = raw.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
@@ -118,12 +111,12 @@ def ingest_raw_readings(spark: SparkSession, raw: DataFrame, table_path: str,
     path = scratch_path(spark, "new_readings")
     raw.dropDuplicates(["id"]).join(known, "id", "left_anti").select(*raw.columns).write.parquet(path)
     new = spark.read.schema(raw.schema).parquet(path)
+    if new.isEmpty():
+        return spark.createDataFrame([], S.METRICS_TABLE)
     state, version = read_host_state(spark, table_path)
     if state is None:
         state = last_stored_totals(stored)
     derived = derive_metrics(new, rows_before(stored, state, new), rows_per_bucket)
+    write_version(next_host_state(state, normalize_readings(new)), f"{table_path.rstrip('/')}/{HOST_STATE}", version + 1)
     # Derived rows are already one per id (copies were dropped) and their id range is known.
-    appended = store.metrics_append(spark, derived, table_path, id_range=(rng["lo"], rng["hi"]), unique_ids=True)
-    if not new.isEmpty():
-        write_host_state(state, normalize_readings(new), max(rng["hi"], (version or 0) + 1), table_path)
-    return appended
+    return store.metrics_append(spark, derived, table_path, id_range=(rng["lo"], rng["hi"]), unique_ids=True)

@@ -1,8 +1,8 @@
 """Fitting, scoring and explaining: from stored readings to scored, explained rows.
 
-``anomaly_scoring`` is the pure computation (no writes). ``training_job`` adds publishing: results,
-model tables and the run log are written under a run folder, and the run-log row is appended last,
-so a reader that follows the log never sees a half-written run.
+``anomaly_scoring`` is the pure computation (no writes). ``training_job`` adds publishing: results and
+model tables are written to a folder of the run, the run log gets a row, and only then does the run take the
+place of the one before, so a reader never sees a half-written run.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hostwatch import schema as S
 from hostwatch.operators import cleaning, explain, forest, scaling
 from hostwatch.session import checkpoint_root
-from hostwatch.sources import store, tables
+from hostwatch.sources import store, tables, versions
 
 Z_COLUMNS = [S.ZSCORE_COLUMNS[f] for f in S.FEATURES]
 
@@ -93,8 +93,9 @@ def training_job(spark: SparkSession, metrics: DataFrame, output_root: str, *,
                  trained_at: _dt.datetime | None = None) -> TrainingRun:
     """Clean, fit, score, explain, then publish model, one run-log row and the results table.
 
-    Layout under ``output_root``: ``runs/run_id=<n>/anomaly_results``, ``runs/run_id=<n>/model``
-    and the log ``training_runs``. The table ``anomaly_results`` is replaced last, once all else is written.
+    ``output_root`` may be the warehouse that the readings came from. The run log is its table ``training_runs``. The
+    run's results and model become its tables ``anomaly_results``, ``scaler_params``, ``forest_nodes`` and ``model_params``
+    for all readers in :mod:`hostwatch.sources.tables` once everything is written. A run that failed can simply be repeated.
     """
     metrics = cleaning.require_columns(metrics, cleaning.CLEANING_REQUIRED, "training")
     raw_rows = metrics.count()
@@ -105,42 +106,38 @@ def training_job(spark: SparkSession, metrics: DataFrame, output_root: str, *,
                                   n_estimators=n_estimators, max_samples=max_samples)
     results = finish_results(scored)
 
-    root = output_root.rstrip("/")
-    log_path = f"{root}/training_runs"
-    log = store.read_run_log(spark, log_path)
-    run_id = log.agg((F.coalesce(F.max("run_id"), F.lit(0)) + 1).alias("r")).first()["r"]
-    run_dir = f"{root}/runs/run_id={run_id}"
-    results_path = f"{run_dir}/anomaly_results"
-    model_path = f"{run_dir}/model"
-    results.write.mode("errorifexists").parquet(results_path)
-    store.save_model(model.scaler, model.forest.nodes, model.forest.params_frame(spark), model_path)
-    written = spark.read.parquet(results_path)
-    store.run_log_append(spark, log_path, written, raw_rows, trained_at, S.MODEL_NAME, contamination, notes)
-    store.results_overwrite(written, f"{root}/anomaly_results")
-    return TrainingRun(run_id=run_id, results=written, results_path=results_path,
-                       model_path=model_path, log_path=log_path)
-
-
-def published_results(spark: SparkSession, output_root: str) -> DataFrame:
-    """Results of the latest run recorded in the log under ``output_root``."""
-    root = output_root.rstrip("/")
-    log = store.read_run_log(spark, f"{root}/training_runs")
-    last = log.agg(F.max("run_id").alias("r")).first()["r"]
-    if last is None:
-        return tables.empty_results(spark)
-    return spark.read.parquet(f"{root}/runs/run_id={last}/anomaly_results")
+    log_path = tables.table_path(output_root, "training_runs")
+    folder = versions.new_folder(tables.runs_root(output_root))
+    results_path = f"{folder}/anomaly_results"
+    results.write.parquet(results_path)
+    store.save_model(model.scaler, model.forest.nodes, model.forest.params_frame(spark), folder)
+    written = spark.read.schema(results.schema).parquet(results_path)
+    run_id = store.run_log_append(spark, log_path, written, raw_rows, trained_at, S.MODEL_NAME, contamination, notes)
+    versions.announce(spark, folder, run_id)
+    return TrainingRun(run_id=run_id, results=written, results_path=results_path, model_path=folder, log_path=log_path)
 
 
 # --- scoring with a stored model ----------------------------------------------------------------
 
+class StoredModel:
+    """A stored scaler and forest, read once and then applied to any number of frames."""
+
+    def __init__(self, scaler: DataFrame, nodes: DataFrame, params: DataFrame, features: Sequence[str] = S.FEATURES):
+        self.features = features
+        self.scaler = scaling.scaler_values(scaler)
+        self.forest = forest.model_from_tables(nodes, params)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """anomaly_score and is_anomaly for rows whose features are all present, with z-scores."""
+        complete = rows.where(cleaning.complete_predicate(self.features))
+        z = scaling.standardize(complete, self.scaler, self.features)
+        return forest.with_anomaly_score(z, self.forest, [scaling.zscore_column(f) for f in self.features])
+
+
 def score_with_model(rows: DataFrame, scaler: DataFrame, nodes: DataFrame, params: DataFrame,
                      features: Sequence[str] = S.FEATURES) -> DataFrame:
     """anomaly_score and is_anomaly for rows whose features are all present, with z-scores."""
-    model = forest.model_from_tables(nodes, params)
-    complete = rows.where(cleaning.complete_predicate(features))
-    z = scaling.standardize(complete, scaler, features)
-    z_cols = [scaling.zscore_column(f) for f in features]
-    return forest.with_anomaly_score(z, model, z_cols)
+    return StoredModel(scaler, nodes, params, features).score(rows)
 
 
 def strangest_readings(cleaned: DataFrame, scaler: DataFrame, nodes: DataFrame, params: DataFrame,

@@ -1,8 +1,7 @@
 """Writable tables: the day-partitioned metrics table, scored results, the run log and the model.
 
-Tables are Parquet datasets at paths given by the caller. Writers never delete anything they did
-not write themselves except where replacement is the operation's purpose (overwriting the results
-table), which Spark's overwrite mode does.
+Tables are Parquet datasets at paths given by the caller. Writers never delete anything: a table that is
+replaced, such as the results, keeps its earlier contents until a new version is complete.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostwatch import schema as S
+from hostwatch.sources import versions
 from hostwatch.sources.tables import nan_to_null, typed_metrics, typed_training_runs
 
 
@@ -79,12 +79,16 @@ def result_columns(df: DataFrame) -> list[str]:
 
 
 def results_overwrite(results: DataFrame, path: str) -> None:
-    """Replace the results table at ``path`` with ``results`` (unknown columns dropped)."""
-    results.select(*result_columns(results)).write.mode("overwrite").parquet(path)
+    """Replace the results table at ``path`` with ``results`` (unknown columns dropped).
+
+    Readers see the old rows until all new ones are written, and then only these.
+    """
+    versions.write_version(results.select(*result_columns(results)), path, versions.newest(results.sparkSession, path)[1] + 1)
 
 
 def read_results_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The current rows of a results table."""
+    return spark.read.parquet(versions.newest(spark, path)[0] or path)
 
 
 # --- run log -----------------------------------------------------------------------------------

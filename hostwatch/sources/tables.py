@@ -1,7 +1,9 @@
 """Readers for the stored tables, always with a declared schema.
 
-A *warehouse* is a folder holding one Parquet dataset per table, named ``<table>.parquet``.
-Readers return typed frames: timestamps parsed row by row, NaN turned into null.
+A *warehouse* is a folder holding one Parquet dataset per table, named ``<table>.parquet``. Tables that
+came from elsewhere hold times as text. Those that the jobs here write are typed: readings by day, and the
+results and the model of each training run in a folder of their own, of which readers take the newest complete one.
+Readers return typed frames either way: timestamps parsed row by row, NaN turned into null.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.errors import AnalysisException
 
 from hostwatch import schema as S
 from hostwatch.functions.timestamps import parse_local_timestamp, parse_result_timestamp
+from hostwatch.sources import versions
 
 
 def table_path(warehouse: str, name: str) -> str:
@@ -20,9 +23,25 @@ def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}.parquet"
 
 
+#: Tables that a training run publishes together.
+RUN_TABLES = ("anomaly_results", "scaler_params", "forest_nodes", "model_params")
+
+
+def runs_root(warehouse: str) -> str:
+    """Where a warehouse keeps its training runs."""
+    return f"{warehouse.rstrip('/')}/runs"
+
+
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """Read a stored table as it is on disk, with its declared schema."""
-    return spark.read.schema(S.STORED_SCHEMAS[name]).parquet(table_path(warehouse, name))
+    path = table_path(warehouse, name)
+    if name in RUN_TABLES and (run := versions.newest(spark, runs_root(warehouse))[0]):
+        return spark.read.schema(S.RESULTS_TYPED if name == "anomaly_results" else S.STORED_SCHEMAS[name]).parquet(f"{run}/{name}")
+    if name == "training_runs" and isinstance(spark.read.parquet(path).schema["features_used"].dataType, T.ArrayType):
+        return spark.read.schema(S.TRAINING_RUNS_TYPED).parquet(path)
+    stored = spark.read.schema(S.STORED_SCHEMAS[name]).parquet(path)
+    # Spark adds the columns that folders stand for. Only the typed table has a folder for each day.
+    return spark.read.schema(S.METRICS_TABLE).parquet(path) if name == "metrics" and "day" in stored.columns else stored
 
 
 def nan_to_null(df: DataFrame, columns=None) -> DataFrame:

@@ -53,7 +53,7 @@ def test_approx_severity_within_bounds(spark, warehouse):
        st.sampled_from([0.0, 0.25, 0.5, 0.9, 0.995, 1.0]))
 def test_exact_quantile_matches_sorted_list(spark, values, q):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    assert exact_quantiles(df, "x", [q], bins=3, final_rows=2) == [interpolated_quantile(sorted(values), q)]
+    assert exact_quantiles(df, "x", [q], final_rows=2) == [interpolated_quantile(sorted(values), q)]
 
 
 def test_host_scores_counts_exact_and_quantiles_within_sketch_error(spark):

@@ -21,7 +21,7 @@ def test_raw_to_reports(spark, tmp_dir):
     assert metrics.count() == TB.read_table(spark, wh, "raw_readings").select("id").distinct().count()
 
     run = TR.training_job(spark, metrics, os.path.join(tmp_dir, "runs"), n_estimators=50)
-    results = TR.published_results(spark, os.path.join(tmp_dir, "runs"))
+    results = TB.load_results(spark, os.path.join(tmp_dir, "runs"))
     n = results.count()
     flagged = results.where("is_anomaly = 1").count()
     assert n == run.results.count() > 0 and 0 < flagged <= 0.02 * n + 1

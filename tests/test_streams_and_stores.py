@@ -76,6 +76,42 @@ def test_batch_ingest_in_splits_equals_one_run(spark, sf0001, tmp_dir):
     assert_same_rows(_sorted(ST.read_metrics_table(spark, table)), _sorted(IN.derive_metrics(raw)), ordered=True)
 
 
+@pytest.mark.parametrize("share_written", [0, 3, 1])
+def test_ingest_can_be_repeated_after_a_failure(spark, sf0001, tmp_dir, monkeypatch, share_written):
+    """A run that stops with none, a third or all of its rows appended is repeated, and later ids follow."""
+    raw = TB.read_table(spark, sf0001, "raw_readings")
+    parts = [spark.read.schema(S.RAW_READINGS).parquet(p) for p in split_by_id(raw, os.path.join(tmp_dir, "parts"), 3)]
+    table = os.path.join(tmp_dir, "metrics")
+    IN.ingest_raw_readings(spark, parts[0], table)
+
+    def fail(spark, rows, path, **options):
+        if share_written:
+            append(spark, rows.where(F.col("id") % share_written == 0), path, **options)
+        raise OSError("stopped")
+
+    append = ST.metrics_append
+    monkeypatch.setattr(ST, "metrics_append", fail)
+    with pytest.raises(OSError):
+        IN.ingest_raw_readings(spark, parts[1], table)
+    monkeypatch.undo()
+    IN.ingest_raw_readings(spark, parts[1], table)
+    IN.ingest_raw_readings(spark, parts[2], table)
+    assert_same_rows(_sorted(ST.read_metrics_table(spark, table)), _sorted(IN.derive_metrics(raw)), ordered=True)
+
+
+def test_late_ids_follow_their_stored_neighbours(spark, sf0001, tmp_dir):
+    """Ids that arrive below stored ones continue from the rows just before them, in ranges of a few rows as well."""
+    raw = TB.read_table(spark, sf0001, "raw_readings")
+    late = (F.col("id") % 50 == 0)
+    table = os.path.join(tmp_dir, "metrics")
+    IN.ingest_raw_readings(spark, raw.where(~late), table)
+    stored, (state, _) = ST.read_metrics_table(spark, table), IN.read_host_state(spark, table)
+    new = raw.where(late).dropDuplicates(["id"])
+    want = _sorted(IN.derive_metrics(raw).where(late))
+    for rows in (5, 10_000):
+        assert_same_rows(_sorted(IN.derive_metrics(new, IN.rows_before(stored, state, new, rows))), want, ordered=True)
+
+
 def test_stream_score_equals_batch(spark, sf0001, tmp_dir):
     metrics = TB.read_table(spark, sf0001, "metrics")
     parts = split_by_id(metrics, os.path.join(tmp_dir, "parts"), 3)
@@ -181,7 +217,7 @@ def test_training_job_publishes_after_writes(spark, sf0001, tmp_dir):
     assert (run1.run_id, run2.run_id) == (1, 2)
     log = ST.read_run_log(spark, run2.log_path).collect()
     assert len(log) == 2 and {r.model_name for r in log} == {S.MODEL_NAME}
-    assert TR.published_results(spark, tmp_dir).count() == run2.results.count()
+    assert TB.load_results(spark, tmp_dir).count() == run2.results.count()
     flagged = run2.results.where("is_anomaly = 1").count()
     assert flagged <= 0.02 * run2.results.count() + 1
     empty = metrics.limit(0)
