@@ -19,6 +19,7 @@ ISO_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(
 SPACED_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
 MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 _EPOCH_TEXT = "1970-01-01 00:00:00"
@@ -46,6 +47,11 @@ def epoch_micros(ts: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_TEXT).cast(T.TimestampNTZType()), ts)
 
 
+def hour_start(ts: Column) -> Column:
+    """The start of the clock hour that a ``timestamp_ntz`` lies in."""
+    return F.timestamp_add("MICROSECOND", -F.pmod(epoch_micros(ts), F.lit(MICROS_PER_HOUR)), ts)
+
+
 def minutes_between(earlier: Column, later: Column) -> Column:
     """Fractional minutes from ``earlier`` to ``later``, exact to the microsecond."""
     return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(float(MICROS_PER_MINUTE))

@@ -18,10 +18,11 @@ from pyspark.sql import types as T
 
 from hostwatch import schema as S
 from hostwatch.functions.timestamps import (MICROS_PER_DAY, as_ntz, days_before, epoch_micros,
-                                            parse_result_timestamp)
+                                            hour_start, parse_result_timestamp)
 from hostwatch.operators.explain import sample_z, scalars, with_table_stats
 from hostwatch.operators.ordered import DEFAULT_ROWS_PER_BUCKET, range_bucket, with_previous
-from hostwatch.operators.series import week_start
+from hostwatch.operators.scaling import scaler_fit
+from hostwatch.operators.series import host_status, week_start
 
 RENAMES = {"is_anomaly": "anomaly_flag", "anomaly_strength": "severity", "top_driver": "dominant_driver"}
 
@@ -427,3 +428,42 @@ def host_weekly_flags(results: DataFrame) -> DataFrame:
     w = Window.partitionBy("host").orderBy("week_start")
     return weekly.select("host", "week_start", "row_count", "anomalies",
                          (F.col("anomalies") - F.lag("anomalies").over(w)).alias("anomaly_change"))
+
+
+def fleet_report(metrics: DataFrame, results: DataFrame) -> DataFrame:
+    """Per host: readings, latest time and health, and how many of its readings were scored and flagged."""
+    scored = results.groupBy("host").agg(F.count(F.lit(1)).alias("scored_rows"), F.count_if(F.col("is_anomaly") == 1).alias("anomalies"))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    return host_status(metrics).join(scored, "host", "left").select(
+        "host", "readings", "latest_timestamp", "status", count("scored_rows").alias("scored_rows"), count("anomalies").alias("anomalies"),
+        F.try_divide(100.0 * F.col("anomalies"), F.col("scored_rows")).alias("anomaly_rate"))
+
+
+def shared_incidents(results: DataFrame) -> DataFrame:
+    """Clock hours in which at least two hosts had flagged readings: hosts with any reading, hosts and readings flagged, the
+    flagged hosts by name, and the most frequent driver among them (ties to the first by name, null if none is known)."""
+    flagged = F.col("is_anomaly") == 1
+    hours = results.where(F.col("timestamp").isNotNull()).select(
+        hour_start(F.col("timestamp")).alias("hour_start"), "host", "top_driver", F.coalesce(flagged, F.lit(False)).alias("flagged"))
+    # First one row per hour, host and driver, so that a busy hour or host moves few rows.
+    counts = hours.groupBy("hour_start", "host", "top_driver").agg(F.count_if("flagged").alias("n"))
+    hosts = counts.groupBy("hour_start", "host").agg(F.sum("n").alias("n")).groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("scored_hosts"), F.count_if(F.col("n") > 0).alias("flagged_hosts"), F.sum("n").alias("flagged_readings"),
+        F.sort_array(F.collect_list(F.when(F.col("n") > 0, F.col("host")))).alias("hosts"))
+    drivers = counts.where((F.col("n") > 0) & F.col("top_driver").isNotNull()).groupBy("hour_start", "top_driver").agg(F.sum("n").alias("n"))
+    drivers = drivers.groupBy("hour_start").agg(F.min(F.struct((-F.col("n")).alias("n"), "top_driver"))["top_driver"].alias("top_driver"))
+    return hosts.where(F.col("flagged_hosts") >= 2).join(drivers, "hour_start", "left")
+
+
+def model_drift(cleaned: DataFrame, scored: DataFrame, scaler: DataFrame, params: DataFrame) -> DataFrame:
+    """Per model feature, the mean and deviation stored with the model and those of ``cleaned`` readings now, and on every row the
+    share of ``scored`` readings that the model flags next to the share it was made to flag. Without readings these are null."""
+    now = scaler_fit(cleaned).select("position", F.col("mean").alias("current_mean"),
+                                     F.when(F.col("mean").isNotNull(), F.col("scale")).alias("current_scale"))
+    flagged = scored.agg(F.try_divide(100.0 * F.count_if(F.col("is_anomaly") == 1), F.count(F.lit(1))).alias("p")).select("p").scalar()
+    stored = scaler.select("position", "feature", F.col("mean").alias("stored_mean"), F.col("scale").alias("stored_scale"))
+    return stored.join(now, "position", "left").select(
+        "position", "feature", "stored_mean", "stored_scale", "current_mean", "current_scale",
+        ((F.col("current_mean") - F.col("stored_mean")) / F.col("stored_scale")).alias("mean_shift"),
+        (F.col("current_scale") / F.col("stored_scale")).alias("scale_ratio"), flagged.alias("flagged_percent"),
+        (100.0 * params.select("contamination").scalar()).alias("expected_percent"))

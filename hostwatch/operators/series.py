@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostwatch import schema as S
-from hostwatch.functions.timestamps import days_before, epoch_micros, minutes_between, as_ntz
+from hostwatch.functions.timestamps import MICROS_PER_DAY, as_ntz, days_before, epoch_micros, minutes_between
 from hostwatch.operators.ordered import DEFAULT_ROWS_PER_BUCKET, range_bucket, with_previous
 
 COUNTERS = {"net_sent_total_mb": "net_sent_delta_mb", "net_recv_total_mb": "net_recv_delta_mb"}
@@ -151,6 +151,15 @@ def current_reading(metrics: DataFrame) -> DataFrame:
     return agg.where(F.col("r").isNotNull()).select("r.*")
 
 
+def host_status(metrics: DataFrame) -> DataFrame:
+    """Per host: readings, latest valid time, and health by the latest reading."""
+    latest = metrics.groupBy("host").agg(
+        F.count(F.lit(1)).alias("readings"), F.max("timestamp").alias("latest_timestamp"),
+        _latest(["cpu_percent", "memory_percent", "disk_percent"]).alias("r"))
+    status = health_status(F.col("r.cpu_percent"), F.col("r.memory_percent"), F.col("r.disk_percent"))
+    return latest.select("host", "readings", "latest_timestamp", status.alias("status"))
+
+
 def fleet_health_coverage(metrics: DataFrame, limit_minutes: float = S.GAP_LIMIT_MINUTES,
                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per host: readings, first and last valid time, gap count, and current health."""
@@ -316,3 +325,23 @@ def host_drift_alerts(metrics: DataFrame, limit: float = 2.0) -> DataFrame:
             .withColumn("change", F.col("weekly_mean") - F.col("previous_mean"))
             .where(F.abs("change") > limit + 1e-9)
             .select("host", "week", "metric", "previous_mean", "weekly_mean", "change"))
+
+
+def disk_forecast(metrics: DataFrame, level: float = S.DISK_WARNING) -> DataFrame:
+    """Per host, the straight line that fits its disk use best, and the days until that line reaches ``level``.
+
+    Readings count if they have a valid time and a disk use from 0 to 100. The slope is in percentage points per day. Once the line
+    is at the level, no days are left; if it doesn't rise, there is no such day (null). With a single time there is no line.
+    """
+    days = epoch_micros("timestamp") / F.lit(float(MICROS_PER_DAY))
+    y, x = F.col("disk_percent"), F.col("x")
+    # Spark adds up distances from running means, so large time values cost no precision.
+    fit = (metrics.where(F.col("timestamp").isNotNull() & y.between(0.0, 100.0)).withColumn("x", days).groupBy("host").agg(
+        F.count(F.lit(1)).alias("readings"), F.max("timestamp").alias("latest_timestamp"), F.min("timestamp").alias("first"),
+        F.max("x").alias("last_x"), F.regr_slope(y, x).alias("slope"), F.avg("x").alias("mean_x"), F.avg(y).alias("mean_y")))
+    slope = F.when(F.col("first") < F.col("latest_timestamp"), F.when(F.abs("slope") <= 1e-9, 0.0).otherwise(F.col("slope")))
+    fit = fit.withColumn("slope_per_day", slope).withColumn(
+        "disk_level", F.col("mean_y") + F.col("slope_per_day") * (F.col("last_x") - F.col("mean_x")))
+    left = (F.when(F.col("disk_level") >= level - 1e-9, 0.0)
+            .when(F.col("slope_per_day") > 0, (level - F.col("disk_level")) / F.col("slope_per_day")))
+    return fit.select("host", "readings", "latest_timestamp", "slope_per_day", "disk_level", left.alias("days_left"))

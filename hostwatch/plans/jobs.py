@@ -16,17 +16,21 @@ from hostwatch import schema as S
 from hostwatch.functions import formatting as FM
 from hostwatch.functions.timestamps import parse_local_timestamp
 from hostwatch.operators import cleaning as C
+from hostwatch.operators import context as CX
+from hostwatch.operators import detectors as D
 from hostwatch.operators import explain as E
 from hostwatch.operators import reports as R
 from hostwatch.operators import scaling as SC
 from hostwatch.operators import series as SR
 from hostwatch.plans import ingest as IN
 from hostwatch.plans import pages as PG
+from hostwatch.plans import refresh as RF
 from hostwatch.plans import training as TR
 from hostwatch.session import scratch_path
 from hostwatch.sources import exports as EX
 from hostwatch.sources import store as ST
 from hostwatch.sources import tables as TB
+from hostwatch.streaming import alerts as SA
 from hostwatch.streaming import ingest as SI
 from hostwatch.streaming import scoring as SS
 from hostwatch.streaming import status as SH
@@ -443,6 +447,34 @@ def strangest_readings(spark: SparkSession, wh: str, n: int = 10) -> DataFrame:
     return TR.strangest_readings(_cleaned(spark, wh), scaler, nodes, params, n)
 
 
+def context_features(spark: SparkSession, wh: str) -> DataFrame:
+    """Each reading against its own host's last day, and network traffic per minute."""
+    return CX.context_features(_metrics(spark, wh))
+
+
+def detector_comparison(spark: SparkSession, wh: str) -> DataFrame:
+    """Cleaned readings that the stored forest or a simpler detector flags; how often two agree is written beside them."""
+    cleaned = _cleaned(spark, wh)
+    z = SC.standardize(cleaned, SC.fit_scaler_values(cleaned)[0])
+    largest = F.greatest(*[F.abs(c) for c in TR.Z_COLUMNS])
+    # The forest standardizes with its own stored scaler, so the other detectors' values come first.
+    rated = z.withColumns({"distance": D.mahalanobis_distance(z, S.FEATURES), "max_zscore": largest}).drop(*TR.Z_COLUMNS)
+    folder = scratch_path(spark, "detectors")
+    scored = TR.score_with_model(rated, *_model(spark, wh)).select("id", "host", "timestamp", *D.DETECTORS)
+    scored.write.parquet(f"{folder}/rated")
+    flagged = D.flag_highest(spark.read.schema(scored.schema).parquet(f"{folder}/rated")).where(" + ".join(D.DETECTORS.values()) + " > 0")
+    flagged.write.parquet(f"{folder}/flagged")
+    flagged = spark.read.schema(flagged.schema).parquet(f"{folder}/flagged")
+    D.detector_agreement(flagged).write.parquet(f"{folder}/agreement")
+    return flagged
+
+
+def model_drift(spark: SparkSession, wh: str) -> DataFrame:
+    """How far each feature has moved since the stored model was trained, and how much the model flags now."""
+    cleaned, (scaler, nodes, params) = _cleaned(spark, wh), _model(spark, wh)
+    return R.model_drift(cleaned, TR.score_with_model(cleaned, scaler, nodes, params), scaler, params)
+
+
 def anomaly_scoring(spark: SparkSession, wh: str) -> DataFrame:
     """Every cleaned reading scored, flagged and explained by a freshly fitted model."""
     return TR.anomaly_scoring(_cleaned(spark, wh))
@@ -523,6 +555,11 @@ def ingest_raw_readings(spark: SparkSession, wh: str) -> DataFrame:
     return ST.read_metrics_table(spark, path)
 
 
+def fleet_refresh(spark: SparkSession, wh: str) -> DataFrame:
+    """Raw samples to a report on each host, through a fresh warehouse of stored readings, results, model and exports."""
+    return RF.refresh_fleet(spark, TB.read_table(spark, wh, "raw_readings"), scratch_path(spark, "warehouse"))
+
+
 # --- streams -------------------------------------------------------------------------------------
 
 def stream_ingest(spark: SparkSession, wh: str) -> DataFrame:
@@ -551,6 +588,14 @@ def stream_host_status(spark: SparkSession, wh: str) -> DataFrame:
     return SH.current_status(spark, table)
 
 
+def stream_anomaly_alerts(spark: SparkSession, wh: str) -> DataFrame:
+    """An alert for each high-risk anomaly among the raw samples, raised by a stream and read back."""
+    folder = scratch_path(spark, "alerts")
+    SA.start_alerts(spark, wh, f"{folder}/metrics", f"{folder}/alerts", f"{folder}/checkpoint", *_model(spark, wh),
+                    pattern="raw_readings.parquet").awaitTermination()
+    return spark.read.schema(SA.ALERTS).parquet(f"{folder}/alerts")
+
+
 # --- pages ---------------------------------------------------------------------------------------
 
 def overview_page(spark: SparkSession, wh: str) -> DataFrame:
@@ -608,3 +653,13 @@ def host_scores(spark: SparkSession, wh: str) -> DataFrame:
 def host_weekly_flags(spark: SparkSession, wh: str) -> DataFrame:
     """Per host and week: scored and flagged rows, and the change from the previous week."""
     return R.host_weekly_flags(_results(spark, wh))
+
+
+def disk_forecast(spark: SparkSession, wh: str, level: float = S.DISK_WARNING) -> DataFrame:
+    """Per host, how fast the disk is filling and how many days remain until it reaches the warning level."""
+    return SR.disk_forecast(_metrics(spark, wh), level)
+
+
+def shared_incidents(spark: SparkSession, wh: str) -> DataFrame:
+    """Hours in which several hosts were flagged together."""
+    return R.shared_incidents(_results(spark, wh))
