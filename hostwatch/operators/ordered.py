@@ -85,3 +85,35 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
         f"{prefix}exists": has_prev | F.col(_CARRY).isNotNull(),
     })
     return out.drop(_BUCKET, _HAS_PREV, _CARRY)
+
+
+#: How running values of two consecutive parts of a series are put together.
+_COMBINE = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), "max": F.greatest, "min": F.least,
+            "last": lambda a, b: F.coalesce(b, a)}
+_AGGREGATE = {"sum": F.sum, "max": F.max, "min": F.min}
+
+
+def with_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, values: dict[str, tuple[str, Column]],
+                 own: bool = True) -> DataFrame:
+    """Add running values along a series: for each name in ``values``, the ``sum``, ``max``, ``min`` or ``last`` non-null value of an
+    expression over all rows of the same ``keys`` up to and including each row, or without ``own`` before each row.
+
+    As in :func:`with_previous`, ``order`` names columns that form a total order, and ``bucket`` never decreases along it.
+    Each bucket is run through by itself and starts from the result of those before it.
+    """
+    keys, names = list(keys), list(values)
+    inputs = {f"_in_{n}": x for n, (_, x) in values.items()}
+    d = df.withColumn(_BUCKET, bucket).withColumns(inputs)
+    inside = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if own else -1)
+    place = F.struct(*order)
+    local = {n: F.last(f"_in_{n}", ignorenulls=True).over(inside) if kind == "last" else _AGGREGATE[kind](f"_in_{n}").over(inside)
+             for n, (kind, _) in values.items()}
+    whole = d.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col(_BUCKET).alias("_bb")).agg(*[
+        F.max_by(f"_in_{n}", F.when(F.col(f"_in_{n}").isNotNull(), place)).alias(n) if kind == "last" else _AGGREGATE[kind](f"_in_{n}").alias(n)
+        for n, (kind, _) in values.items()])
+    before = Window.partitionBy(*[f"_k{i}" for i in range(len(keys))]).orderBy("_bb").rowsBetween(Window.unboundedPreceding, -1)
+    carry = whole.select(*[f"_k{i}" for i in range(len(keys))], "_bb", *[
+        (F.last(n, ignorenulls=True) if kind == "last" else _AGGREGATE[kind](n)).over(before).alias(f"_before_{n}") for n, (kind, _) in values.items()])
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)] + [F.col(_BUCKET).eqNullSafe(F.col("_bb"))]
+    out = d.withColumns(local).join(carry, same, "left")
+    return out.withColumns({n: _COMBINE[kind](F.col(f"_before_{n}"), F.col(n)) for n, (kind, _) in values.items()}).select(*df.columns, *names)

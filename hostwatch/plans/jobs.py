@@ -33,6 +33,7 @@ from hostwatch.sources import tables as TB
 from hostwatch.streaming import alerts as SA
 from hostwatch.streaming import ingest as SI
 from hostwatch.streaming import scoring as SS
+from hostwatch.streaming import silence as SL
 from hostwatch.streaming import status as SH
 
 # Default clock for "recent" selections over the stored span.
@@ -596,6 +597,13 @@ def stream_anomaly_alerts(spark: SparkSession, wh: str) -> DataFrame:
     return spark.read.schema(SA.ALERTS).parquet(f"{folder}/alerts")
 
 
+def stream_silence_alerts(spark: SparkSession, wh: str, limit_minutes: float = S.GAP_LIMIT_MINUTES) -> DataFrame:
+    """An alert for each time that a host stopped reporting while others went on, raised by a stream and read back."""
+    folder = scratch_path(spark, "silence_alerts")
+    SL.start_silence_alerts(spark, wh, f"{folder}/alerts", f"{folder}/checkpoint", limit_minutes, pattern="raw_readings.parquet").awaitTermination()
+    return spark.read.schema(SL.ALERTS).parquet(f"{folder}/alerts")
+
+
 # --- pages ---------------------------------------------------------------------------------------
 
 def overview_page(spark: SparkSession, wh: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     # Adaptive execution sizes shuffle partitions from runtime statistics, splits skewed join
@@ -40,6 +40,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/hostwatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame to a fresh scratch folder and read it back, so that it is computed once and outlives lost executors."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
     """Turn on adaptive execution, Arrow transfer and a UTC session clock."""
     for k, v in RECOMMENDED_CONF.items():
