@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hostwatch import schema as S
 from hostwatch.functions import formatting as FM
 from hostwatch.functions.timestamps import parse_local_timestamp
+from hostwatch.operators import baselines as B
 from hostwatch.operators import cleaning as C
 from hostwatch.operators import context as CX
 from hostwatch.operators import detectors as D
@@ -22,6 +23,7 @@ from hostwatch.operators import explain as E
 from hostwatch.operators import reports as R
 from hostwatch.operators import scaling as SC
 from hostwatch.operators import series as SR
+from hostwatch.operators import shifts as SF
 from hostwatch.plans import ingest as IN
 from hostwatch.plans import pages as PG
 from hostwatch.plans import refresh as RF
@@ -671,3 +673,13 @@ def disk_forecast(spark: SparkSession, wh: str, level: float = S.DISK_WARNING) -
 def shared_incidents(spark: SparkSession, wh: str) -> DataFrame:
     """Hours in which several hosts were flagged together."""
     return R.shared_incidents(_results(spark, wh))
+
+
+def hour_of_week_baselines(spark: SparkSession, wh: str) -> DataFrame:
+    """What is normal for each host at each hour of the week, from sketches that are stored for later readings."""
+    return B.baselines(B.add_readings(spark, _metrics(spark, wh), scratch_path(spark, "baselines")))
+
+
+def level_shifts(spark: SparkSession, wh: str, slack: float = 0.5, limit: float = 10.0) -> DataFrame:
+    """When a host's CPU, memory or disk use moved to another level and stayed there."""
+    return SF.level_shifts(_metrics(spark, wh), slack, limit)
