@@ -128,7 +128,6 @@ def fit_forest(z: DataFrame, z_columns: Sequence[str], n_estimators: int = S.N_E
         raise ValueError("cannot fit an isolation forest on no rows")
     psi = min(max_samples, n)
     pool = min(n, n_estimators * psi)
-    max_depth = int(math.ceil(math.log2(max(psi, 2))))
 
     hashed = z.select(F.xxhash64(F.lit(seed), F.col(id_column)).alias("_h"),
                       F.col(id_column).alias("_id"), *z_columns)
@@ -139,7 +138,13 @@ def fit_forest(z: DataFrame, z_columns: Sequence[str], n_estimators: int = S.N_E
     slots = (spark.range(n_estimators * psi)
              .select((F.col("id") / psi).cast("int").alias("tree"),
                      ((F.col("id") % psi + (F.col("id") / psi).cast("long") * psi) % pool).alias("_rank")))
-    members = slots.join(ranked, "_rank").select("tree", *z_columns)
+    return grow_forest(slots.join(ranked, "_rank").select("tree", *z_columns), z_columns, n_estimators, psi, seed)
+
+
+def grow_forest(members: DataFrame, z_columns: Sequence[str], n_estimators: int, psi: int, seed: int = S.SEED) -> ForestModel:
+    """Grow each tree on its own ``members`` (tree, z-scores), at most ``psi`` of them."""
+    z_columns, spark = list(z_columns), members.sparkSession
+    max_depth = int(math.ceil(math.log2(max(psi, 2))))
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree = int(pdf["tree"].iloc[0])

@@ -16,6 +16,7 @@ from hostwatch import schema as S
 from hostwatch.functions import formatting as FM
 from hostwatch.functions.timestamps import parse_local_timestamp
 from hostwatch.operators import baselines as B
+from hostwatch.operators import boots as BT
 from hostwatch.operators import cleaning as C
 from hostwatch.operators import context as CX
 from hostwatch.operators import detectors as D
@@ -28,6 +29,7 @@ from hostwatch.plans import ingest as IN
 from hostwatch.plans import pages as PG
 from hostwatch.plans import refresh as RF
 from hostwatch.plans import training as TR
+from hostwatch.plans import upkeep as UP
 from hostwatch.session import scratch_path
 from hostwatch.sources import exports as EX
 from hostwatch.sources import store as ST
@@ -683,3 +685,24 @@ def hour_of_week_baselines(spark: SparkSession, wh: str) -> DataFrame:
 def level_shifts(spark: SparkSession, wh: str, slack: float = 0.5, limit: float = 10.0) -> DataFrame:
     """When a host's CPU, memory or disk use moved to another level and stayed there."""
     return SF.level_shifts(_metrics(spark, wh), slack, limit)
+
+
+def memory_leaks(spark: SparkSession, wh: str) -> DataFrame:
+    """How fast memory use grew during each boot of a host."""
+    return BT.memory_leaks(TB.load_raw_readings(spark, wh))
+
+
+def recent_forest(spark: SparkSession, wh: str, half_life_days: float = 7.0) -> DataFrame:
+    """The forest refitted on samples that favour recent readings: how often each reading was drawn, and its score."""
+    return TR.recent_forest(spark, _cleaned(spark, wh), scratch_path(spark, "recent_forest"), half_life_days)
+
+
+def metrics_repair(spark: SparkSession, wh: str) -> DataFrame:
+    """The stored series without double inserts and with deltas in order of time, written as a table by day and read back."""
+    folder = scratch_path(spark, "repaired")
+    return UP.repair_table(spark, TB.read_table(spark, wh, "metrics"), f"{folder}/metrics", f"{folder}/quarantine").drop("day")
+
+
+def series_compaction(spark: SparkSession, wh: str, keep_days: float = 7) -> DataFrame:
+    """One summary per host and hour for all readings but those of the last days."""
+    return UP.compact_series(spark, _metrics(spark, wh), scratch_path(spark, "series"), keep_days)

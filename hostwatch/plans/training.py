@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostwatch import schema as S
-from hostwatch.operators import cleaning, explain, forest, scaling
+from hostwatch.operators import cleaning, explain, forest, recent_samples, scaling
 from hostwatch.session import checkpoint_root
 from hostwatch.sources import store, tables, versions
 
@@ -36,9 +36,11 @@ def _durable(df: DataFrame) -> DataFrame:
 
 def fit_and_score(cleaned: DataFrame, features: Sequence[str] = S.FEATURES,
                   contamination: float = S.CONTAMINATION, seed: int = S.SEED,
-                  n_estimators: int = S.N_ESTIMATORS, max_samples: int = S.MAX_SAMPLE_SIZE):
+                  n_estimators: int = S.N_ESTIMATORS, max_samples: int = S.MAX_SAMPLE_SIZE, sample: DataFrame | None = None):
     """Fit scaler and forest on ``cleaned`` and return (scored rows with z-scores, model).
 
+    ``sample`` may hold the rows (tree, features) that each tree is to be grown on; otherwise all rows have the same chance.
+
     The training rows are checkpointed once, so fitting, scoring and calibrating read them back
     instead of re-reading and re-cleaning the source table each time.
     """
@@ -50,7 +52,11 @@ def fit_and_score(cleaned: DataFrame, features: Sequence[str] = S.FEATURES,
     scaler = scaling.scaler_frame(spark, sc_values)
     z_cols = [scaling.zscore_column(f) for f in features]
     z = scaling.standardize(cleaned, sc_values)
-    model = forest.fit_forest(z, z_cols, n_estimators, max_samples, seed, n_rows=n)
+    if sample is None:
+        model = forest.fit_forest(z, z_cols, n_estimators, max_samples, seed, n_rows=n)
+    else:
+        members = scaling.standardize(sample, sc_values).select("tree", *z_cols)
+        model = forest.grow_forest(members, z_cols, n_estimators, min(max_samples, n), seed)
     raw = _durable(forest.with_raw_score(z, model, z_cols, "_raw_score"))
     forest.calibrate(raw, model, contamination, "_raw_score")
     scored = (raw.withColumn("anomaly_score", F.col("_raw_score") - F.lit(float(model.offset)))
@@ -148,3 +154,20 @@ def strangest_readings(cleaned: DataFrame, scaler: DataFrame, nodes: DataFrame,
     # Sort and limit last, so the plan is a bounded top-k (TakeOrderedAndProject), not a full sort.
     return (out.select("id", "host", "timestamp", "anomaly_score", "top_driver", "explanation")
             .orderBy(F.col("anomaly_score").desc(), F.col("id").asc()).limit(n))
+
+
+def recent_forest(spark: SparkSession, cleaned: DataFrame, store_path: str, half_life_days: float = 7.0,
+                  n_estimators: int = S.N_ESTIMATORS, max_samples: int = S.MAX_SAMPLE_SIZE, seed: int = S.SEED) -> DataFrame:
+    """Refit the forest on samples that favour recent readings, and score all ``cleaned`` ones with it.
+
+    The samples at ``store_path`` are updated with these readings, and the model is stored there, too. Returns id, timestamp,
+    times_drawn (the number of trees grown on the reading), anomaly_score and is_anomaly.
+    """
+    cleaned = _durable(cleaned)
+    sample = recent_samples.add_readings(spark, cleaned, f"{store_path}/samples", n_estimators, max_samples, half_life_days, seed)
+    scored, model = fit_and_score(cleaned, seed=seed, n_estimators=n_estimators, max_samples=max_samples, sample=sample)
+    folder = versions.new_folder(f"{store_path}/models")
+    store.save_model(model.scaler, model.forest.nodes, model.forest.params_frame(spark), folder)
+    versions.announce(spark, folder, versions.newest(spark, f"{store_path}/models")[1] + 1)
+    drawn = sample.groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("times_drawn"))
+    return scored.join(drawn, "id", "left").select("id", "timestamp", F.coalesce("times_drawn", F.lit(0)).alias("times_drawn"), "anomaly_score", "is_anomaly")

@@ -8,7 +8,7 @@ Readers return typed frames either way: timestamps parsed row by row, NaN turned
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -51,11 +51,15 @@ def nan_to_null(df: DataFrame, columns=None) -> DataFrame:
     return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in columns})
 
 
+def reading_time(stored: DataFrame) -> Column:
+    """The time of stored readings, which may be text."""
+    typed = isinstance(stored.schema["timestamp"].dataType, T.TimestampNTZType)
+    return F.col("timestamp") if typed else parse_local_timestamp("timestamp")
+
+
 def typed_metrics(stored: DataFrame) -> DataFrame:
     """Stored metrics rows with ``timestamp`` parsed and NaN as null, in the table's column order."""
-    df = stored
-    if not isinstance(df.schema["timestamp"].dataType, T.TimestampNTZType):
-        df = df.withColumn("timestamp", parse_local_timestamp("timestamp"))
+    df = stored.withColumn("timestamp", reading_time(stored))
     doubles = [c for c in S.METRICS_TYPED.fieldNames() if c in df.columns
                and isinstance(df.schema[c].dataType, T.DoubleType)]
     return nan_to_null(df, doubles)
