@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import pre_tokenizers
 
 from hostwatch.llm.piece_cache import PieceCache, text_groups
 from hostwatch.llm.words import SpanHashes
@@ -85,6 +86,8 @@ class BytePairs:
             start = token[0] << 8 | token[1]
             self.longest[start] = max(self.longest[start], len(token))
         self.words = regex.compile(WORDS)
+        self.library = pre_tokenizers.ByteLevel(add_prefix_space=False)
+        self.agreed, self.disputed = set(map(chr, range(128))), set()
         self.unsafe = regex.compile(r"\s (?:\s|\Z)")
         self.cut = regex.compile("|".join(f"({regex.escape(x)})" for x in self.special)) if self.special else None
         self.cache = PieceCache(self.pieces, self.encode_pieces, KEPT_PIECES)
@@ -180,10 +183,26 @@ class BytePairs:
         blob, cuts = tokens[order].astype("<u4").tobytes(), (4 * np.searchsorted(owner[order], np.arange(len(words) + 1))).tolist()
         return [blob[a:b] for a, b in zip(cuts, cuts[1:])]
 
+    def library_words(self, text: str) -> list[str]:
+        """The words of a text as the tokenizers library splits it."""
+        return [text[a:b] for _, (a, b) in self.library.pre_tokenize_str(text)]
+
+    def is_disputed(self, text: str) -> bool:
+        """Whether a text has characters that the library sorts otherwise than the pattern does, as its Unicode tables are of another
+        year. Each character is tried once, next to a letter, a digit and a sign."""
+        if text.isascii():
+            return False
+        for c in set(text) - self.agreed - self.disputed:
+            same = all(self.words.findall(x + c) == self.library_words(x + c) for x in "a1!")
+            (self.agreed if same else self.disputed).add(c)
+        return bool(self.disputed) and not self.disputed.isdisjoint(text)
+
     def pieces(self, text: str) -> list[str]:
         """Parts of a text that are encoded alone: cut at special tokens and before most single blanks."""
         if self.cut and self.cut.search(text):
             return [p for part in self.cut.split(text) if part for p in ([part] if part in self.special else self.pieces(part))]
+        if self.is_disputed(text):
+            return self.library_words(text)
         if self.unsafe.search(text):
             return self.words.findall(text)
         first, *others = text.split(" ")
@@ -191,7 +210,8 @@ class BytePairs:
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece as little-endian 32-bit integers."""
-        split = [[] if p in self.special else self.words.findall(p) for p in pieces]
+        # Pieces with disputed characters are words already.
+        split = [[] if p in self.special else [p] if self.is_disputed(p) else self.words.findall(p) for p in pieces]
         distinct = list(set().union(*split))
         ids = dict(zip(distinct, self.encode_words([w.encode() for w in distinct]), strict=True))
         return [np.array([self.special[p]], "<u4").tobytes() if p in self.special else b"".join(map(ids.__getitem__, s))
@@ -217,12 +237,16 @@ def read_vocabulary(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-def encode_and_decode(docs: DataFrame, vocabulary: str, columns: list[str], text_col: str = "text") -> DataFrame:
-    """Per document: the given columns, token_ids (little-endian unsigned 32-bit integers) and decoded (their text).
+def encode_and_decode(docs: DataFrame, vocabulary: str, columns: list[str], text_col: str = "text", decode: bool = True) -> DataFrame:
+    """Per document: the given columns, token_ids (little-endian unsigned 32-bit integers) and, with ``decode``, decoded (their text).
 
     vocabulary is the text of a byte-level BPE file. Its special tokens are recognised in texts. Null and empty texts have
-    no ids and decode to an empty text. Every row is encoded alone, so repeated rows and ties need no rule.
+    no ids and decode to an empty text. Every row is encoded alone, so repeated rows and ties need no rule. A given column that is
+    named like a result is an error.
     """
+    names = ["token_ids", "decoded"][:1 + decode]
+    if clash := set(columns) & set(names):
+        raise ValueError(f"columns named like results: {', '.join(sorted(clash))}")
     spread = docs.sparkSession.sparkContext.broadcast(vocabulary)
     rows = docs.select(F.struct(*columns).alias("row"), F.col(text_col).alias("text"))
 
@@ -231,10 +255,9 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, columns: list[str], text
         for batch in batches:
             for first, texts in text_groups(batch.column("text")):
                 ids = pairs.encode(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(first, len(texts)), pa.array(ids, pa.binary()),
-                     pa.array([pairs.decode(x) for x in ids], pa.string())], ["row", "token_ids", "decoded"])
+                results = [pa.array(ids, pa.binary()), *([pa.array([pairs.decode(x) for x in ids], pa.string())] if decode else [])]
+                yield pa.RecordBatch.from_arrays([batch.column("row").slice(first, len(texts)), *results], ["row", *names])
 
-    out = T.StructType([rows.schema["row"], T.StructField("token_ids", T.BinaryType()),
-                        T.StructField("decoded", T.StringType())])
-    return rows.mapInArrow(run, out).select("row.*", "token_ids", "decoded")
+    kinds = [T.BinaryType(), T.StringType()]
+    out = T.StructType([rows.schema["row"], *[T.StructField(name, kind) for name, kind in zip(names, kinds)]])
+    return rows.mapInArrow(run, out).select("row.*", *names)

@@ -28,12 +28,12 @@ SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.Struct
 
 @dataclass
 class ItemWindows:
-    """Windows of one length: sorted hashes, the words they start with and their items; and all items' words."""
+    """The different windows of one length: sorted hashes, a word that each starts with, and the number of its set of items."""
 
     length: int
     hashes: np.ndarray
     first: np.ndarray
-    items: np.ndarray
+    owners: np.ndarray
     sieve: np.ndarray
 
 
@@ -43,20 +43,38 @@ class Items:
     def __init__(self, ids: list[str | None], texts: list[str | None], window: int):
         _, self.data, offsets = next(text_slices(pa.array(texts, pa.large_string()), 1 << 62))
         self.words = Words(self.data, offsets, LETTERS_DIGITS)
-        self.ids, self.windows = ids, []
+        self.windows: list[ItemWindows] = []
+        #: The sets of items that windows stand in. Windows of a passage that many items share have one set.
+        self.owners: list[frozenset[str]] = []
+        numbers: dict[tuple[int, ...], int] = {}
         for length in range(1, window + 1):
             first, hashes = self.words.windows(length)
             rows = self.words.rows[first]
             fits = (self.words.counts[rows] == length) if length < window else np.ones(len(first), dtype=bool)
-            if fits.any():
-                order = np.argsort(hashes[fits], kind="stable")
-                hashes = hashes[fits][order]
-                sieve = np.zeros(int(_SIFT) + 1, dtype=bool)
-                sieve[hashes & _SIFT] = True
-                self.windows.append(ItemWindows(length, hashes, first[fits][order], rows[fits][order], sieve))
+            if not fits.any():
+                continue
+            order = np.lexsort((rows[fits], hashes[fits]))
+            first, hashes, rows = first[fits][order], hashes[fits][order], rows[fits][order]
+            starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+            kept: list[tuple[int, int]] = []
+            for a, b in zip(starts, [*starts[1:], len(hashes)]):
+                # Windows with one hash are nearly always equal; if not, each keeps its own entry.
+                equal = {b"": [a]} if b == a + 1 else {}
+                for i in range(a, b) if b > a + 1 else ():
+                    equal.setdefault(spelled(self.data, self.words, first[i], length), []).append(i)
+                for same in equal.values():
+                    key = (int(rows[same[0]]),) if len(same) == 1 else tuple(np.unique(rows[same]).tolist())
+                    if key not in numbers:
+                        numbers[key] = len(self.owners)
+                        self.owners.append(frozenset(ids[i] for i in key if ids[i] is not None))
+                    kept.append((same[0], numbers[key]))
+            at, owners = np.array(kept).T
+            sieve = np.zeros(int(_SIFT) + 1, dtype=bool)
+            sieve[hashes & _SIFT] = True
+            self.windows.append(ItemWindows(length, hashes[at], first[at], owners, sieve))
 
     def hits(self, words: Words, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(first word, number of words, item) of each window of the documents that stands in an item."""
+        """(first word, number of words, number of the set of items) of each window of the documents that stands in an item."""
         for known in self.windows:
             first, hashes = words.windows(known.length)
             maybe = known.sieve[hashes & _SIFT]
@@ -66,7 +84,7 @@ class Items:
                 own = spelled(data, words, first[i], known.length)
                 for j in range(low[i], high[i]):
                     if spelled(self.data, self.words, known.first[j], known.length) == own:
-                        yield int(first[i]), known.length, int(known.items[j])
+                        yield int(first[i]), known.length, int(known.owners[j])
 
 
 def spelled(data: np.ndarray, words: Words, first: int, length: int) -> bytes:
@@ -79,12 +97,11 @@ def _scan(batches: Iterator[pa.RecordBatch], items: Items, schema: pa.Schema) ->
         for row, data, offsets in text_slices(batch.column("text")):
             words = Words(data, offsets, LETTERS_DIGITS)
             covered = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-            found: list[set[str]] = [set() for _ in words.counts]
-            for first, length, item in items.hits(words, data):
+            found: list[set[int]] = [set() for _ in words.counts]
+            for first, length, owners in items.hits(words, data):
                 covered[first] += 1
                 covered[first + length] -= 1
-                if items.ids[item] is not None:
-                    found[words.rows[first]].add(items.ids[item])
+                found[words.rows[first]].add(owners)
             hit = np.cumsum(covered)[:-1] > 0
             starts, ends = hit.copy(), hit.copy()
             same = words.rows[1:] == words.rows[:-1]
@@ -104,7 +121,7 @@ def _scan(batches: Iterator[pa.RecordBatch], items: Items, schema: pa.Schema) ->
                 kept.column("row"), pa.array(words.counts.astype(np.int64)),
                 spans(starts - text_start, ends + 1 - text_start),
                 spans(words.starts[starts] - byte_start, words.ends[ends] - byte_start),
-                pa.array([sorted(x) for x in found], pa.list_(pa.string()))], schema=schema)
+                pa.array([sorted(set().union(*map(items.owners.__getitem__, x))) for x in found], pa.list_(pa.string()))], schema=schema)
 
 
 def find_test_items(docs: DataFrame, items: DataFrame, columns: list[str], text_col: str = "text",
