@@ -64,14 +64,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.find_test_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), docs.columns)
-    return found.where(F.size("hit_words") == 0).select(*docs.columns)
+    found = decontamination.find_test_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), ["doc_id"])
+    return _without(docs, found.where(F.size("hit_words") > 0))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, as little-endian unsigned 32-bit integers, with their number."""
     vocabulary = byte_pairs.read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return byte_pairs.encode_and_decode(docs, vocabulary, ["doc_id", "lang", "source"]).select(
+    return byte_pairs.encode_and_decode(docs, vocabulary, ["doc_id", "lang", "source"], decode=False).select(
         "doc_id", "lang", "source", "token_ids", (F.length("token_ids") / 4).cast("long").alias("n_tokens"))
 
 
