@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from tokenizers import pre_tokenizers
 
 from hostwatch.llm.piece_cache import PieceCache, text_groups
+from hostwatch.llm.spread import check_columns
 from hostwatch.llm.words import SpanHashes
 
 #: How byte-level vocabularies split text into words before merging.
@@ -87,7 +89,7 @@ class BytePairs:
             self.longest[start] = max(self.longest[start], len(token))
         self.words = regex.compile(WORDS)
         self.library = pre_tokenizers.ByteLevel(add_prefix_space=False)
-        self.agreed, self.disputed = set(map(chr, range(128))), set()
+        self.agreed, self.disputed = set(map(chr, range(256))), set()
         self.unsafe = regex.compile(r"\s (?:\s|\Z)")
         self.cut = regex.compile("|".join(f"({regex.escape(x)})" for x in self.special)) if self.special else None
         self.cache = PieceCache(self.pieces, self.encode_pieces, KEPT_PIECES)
@@ -190,7 +192,8 @@ class BytePairs:
     def is_disputed(self, text: str) -> bool:
         """Whether a text has characters that the library sorts otherwise than the pattern does, as its Unicode tables are of another
         year. Each character is tried once, next to a letter, a digit and a sign."""
-        if text.isascii():
+        with suppress(UnicodeEncodeError):
+            text.encode("latin-1")  # the quickest test for the first 256 characters, on which all tables agree
             return False
         for c in set(text) - self.agreed - self.disputed:
             same = all(self.words.findall(x + c) == self.library_words(x + c) for x in "a1!")
@@ -245,8 +248,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, columns: list[str], text
     named like a result is an error.
     """
     names = ["token_ids", "decoded"][:1 + decode]
-    if clash := set(columns) & set(names):
-        raise ValueError(f"columns named like results: {', '.join(sorted(clash))}")
+    check_columns(columns, names)
     spread = docs.sparkSession.sparkContext.broadcast(vocabulary)
     rows = docs.select(F.struct(*columns).alias("row"), F.col(text_col).alias("text"))
 

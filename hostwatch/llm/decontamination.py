@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hostwatch.llm.spread import check_columns
 from hostwatch.llm.words import LETTERS_DIGITS, LOWER, Words, text_slices
 
 WINDOW_WORDS = 10
@@ -132,8 +133,9 @@ def find_test_items(docs: DataFrame, items: DataFrame, columns: list[str], text_
     Words are runs of ASCII letters and digits and of other characters beyond ASCII, in lower case. A window is
     ``window`` words of an item in a row, or the whole item if it has fewer. Null texts have no words; items without words
     are found nowhere; items without an id mark words but aren't listed. Item ids are distinct and sorted as strings.
-    Repeated documents are each reported.
+    Repeated documents are each reported. A given column that is named like a result is an error.
     """
+    check_columns(columns, ["n_words", "hit_words", "hit_bytes", "item_ids"])
     spark = docs.sparkSession
     items = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hostwatch.llm.spread import let, look_up, stage
+from hostwatch.llm.spread import check_columns, let, look_up, stage
 from hostwatch.llm.words import Characters, text_slices
 
 #: Length of the n-grams, and log2 of the number of their hashes.
@@ -111,8 +111,9 @@ def identify(rows: DataFrame, model: LanguageModel, columns: list[str], text: Co
 
     declared is a language code or null; only codes of the model count. host is an address such as ``www.example.de``; null
     or empty hosts share one prior. A row's own text is left out of the priors that it gets. Null and empty texts are judged
-    by markup and host alone. Every row is returned, repeated ones too.
+    by markup and host alone. Every row is returned, repeated ones too. A given column that is named like a result is an error.
     """
+    check_columns(columns, ["language", "probability"])
     n = len(model.languages)
     labels = F.split(F.lower(F.coalesce(host, F.lit(""))), r"\.")
     found = rows.select(F.struct(*columns).alias("kept"), text.alias("text"), F.lower(declared).alias("declared"), F.struct(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,12 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def check_columns(kept: Sequence[str], results: Sequence[str]) -> None:
+    """Fail if a kept column is named like one of the results."""
+    if clash := sorted(set(kept) & set(results)):
+        raise ValueError(f"columns named like results: {', '.join(clash)}")
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write a DataFrame to the shared scratch folder and read it back: it is computed once and survives lost executors."""
     path = scratch_path(df.sparkSession, name)

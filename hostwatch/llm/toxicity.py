@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hostwatch.llm.spread import check_columns
 from hostwatch.llm.words import Characters, text_slices
 
 #: Lengths of the n-grams, and log2 of the number of their hashes.
@@ -129,7 +130,9 @@ def _regress(features: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, s
 
 
 def score(docs: DataFrame, classifier: Classifier, columns: list[str], text_col: str = "text") -> DataFrame:
-    """The given columns and score, from 0 to 1. Empty and null texts have the score of a text without features."""
+    """The given columns and score, from 0 to 1. Empty and null texts have the score of a text without features. A given column named
+    score is an error."""
+    check_columns(columns, ["score"])
     spread = docs.sparkSession.sparkContext.broadcast(classifier)
     rows = docs.select(F.struct(*columns).alias("row"), F.col(text_col).alias("text"))
 

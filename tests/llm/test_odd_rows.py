@@ -93,3 +93,15 @@ def test_repeated_ids_keep_a_good_text(spark):
 def test_terms_need_borders(spark):
     pages = spark.createDataFrame([("http://casino-x.org/",), ("http://casinos.org/",), ("http://free-bets.org",), (None,)], "url string")
     assert [r["verdict"] for r in url_filter.judge_urls(pages, []).collect()] == ["block", "allow", "block", "allow"]
+
+
+def test_vocabulary_from_a_table(spark):
+    rows = [("Glücksspiel", 1.0), ("gratis", 1 / 3), ("oferta", 1 / 3), ("hoy", 1 / 3), ("hoy", 0.1), (None, 1.0), ("", 1.0), ("org", 0.0)]
+    terms = url_filter.read_terms(spark.createDataFrame(rows, "term string, weight double"))
+    assert terms == {"glücksspiel": 1.0, "gratis": 1 / 3, "oferta": 1 / 3, "hoy": 1 / 3}
+    urls = ["http://a.org/glücksspiel", "http://a.org/gratis-oferta", "http://a.org/gratis-oferta-hoy", "http://a.org/gratis/gratis/gratis"]
+    pages = spark.createDataFrame([(u, "x") for u in urls], "url string, verdict string")
+    assert [r["verdict"] for r in url_filter.judge_urls(pages, [], terms=terms).collect()] == ["block", "allow", "block", "allow"]
+    assert url_filter.judge_urls(pages, [], terms={}).where("verdict = 'block'").count() == 0
+    with pytest.raises(ValueError, match="more than 2"):
+        url_filter.read_terms(spark.createDataFrame(rows, "term string, weight double"), most=2)
