@@ -25,6 +25,7 @@ from hostwatch.operators import reports as R
 from hostwatch.operators import scaling as SC
 from hostwatch.operators import series as SR
 from hostwatch.operators import shifts as SF
+from hostwatch.operators.similar import similar_incidents as find_similar_incidents
 from hostwatch.plans import ingest as IN
 from hostwatch.plans import pages as PG
 from hostwatch.plans import refresh as RF
@@ -706,3 +707,8 @@ def metrics_repair(spark: SparkSession, wh: str) -> DataFrame:
 def series_compaction(spark: SparkSession, wh: str, keep_days: float = 7) -> DataFrame:
     """One summary per host and hour for all readings but those of the last days."""
     return UP.compact_series(spark, _metrics(spark, wh), scratch_path(spark, "series"), keep_days)
+
+
+def similar_incidents(spark: SparkSession, wh: str, k: int = 5, gap_hours: float = 24.0) -> DataFrame:
+    """For each flagged reading, the earlier anomalies most like it."""
+    return find_similar_incidents(_results(spark, wh), k, gap_hours)

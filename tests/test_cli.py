@@ -14,4 +14,4 @@ def test_report_and_export(spark, tmp_dir):
     assert spark.read.parquet(out).count() > 0
     assert main(["report", "not_a_job", "--warehouse", wh, "--out", out + "2"]) == 2
     assert main(["export", "--warehouse", wh, "--day", "2025-09-10", "--out", os.path.join(tmp_dir, "exp")]) == 0
-    assert os.path.isdir(os.path.join(tmp_dir, "exp", "2025-09-10"))
+    assert os.path.isdir(os.path.join(tmp_dir, "exp", "day=2025-09-10"))
