@@ -13,12 +13,13 @@ shingles that no other text has can't link and don't meet.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostwatch.llm.components import connected_components
@@ -174,7 +175,8 @@ def link_block(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], perce
     return links
 
 
-def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 3, percent: int = 90) -> DataFrame:
+def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 3, percent: int = 90,
+                  block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Per row: its id, n_shingles and component_id, the smallest id that links lead to.
 
     Texts are the sets of their distinct runs of n words (ASCII letters in lower case, split at ASCII white space); a shorter
@@ -202,7 +204,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         lambda batches: _keys(batches, n, percent), "id long, key long")
     met = stage(keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key", "low"), "met-keys")
     families = connected_components(only_near_matches(keys, met, "key").join(met, "key").where("id > low").select(F.col("id").alias("a"), F.col("low").alias("b")).distinct())
-    links = _family_links(rows, families, named, percent, n)
+    links = _family_links(rows, families, named, percent, n, block_shingles)
     linked = connected_components(links).withColumnRenamed("id", "first")
 
     components = first.join(linked, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
@@ -210,16 +212,37 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
-def _family_links(rows: DataFrame, families: DataFrame, named: DataFrame, percent: int, n: int) -> DataFrame:
-    """(a, b): links within families, block by block. A family of k blocks is joined in k (k + 1) / 2 tasks."""
+def _family_links(rows: DataFrame, families: DataFrame, named: DataFrame, percent: int, n: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """(a, b): links within families, block by block.
+
+    A family of more than one block is first cut into classes of size. Sets that can link lie in one class or in two that follow each
+    other, so only blocks of these meet, and a family whose texts differ in length takes few tasks more than it has blocks.
+    """
     sizes = named.where("id = first").select("id", "n_shingles").distinct()
     members = stage(families.join(sizes, "id"), "families")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.least("block", other).alias("x"), F.greatest("block", other).alias("y"), (F.col("block") > other).cast("int").alias("side")))
-    members = members.select("id", "component", F.explode(pairs).alias("task")).select("id", "component", "task.*")
-    tasks = only_near_matches(rows, members, "id").join(members, "id").groupBy("component", "x", "y")
+    total = members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
+    width = math.log(100 / percent) * (1 + 1e-9) if percent < 100 else 1.0
+    size_class = F.when(F.col("total") > block_shingles, F.floor(F.log("n_shingles") / width)).otherwise(0).cast("int")
+    members = members.join(total, "component").withColumn("class", size_class).drop("total")
+    blocks = members.groupBy("component", "class").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
+    order = Window.partitionBy("component").orderBy("class")
+    beside = lambda shift, step: F.when(shift("class").over(order) == F.col("class") + step, shift("blocks").over(order)).otherwise(0)
+    blocks = blocks.withColumns({"below": beside(F.lag, -1), "above": beside(F.lead, 1)})
+    members = members.join(blocks, ["component", "class"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+
+    def meet(count: str, use: Callable[[Column], list[Column]]) -> Column:
+        """A task (class, step to the other class, blocks x and y, own side) for each of some blocks."""
+        names = ["class", "step", "x", "y", "side"]
+        numbers = F.filter(F.sequence(F.lit(0), F.col(count)), lambda other: other < F.col(count))
+        return F.transform(numbers, lambda other: F.struct(*[c.cast("int").alias(name) for name, c in zip(names, use(other), strict=True)]))
+
+    own = F.col("block")
+    tasks = F.concat(
+        meet("blocks", lambda other: [F.col("class"), F.lit(0), F.least(own, other), F.greatest(own, other), own > other]),
+        meet("above", lambda other: [F.col("class"), F.lit(1), own, other, F.lit(0)]),
+        meet("below", lambda other: [F.col("class") - 1, F.lit(1), other, own, F.lit(1)]))
+    members = members.select("id", "component", F.explode(tasks).alias("task")).select("id", "component", "task.*")
+    tasks = only_near_matches(rows, members, "id").join(members, "id").groupBy("component", "class", "step", "x", "y")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Only the shingles of a group are held, not its texts; ids are copied, as a view would hold on to its whole batch.

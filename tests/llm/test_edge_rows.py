@@ -82,7 +82,7 @@ def test_urls_and_languages(spark, docs):
 def test_long_texts_are_compared_whole(spark):
     docs = spark.createDataFrame(ROWS, DOCS)
     assert {r["doc_id"]: r["component_id"] for r in ngram_join.similar_texts(docs).collect()} == {1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
-    assert exact_dedup.exact_duplicates(docs).where("NOT kept").count() == 2  # the empty text and one of the repeated rows
+    assert exact_dedup.exact_duplicates(docs).where("NOT kept").count() == 1  # the empty text; rows that repeat an id stay together
     items = spark.createDataFrame([("end", "größe word69999 größe y"), ("all", "word69999")], "item_id string, text string")
     found = decontamination.find_test_items(docs, items, ["doc_id"]).collect()
     assert {r["doc_id"]: r["item_ids"] for r in found} == {1: [], 2: [], 3: [], 4: ["all"], 5: ["all", "end"]}

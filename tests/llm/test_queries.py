@@ -97,8 +97,8 @@ def test_token_sequence(spark, folder, docs):
     assert {r[0]: tuple(r[1:]) for r in jobs.token_sequence(spark, folder).collect()} == want
 
 
-@pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80)])
-def test_similar_documents(spark, folder, docs, n, percent):
+@pytest.mark.parametrize(("n", "percent", "block"), [(3, 90, None), (5, 80, None), (3, 90, 500), (5, 80, 500)])
+def test_similar_documents(spark, folder, docs, n, percent, block):
     sets, parent = {}, {i: i for i in docs}
     for i, text in docs.items():
         w = re.findall(r"[^\x20\x09-\x0D]+", _lower(text))
@@ -118,8 +118,8 @@ def test_similar_documents(spark, folder, docs, n, percent):
             if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
                 x, y = sorted((top(a), top(b)))
                 parent[y] = x
-    found = (jobs.similar_documents(spark, folder) if n == 3 else
-             ngram_join.similar_texts(spark.read.parquet(f"{folder}/documents.parquet"), n=n, percent=percent))
+    found = (jobs.similar_documents(spark, folder) if n == 3 and not block else ngram_join.similar_texts(
+        spark.read.parquet(f"{folder}/documents.parquet"), n=n, percent=percent, block_shingles=block or ngram_join.BLOCK_SHINGLES))
     assert {r[0]: tuple(r[1:]) for r in found.collect()} == {i: (len(sets[i]), top(i)) for i in docs}
 
 
