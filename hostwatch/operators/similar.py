@@ -123,7 +123,9 @@ def _search(flagged: DataFrame, span, names: list[str], k: int, gap: int, cell_r
     sizes = staged(sizes.select("level", "number", depth.alias("depth")), "block_depths")
     # A block that is one cell needs one partition only.
     each = F.explode(F.expr(f"transform(sequence(0, IF(depth = 0, 0, {PARTITIONS - 1})), p -> struct(p AS part, shiftright(cells[p], {deepest} - depth) AS cell))"))
-    place = lambda df: df.join(sizes, ["level", "number"]).withColumn("c", each).select("id", "at", *names, "level", "number", "c.*")
+    # Both sides come from one table; renamed columns tell them apart.
+    place = lambda df: df.join(sizes, ["level", "number"]).withColumn("c", each).select(
+        *[F.col(c).alias(c) for c in ("id", "at", *names, "level", "number")], "c.*")
     key = ["level", "number", "part", "cell"]
     empty = pa.table({"id": pa.array([], pa.int64()), "match_id": pa.array([], pa.int64()), "distance": pa.array([], pa.float64())})
 
