@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostwatch import schema as S
-from hostwatch.functions.timestamps import MICROS_PER_DAY, as_ntz, days_before, epoch_micros, minutes_between
+from hostwatch.functions.timestamps import MICROS_PER_DAY, as_ntz, days_before, epoch_micros, hour_start, minutes_between
 from hostwatch.operators.ordered import DEFAULT_ROWS_PER_BUCKET, range_bucket, with_previous
 
 COUNTERS = {"net_sent_total_mb": "net_sent_delta_mb", "net_recv_total_mb": "net_recv_delta_mb"}
@@ -345,3 +345,21 @@ def disk_forecast(metrics: DataFrame, level: float = S.DISK_WARNING) -> DataFram
     left = (F.when(F.col("disk_level") >= level - 1e-9, 0.0)
             .when(F.col("slope_per_day") > 0, (level - F.col("disk_level")) / F.col("slope_per_day")))
     return fit.select("host", "readings", "latest_timestamp", "slope_per_day", "disk_level", left.alias("days_left"))
+
+
+def peer_outliers(metrics: DataFrame, limit: float = 20.0, least_peers: int = 3) -> DataFrame:
+    """Hours in which a host's mean CPU, memory or disk use lay more than ``limit`` percentage points from that of its peers.
+
+    Peers are the other hosts with the same role, the part of the name before the first hyphen, and a value in that hour; each counts alike,
+    however often it reports, and ``least_peers`` are needed. A distance within 1e-9 of the limit is no outlier.
+    """
+    percentages = ["cpu_percent", "memory_percent", "disk_percent"]
+    hourly = (metrics.where(F.col("timestamp").isNotNull()).groupBy("host", hour_start(F.col("timestamp")).alias("hour_start"))
+              .agg(*[F.avg(c).alias(c) for c in percentages]).unpivot(["host", "hour_start"], percentages, "metric", "host_mean")
+              .where(F.col("host_mean").isNotNull()).withColumn("role", F.substring_index("host", "-", 1)))
+    # The sums of a role in an hour, less the host's own part, give the mean of its peers.
+    roles = hourly.groupBy("role", "hour_start", "metric").agg(F.count(F.lit(1)).alias("n"), F.sum("host_mean").alias("total"))
+    compared = hourly.join(roles, ["role", "hour_start", "metric"]).where(F.col("n") > least_peers).withColumns(
+        {"peers": F.col("n") - 1, "peer_mean": (F.col("total") - F.col("host_mean")) / (F.col("n") - 1)})
+    return (compared.withColumn("difference", F.col("host_mean") - F.col("peer_mean")).where(F.abs("difference") > limit + 1e-9)
+            .select("host", "hour_start", "metric", "host_mean", "peers", "peer_mean", "difference"))

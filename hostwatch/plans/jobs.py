@@ -712,3 +712,8 @@ def series_compaction(spark: SparkSession, wh: str, keep_days: float = 7) -> Dat
 def similar_incidents(spark: SparkSession, wh: str, k: int = 5, gap_hours: float = 24.0) -> DataFrame:
     """For each flagged reading, the earlier anomalies most like it."""
     return find_similar_incidents(_results(spark, wh), k, gap_hours)
+
+
+def peer_outliers(spark: SparkSession, wh: str, limit: float = 20.0) -> DataFrame:
+    """Hours in which a host's CPU, memory or disk use was far from that of hosts with the same role."""
+    return SR.peer_outliers(_metrics(spark, wh), limit)
