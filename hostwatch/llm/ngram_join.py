@@ -29,7 +29,7 @@ from hostwatch.llm.words import NON_SPACE, Words, mix, text_slices
 #: Coordinates of a point, and points under a node of an R-tree.
 DIMENSIONS, FAN_OUT = 32, 16
 #: Shingles of a block of a family; a longer text is a block of its own.
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 2_000_000
 _ODD = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
