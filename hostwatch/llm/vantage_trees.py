@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostwatch.llm.spread import stage
 from hostwatch.llm.vector_cells import BLOCK_QUERIES, SHARD_ROWS, Leaders, best, matrix, search_cells, usable
 
 LEAF_ROWS = 128
@@ -117,5 +118,5 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 10, factor: fl
         return pa.table({"query_id": own[who], "vec_id": ids, "score": distances})
 
     asked = taking_part(queries).groupBy("id").agg(F.min("vector").alias("vector"))
-    found = search_cells(taking_part(rows), asked, "vector", search, "query_id long, vec_id long, score double", shard_rows, block_queries)
+    found = search_cells(stage(taking_part(rows), "vectors"), asked, "vector", search, "query_id long, vec_id long, score double", shard_rows, block_queries)
     return best(found, ["query_id"], [F.col("score"), F.col("vec_id")], k).select("query_id", "rank", "vec_id", "score")

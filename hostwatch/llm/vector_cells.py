@@ -27,14 +27,17 @@ def usable(vector: Column) -> Column:
 
 def search_cells(rows: DataFrame, queries: DataFrame, vector: str, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str,
                  shard_rows: int = SHARD_ROWS, block_queries: int = BLOCK_QUERIES) -> DataFrame:
-    """search(rows, queries) for each cell, all results together. Only vectors of the same length meet."""
+    """search(rows, queries) for each cell, all results together. Only vectors of the same length meet.
+
+    Rows must come from a stored table, and queries need an id of their own: a task that is repeated after the loss of an executor
+    then deals them as before.
+    """
     # Numbered as they are scanned, rows are dealt evenly, even if most repeat an id or a vector.
     shards, blocks = (max(1, math.ceil(df.count() / size)) for df, size in ((rows, shard_rows), (queries, block_queries)))
-    dealt = lambda n: F.monotonically_increasing_id() % n
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     key = ["_length", "_shard", "_block"]
-    left = rows.withColumn("_length", F.size(vector)).withColumn("_shard", dealt(shards)).withColumn("_block", every(blocks))
-    right = queries.withColumn("_length", F.size(vector)).withColumn("_block", dealt(blocks)).withColumn("_shard", every(shards))
+    left = rows.withColumn("_length", F.size(vector)).withColumn("_shard", F.monotonically_increasing_id() % shards).withColumn("_block", every(blocks))
+    right = queries.withColumn("_length", F.size(vector)).withColumn("_block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn("_shard", every(shards))
     empty = pa.table({name: pa.array([], {"long": pa.int64(), "double": pa.float64()}[kind]) for name, kind in (x.split() for x in schema.split(","))})
 
     def run(some_rows: pa.Table, some_queries: pa.Table) -> pa.Table:
