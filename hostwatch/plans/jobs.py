@@ -20,6 +20,7 @@ from hostwatch.operators import boots as BT
 from hostwatch.operators import cleaning as C
 from hostwatch.operators import context as CX
 from hostwatch.operators import detectors as D
+from hostwatch.operators import digest as DG
 from hostwatch.operators import explain as E
 from hostwatch.operators import reports as R
 from hostwatch.operators import scaling as SC
@@ -717,3 +718,8 @@ def similar_incidents(spark: SparkSession, wh: str, k: int = 5, gap_hours: float
 def peer_outliers(spark: SparkSession, wh: str, limit: float = 20.0) -> DataFrame:
     """Hours in which a host's CPU, memory or disk use was far from that of hosts with the same role."""
     return SR.peer_outliers(_metrics(spark, wh), limit)
+
+
+def alert_digest(spark: SparkSession, wh: str) -> DataFrame:
+    """Per host and day with alerts: their number, the worst one, and the reboots and level shifts of that day."""
+    return DG.alert_digest(_metrics(spark, wh), _results(spark, wh))
