@@ -581,8 +581,7 @@ def stream_score(spark: SparkSession, wh: str) -> DataFrame:
     """Stored readings scored as a stream into a fresh sink, read back."""
     scaler, nodes, params = _model(spark, wh)
     sink = scratch_path(spark, "stream_scores")
-    q = SS.start_scoring(spark, wh, scaler, nodes, params, sink, scratch_path(spark, "stream_ckpt"),
-                         pattern="metrics.parquet")
+    q = SS.start_scoring(spark, TB.table_files(wh, "metrics"), scaler, nodes, params, sink, scratch_path(spark, "stream_ckpt"))
     q.awaitTermination()
     return spark.read.schema("id bigint, anomaly_score double, is_anomaly int").parquet(sink)
 
@@ -590,7 +589,7 @@ def stream_score(spark: SparkSession, wh: str) -> DataFrame:
 def stream_host_status(spark: SparkSession, wh: str) -> DataFrame:
     """Each host's current status kept by a stream, read back."""
     table = scratch_path(spark, "host_status")
-    q = SH.start_status(spark, wh, table, scratch_path(spark, "stream_ckpt"), pattern="raw_readings.parquet")
+    q = SH.start_status(spark, TB.table_files(wh, "raw_readings"), table, scratch_path(spark, "stream_ckpt"))
     q.awaitTermination()
     return SH.current_status(spark, table)
 
@@ -598,15 +597,15 @@ def stream_host_status(spark: SparkSession, wh: str) -> DataFrame:
 def stream_anomaly_alerts(spark: SparkSession, wh: str) -> DataFrame:
     """An alert for each high-risk anomaly among the raw samples, raised by a stream and read back."""
     folder = scratch_path(spark, "alerts")
-    SA.start_alerts(spark, wh, f"{folder}/metrics", f"{folder}/alerts", f"{folder}/checkpoint", *_model(spark, wh),
-                    pattern="raw_readings.parquet").awaitTermination()
+    SA.start_alerts(spark, TB.table_files(wh, "raw_readings"), f"{folder}/metrics", f"{folder}/alerts", f"{folder}/checkpoint",
+                    *_model(spark, wh)).awaitTermination()
     return spark.read.schema(SA.ALERTS).parquet(f"{folder}/alerts")
 
 
 def stream_silence_alerts(spark: SparkSession, wh: str, limit_minutes: float = S.GAP_LIMIT_MINUTES) -> DataFrame:
     """An alert for each time that a host stopped reporting while others went on, raised by a stream and read back."""
     folder = scratch_path(spark, "silence_alerts")
-    SL.start_silence_alerts(spark, wh, f"{folder}/alerts", f"{folder}/checkpoint", limit_minutes, pattern="raw_readings.parquet").awaitTermination()
+    SL.start_silence_alerts(spark, TB.table_files(wh, "raw_readings"), f"{folder}/alerts", f"{folder}/checkpoint", limit_minutes).awaitTermination()
     return spark.read.schema(SL.ALERTS).parquet(f"{folder}/alerts")
 
 

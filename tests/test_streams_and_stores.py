@@ -146,6 +146,19 @@ def test_stream_status_keeps_latest(spark, sf0001, tmp_dir):
     assert_same_rows(got, want, ordered=True)
 
 
+@pytest.mark.parametrize("job, table", [
+    (jobs.stream_host_status, "raw_readings"), (jobs.stream_anomaly_alerts, "raw_readings"),
+    (jobs.stream_silence_alerts, "raw_readings"), (jobs.stream_score, "metrics")])
+def test_streams_read_tables_of_several_files(spark, sf0001, tmp_dir, job, table):
+    for name in os.listdir(sf0001):
+        if name != f"{table}.parquet":
+            os.symlink(os.path.join(sf0001, name), os.path.join(tmp_dir, name))
+    spark.read.parquet(TB.table_path(sf0001, table)).repartition(3).write.parquet(TB.table_path(tmp_dir, table))
+    got, want = job(spark, tmp_dir), job(spark, sf0001)
+    assert want.count() > 0
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
 def test_metrics_append_ignores_repeated_batch(spark, sf0001, tmp_dir):
     rows = TB.read_table(spark, sf0001, "metrics")
     path = os.path.join(tmp_dir, "metrics")
