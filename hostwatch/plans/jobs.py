@@ -572,7 +572,7 @@ def fleet_refresh(spark: SparkSession, wh: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, wh: str) -> DataFrame:
     """Raw samples ingested as a stream into a fresh table, read back."""
     table = scratch_path(spark, "stream_metrics")
-    q = SI.start_batched_ingest(spark, wh, table, scratch_path(spark, "stream_ckpt"), pattern="raw_readings.parquet")
+    q = SI.start_batched_ingest(spark, TB.table_files(wh, "raw_readings"), table, scratch_path(spark, "stream_ckpt"))
     q.awaitTermination()
     return ST.read_metrics_table(spark, table)
 

@@ -147,7 +147,7 @@ def test_stream_status_keeps_latest(spark, sf0001, tmp_dir):
 
 
 @pytest.mark.parametrize("job, table", [
-    (jobs.stream_host_status, "raw_readings"), (jobs.stream_anomaly_alerts, "raw_readings"),
+    (jobs.stream_host_status, "raw_readings"), (jobs.stream_ingest, "raw_readings"), (jobs.stream_anomaly_alerts, "raw_readings"),
     (jobs.stream_silence_alerts, "raw_readings"), (jobs.stream_score, "metrics")])
 def test_streams_read_tables_of_several_files(spark, sf0001, tmp_dir, job, table):
     for name in os.listdir(sf0001):
