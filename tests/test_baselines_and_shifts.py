@@ -80,3 +80,18 @@ def test_level_shifts(spark, table, rows_per_bucket):
     assert len(want) > 20 and len(got) == len(want)
     assert {(r.id, r.metric, r.direction): (r.host, np.datetime64(r.started_at), np.datetime64(r.detected_at), np.datetime64(r.ended_at), r.readings, r.level, r.usual_level)
             for r in got.itertuples()} == want
+
+
+def test_level_shifts_write_no_row_per_reading(spark, monkeypatch):
+    """What the job writes for itself grows with hosts and shifts, not with readings."""
+    metrics, written = _metrics(spark, "sf0.01"), []
+
+    def staged(df, name):
+        found = shifts_staged(df, name)
+        written.append(found.count())
+        return found
+
+    shifts_staged = shifts.staged
+    monkeypatch.setattr(shifts, "staged", staged)
+    shifts.level_shifts(metrics)
+    assert written and max(written) < metrics.count() / 10
