@@ -204,30 +204,31 @@ def forest_arrays(model: ForestModel):
     return model.arrays
 
 
+#: Rows that are walked down the trees together, few enough for their places to stay in a core's cache.
+_WALKED_ROWS = 256
+
+
 def raw_scores(values: np.ndarray, feature, threshold, leaf_len, depth: int, sample_size: int) -> np.ndarray:
     """Raw isolation scores of an (n, features) array, walking every tree one level at a time."""
-    n = values.shape[0]
+    n, n_features = values.shape
     n_trees, width = feature.shape
     if n == 0:
         return np.zeros(0)
-    n_features = values.shape[1]
-    flat_feature = feature.ravel()
-    flat_threshold = threshold.ravel()
-    # Global node index = tree * width + node; children of node k are 2k+1 and 2k+2 in the same tree.
-    base = (np.arange(n_trees, dtype=np.int64) * width)[None, :]
-    node = np.zeros((n, n_trees), dtype=np.int64)
-    row_offset = (np.arange(n, dtype=np.int64) * n_features)[:, None]
-    flat_values = np.ascontiguousarray(values).ravel()
-    for _ in range(depth):
-        f = np.take(flat_feature, base + node)
-        inner = f >= 0
-        if not inner.any():
-            break
-        x = np.take(flat_values, row_offset + np.where(inner, f, 0))
-        # Left only when x <= threshold; a missing (NaN) threshold or value goes right.
-        go_left = (x <= np.take(flat_threshold, base + node)).astype(np.int64)
-        node = np.where(inner, 2 * node + 2 - go_left, node)
-    mean_len = np.take(leaf_len.ravel(), base + node).mean(axis=1)
+    # Global node index = tree * width + node; children of node k are 2k+1 and 2k+2 in the same tree, and a leaf leads to itself.
+    inner, own = feature >= 0, np.arange(n_trees * width).reshape(n_trees, width)
+    left = own + np.arange(width) + 1
+    next_node = np.stack([np.where(inner, left + 1, own), np.where(inner, left, own)], axis=-1).ravel()
+    flat_feature, flat_threshold, flat_len = np.where(inner, feature, 0).ravel(), threshold.ravel(), leaf_len.ravel()
+    mean_len = np.empty(n)
+    for first in range(0, n, _WALKED_ROWS):
+        rows = np.ascontiguousarray(values[first:first + _WALKED_ROWS])
+        row_offset = (np.arange(len(rows)) * n_features)[:, None]
+        node = np.repeat(own[None, :, 0], len(rows), axis=0)
+        for _ in range(depth):
+            x = np.take(rows.ravel(), row_offset + np.take(flat_feature, node))
+            # Left only when x <= threshold; a missing (NaN) threshold or value goes right.
+            node = np.take(next_node, 2 * node + (x <= np.take(flat_threshold, node)))
+        mean_len[first:first + len(rows)] = np.take(flat_len, node).mean(axis=1)
     norm = float(average_path_length([sample_size])[0])
     if norm == 0.0:
         return np.full(n, 0.5)

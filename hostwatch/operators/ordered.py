@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hostwatch.session import staged
+
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
 
 _BUCKET = "_order_bucket"
@@ -42,12 +44,13 @@ def range_bucket(df: DataFrame, value: Column, rows_per_bucket: int = DEFAULT_RO
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket: Column,
-                  carry: Sequence[str], prefix: str = "prev_") -> DataFrame:
+                  carry: Sequence[str], prefix: str = "prev_", stage_ends: bool = False) -> DataFrame:
     """Add ``<prefix><c>`` for every column in ``carry``: its value on the previous row of the same
     ``keys`` in ``order``, or null on a key's first row. Also adds ``<prefix>exists``.
 
     ``order`` holds plain ascending columns (or their names) forming a total order (end it with a
-    unique column), and ``bucket`` must be non-decreasing along it within a key.
+    unique column), and ``bucket`` must be non-decreasing along it within a key. With ``stage_ends`` the last rows of
+    buckets are written first; then Spark knows how few they are and doesn't shuffle all rows again to join them.
     """
     keys = list(keys)
     carry = list(carry)
@@ -76,6 +79,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
             .agg(last_values.alias(_LAST)))
     wb = Window.partitionBy(*renamed.values()).orderBy("_bb")
     boundary = last.select(*renamed.values(), "_bb", F.lag(_LAST).over(wb).alias(_CARRY))
+    if stage_ends:
+        boundary = staged(boundary, "bucket_ends")
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys] + [F.col(_BUCKET).eqNullSafe(F.col("_bb"))]
     joined = d.join(boundary, cond, "left").drop(*renamed.values(), "_bb")
     has_prev = F.col(_HAS_PREV).isNotNull()

@@ -30,13 +30,13 @@ def reset_safe_delta(current: Column, previous: Column) -> Column:
 
 def with_counter_deltas(df: DataFrame, keys: Sequence[str] = ("host",),
                         counters: dict[str, str] = COUNTERS,
-                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, stage_ends: bool = False) -> DataFrame:
     """Add reset-safe deltas of each cumulative counter, per key in ascending ``id`` order.
 
-    Columns named by ``counters`` values are replaced.
+    Columns named by ``counters`` values are replaced. ``stage_ends`` is as in :func:`hostwatch.operators.ordered.with_previous`.
     """
     bucket = range_bucket(df, F.col("id"), rows_per_bucket)
-    prev = with_previous(df, keys, [F.col("id")], bucket, list(counters), prefix="_prev_")
+    prev = with_previous(df, keys, [F.col("id")], bucket, list(counters), prefix="_prev_", stage_ends=stage_ends)
     out = prev.withColumns({
         delta: reset_safe_delta(F.col(total), F.col(f"_prev_{total}")) for total, delta in counters.items()
     })

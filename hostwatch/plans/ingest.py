@@ -25,9 +25,9 @@ def uptime_seconds(ts: Column, boot: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", boot, ts) / F.lit(1_000_000.0)
 
 
-def normalize_readings(raw: DataFrame) -> DataFrame:
-    """Raw samples (one row per distinct id) as metrics rows, before deltas are derived."""
-    d = nan_to_null(raw.dropDuplicates(["id"]), ["cpu_percent", "memory_percent", "disk_percent"])
+def normalize_readings(raw: DataFrame, unique_ids: bool = False) -> DataFrame:
+    """Raw samples (one row per distinct id) as metrics rows, before deltas are derived. ``unique_ids`` says that there are no copies."""
+    d = nan_to_null(raw if unique_ids else raw.dropDuplicates(["id"]), ["cpu_percent", "memory_percent", "disk_percent"])
     return d.select(
         "id", "host", "timestamp", "cpu_percent", "memory_percent", "disk_percent",
         (F.col("bytes_sent") / F.lit(S.BYTES_PER_MIB)).alias("net_sent_total_mb"),
@@ -37,13 +37,14 @@ def normalize_readings(raw: DataFrame) -> DataFrame:
 
 
 def derive_metrics(raw: DataFrame, previous: DataFrame | None = None,
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, unique_ids: bool = False,
+                   stage_ends: bool = False) -> DataFrame:
     """Metrics rows with deltas; ``previous`` holds each host's last stored (id, totals), if any."""
-    rows = normalize_readings(raw).withColumn("_context", F.lit(False))
+    rows = normalize_readings(raw, unique_ids).withColumn("_context", F.lit(False))
     if previous is not None:
         ctx = previous.select("id", "host", *COUNTERS).withColumn("_context", F.lit(True))
         rows = rows.unionByName(ctx, allowMissingColumns=True)
-    out = with_counter_deltas(rows, ("host",), rows_per_bucket=rows_per_bucket)
+    out = with_counter_deltas(rows, ("host",), rows_per_bucket=rows_per_bucket, stage_ends=stage_ends)
     out = out.where(~F.col("_context")).drop("_context").withColumn("day", F.to_date("timestamp"))
     return out.select(*S.METRICS_TABLE.fieldNames())
 
@@ -116,7 +117,7 @@ def ingest_raw_readings(spark: SparkSession, raw: DataFrame, table_path: str,
     state, version = read_host_state(spark, table_path)
     if state is None:
         state = last_stored_totals(stored)
-    derived = derive_metrics(new, rows_before(stored, state, new), rows_per_bucket)
-    write_version(next_host_state(state, normalize_readings(new)), f"{table_path.rstrip('/')}/{HOST_STATE}", version + 1)
+    derived = derive_metrics(new, rows_before(stored, state, new), rows_per_bucket, unique_ids=True, stage_ends=True)
+    write_version(next_host_state(state, normalize_readings(new, unique_ids=True)), f"{table_path.rstrip('/')}/{HOST_STATE}", version + 1)
     # Derived rows are already one per id (copies were dropped) and their id range is known.
     return store.metrics_append(spark, derived, table_path, id_range=(rng["lo"], rng["hi"]), unique_ids=True)

@@ -76,6 +76,15 @@ def test_batch_ingest_in_splits_equals_one_run(spark, sf0001, tmp_dir):
     assert_same_rows(_sorted(ST.read_metrics_table(spark, table)), _sorted(IN.derive_metrics(raw)), ordered=True)
 
 
+def test_ingest_looks_for_copies_once(spark, sf0001, tmp_dir, monkeypatch):
+    """Each search for copies shuffles all readings."""
+    raw, searches = TB.read_table(spark, sf0001, "raw_readings"), []
+    plain = type(raw).dropDuplicates
+    monkeypatch.setattr(type(raw), "dropDuplicates", lambda df, subset=None: searches.append(subset) or plain(df, subset))
+    IN.ingest_raw_readings(spark, raw, os.path.join(tmp_dir, "metrics"))
+    assert searches == [["id"]]
+
+
 @pytest.mark.parametrize("share_written", [0, 3, 1])
 def test_ingest_can_be_repeated_after_a_failure(spark, sf0001, tmp_dir, monkeypatch, share_written):
     """A run that stops with none, a third or all of its rows appended is repeated, and later ids follow."""
