@@ -9,16 +9,20 @@ All series of a host are followed in one pass over its readings, and only the pa
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostwatch.functions.timestamps import epoch_micros
-from hostwatch.operators.ordered import DEFAULT_ROWS_PER_BUCKET, range_bucket
+from hostwatch.operators.ordered import range_bucket
 from hostwatch.session import staged
 
 METRICS = ["cpu_percent", "memory_percent", "disk_percent"]
 #: Name, metric, direction and sign of each cumulative sum.
 SUMS = [(f"{m}_{d}", m, d, sign) for m in METRICS for d, sign in (("up", 1), ("down", -1))]
+#: Readings of a range of time, and of a task. Each becomes up to six rows, which a task sorts, so tasks are kept small.
+ROWS_PER_RANGE, ROWS_PER_TASK = 500_000, 200_000
 #: Smaller differences of s are taken for rounding errors.
 NONE = 1e-9
 
@@ -27,13 +31,14 @@ def _within_ranges(metrics: DataFrame, slack: float, rows_per_bucket: int) -> Da
     """Each reading with its range of time and, for each sum, the running sum in that range and the smallest one so far."""
     valid = {m: F.when(F.col(m).between(0.0, 100.0), F.col(m)) for m in METRICS}
     values = metrics.where(F.col("timestamp").isNotNull()).select("id", "host", "timestamp", *[v.alias(m) for m, v in valid.items()])
-    usual = values.groupBy("host").agg(*[f(m).alias(f"{m}_{name}") for m in METRICS for name, f in (
+    usual = values.groupBy("host").agg(F.count("*").alias("readings"), *[f(m).alias(f"{m}_{name}") for m in METRICS for name, f in (
         ("usual", F.avg), ("deviation", F.stddev_pop), ("lo", F.min), ("hi", F.max))])
     # A series without any variation has no deviation here, hence no sums.
-    usual = staged(usual.select("host", *[f"{m}_usual" for m in METRICS], *[
+    usual = staged(usual.select("host", "readings", *[f"{m}_usual" for m in METRICS], *[
         F.when(F.col(f"{m}_lo") < F.col(f"{m}_hi"), F.col(f"{m}_deviation")).alias(f"{m}_deviation") for m in METRICS]), "usual_levels")
     bucket = range_bucket(values, epoch_micros("timestamp"), rows_per_bucket)
-    rows = values.withColumn("bucket", bucket).repartition("host", "bucket").join(usual, "host")
+    tasks = math.ceil((usual.agg(F.sum("readings")).first()[0] or 1) / ROWS_PER_TASK)
+    rows = values.withColumn("bucket", bucket).repartition(tasks, "host", "bucket").join(usual.drop("readings"), "host")
     so_far = Window.partitionBy("host", "bucket").orderBy("timestamp", "id").rowsBetween(Window.unboundedPreceding, 0)
     step = {k: sign * (F.col(m) - F.col(f"{m}_usual")) / F.col(f"{m}_deviation") - slack for k, m, _, sign in SUMS}
     rows = rows.withColumns({f"{k}_sum": F.sum(x).over(so_far) for k, x in step.items()})
@@ -85,7 +90,7 @@ def _parts_of_runs(rows: DataFrame, limit: float) -> DataFrame:
     return parts.where(F.col("detected_at").isNotNull() | F.col("open") | F.col("continued"))
 
 
-def level_shifts(metrics: DataFrame, slack: float = 0.5, limit: float = 10.0, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def level_shifts(metrics: DataFrame, slack: float = 0.5, limit: float = 10.0, rows_per_bucket: int = ROWS_PER_RANGE) -> DataFrame:
     """A row for each unbroken run of s > 0 in which s exceeds ``limit``: where it started, was detected and reached its peak, the
     number of readings up to the peak, their mean, and the host's usual one.
 
